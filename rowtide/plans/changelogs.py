@@ -282,6 +282,14 @@ def stock_totals_at(spark: SparkSession, data_dir: str, t1: datetime, t2: dateti
     return d.unionByName(c)
 
 
+def stock_totals_between(spark: SparkSession, data_dir: str,
+                         t1: datetime = utc("2026-11-12 00:00:00"),
+                         t2: datetime = utc("2026-11-19 00:00:00")) -> DataFrame:
+    """The stock-total change between two times as removal of the old row and creation
+    of the new one."""
+    return stock_totals_at(spark, data_dir, t1, t2)
+
+
 def _late_flags(ev: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     m = running_max_before(ev, ["topic", "partition"], ["offset"], "change_time",
                            bucket_of("offset", OFFSET_BUCKET), "_max_before")

@@ -28,11 +28,15 @@ def routed_records(spark: SparkSession, data_dir: str, table: str | None = None)
     return routed
 
 
-def decode(routed: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
+def decode(routed: DataFrame, table: str, columns: list[str] | None = None,
+           extras: dict | None = None) -> DataFrame:
     """Typed events of ``table``: op, before, after, change_time, pk and reason.
 
     Tombstones (null values) are kept with ``is_tombstone`` set and no reason.
+    ``extras`` maps column names to functions of the parsed envelope, for
+    undeclared fields a job needs (read from the same single parse).
     """
+    extras = extras or {}
     with_v = E.parse_once(routed)
     tomb = F.col("value").isNull()
     reason = F.when(~tomb, E.reject_reason(F.col("_v"), table))
@@ -46,6 +50,7 @@ def decode(routed: DataFrame, table: str, columns: list[str] | None = None) -> D
         E.typed_image(F.col("_v"), "after", table, columns).alias("after"),
         E.change_time(F.col("_v")).alias("change_time"),
         E.key_pk(table).alias("pk"),
+        *[fn(F.col("_v")).alias(name) for name, fn in extras.items()],
     )
 
 
@@ -72,9 +77,11 @@ def rejects(events: DataFrame) -> DataFrame:
 
 
 def valid_changes(spark: SparkSession, data_dir: str, table: str,
-                  columns: list[str] | None = None, strict: bool = False) -> DataFrame:
+                  columns: list[str] | None = None, strict: bool = False,
+                  extras: dict | None = None) -> DataFrame:
     """Valid change events of every included ``table`` topic, each position once."""
-    return valid_events(decode(routed_records(spark, data_dir, table), table, columns), strict)
+    routed = routed_records(spark, data_dir, table)
+    return valid_events(decode(routed, table, columns, extras), strict)
 
 
 def _image_pk(v, table: str):
