@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.catalog import column_names
 from rowtide.operators.changelog import W, as_bag, compact, expand, materialize, negative, net_weights
@@ -127,6 +128,13 @@ def alert_if_rows(df: DataFrame, what: str, fail: bool = False) -> DataFrame:
     return df
 
 
+MIRROR_STATE = T.StructType([
+    T.StructField("env_id", T.StringType()), T.StructField("table_name", T.StringType()),
+    T.StructField("pk", T.LongType()), T.StructField("op", T.StringType()),
+    T.StructField("image", T.StringType()), T.StructField("change_time", T.TimestampType()),
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+
+
 def mirror_state(events: DataFrame) -> DataFrame:
     """Last change per (env, table, key) by (change time, partition, offset), deletes kept.
 

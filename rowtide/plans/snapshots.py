@@ -14,7 +14,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.session import fresh_dir, load_table
+from rowtide.session import fresh_dir, load_table, path_exists
 
 READ_KEYS = ["env_id", "snapshot_id"]
 
@@ -138,10 +138,9 @@ def last_captured(spark: SparkSession, state_path: str) -> DataFrame | None:
 
     Each run appends its own marker folder, so reading never races a rewrite.
     """
-    try:
-        marks = spark.read.parquet(state_path)
-    except Exception:
+    if not path_exists(spark, state_path):
         return None
+    marks = spark.read.parquet(state_path)
     return marks.groupBy("env_id").agg(F.max("taken_at").alias("taken_at"))
 
 

@@ -56,3 +56,10 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p))
