@@ -119,13 +119,15 @@ def buyer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
                  A.total("r_quantity").alias("orderQuantity")))
 
 
-BUYER_ORDER = [F.col("orderQuantity").desc_nulls_last(), F.col("email").asc_nulls_last()]
+def buyer_order() -> list:
+    """Leader order: largest orderQuantity first, nulls last, ties to the smallest email."""
+    return [F.col("orderQuantity").desc_nulls_last(), F.col("email").asc_nulls_last()]
 
 
 def top_buyers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` leading emails per environment by ordered quantity (top_n)."""
     g = buyer_groups(spark, data_dir)
-    return top_n(g, ["env_id"], BUYER_ORDER, k).select(
+    return top_n(g, ["env_id"], buyer_order(), k).select(
         "env_id", F.col("rank").cast("int"), "email", "orderCount", "orderQuantity")
 
 

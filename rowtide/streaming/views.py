@@ -148,8 +148,10 @@ def _merge_rows(state: VersionedState, name: str, schema: T.StructType, batch_id
     return old.where(F.col(W) > 0), new.where(F.col(W) > 0), delta
 
 
-BUYER_KEY = F.struct(F.col("orderQuantity").isNull(), -F.col("orderQuantity"),
-                     F.col("email").isNull(), F.col("email"))
+def buyer_key():
+    """Sort key whose minimum is the leader: largest quantity (nulls last), then smallest email."""
+    return F.struct(F.col("orderQuantity").isNull(), -F.col("orderQuantity"),
+                    F.col("email").isNull(), F.col("email"))
 
 
 def top_customer_step(state: VersionedState, batch_id: int, events: dict[str, DataFrame],
@@ -184,7 +186,7 @@ def top_customer_step(state: VersionedState, batch_id: int, events: dict[str, Da
         "env_id", "email", F.col("cnt").alias("orderCount"),
         F.when(F.col("nn") > 0, F.col("s")).alias("orderQuantity"))
     best = (ranked.groupBy("env_id").agg(F.min_by(F.struct("email", "orderCount", "orderQuantity"),
-                                                  BUYER_KEY).alias("_b"))
+                                                  buyer_key()).alias("_b"))
             .select("env_id", "_b.email", "_b.orderCount", "_b.orderQuantity"))
     old_leaders = state.read_before("leaders", batch_id, LEADERS)
     leaders = old_leaders.join(touched, "env_id", "left_anti").unionByName(best)
