@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rowtide.catalog import DECLARED_COLUMNS, TABLES
 from rowtide.functions import envelope as E
 from rowtide.functions.logical import base64_decimal, days_to_date
+from rowtide.functions.reference_sql import checked_messages_sql
 from rowtide.operators.changelog import latest_per_key
 from rowtide.operators.ordered import bucket_of, running_max_before, running_sum_through
 from rowtide.session import fresh_dir, load_table
@@ -25,6 +26,19 @@ from rowtide.sources.changes import (decode, decode_any, rejects, routed_records
 from rowtide.sources.sinks import read_by_topic, write_by_topic, write_quarantine
 from rowtide.sources.topics import distinct_positions
 
+# Reference SQL of the messages that fail their table's declared schema.
+DECODE_REJECTS_SQL = "\nUNION ALL\n".join(
+    f'SELECT topic, partition, "offset", reason FROM ({checked_messages_sql(t)}) x WHERE reason IS NOT NULL'
+    for t in TABLES)
+
+# Reference SQL of stored copies per topic partition.
+REDELIVERY_REPORT_SQL = """
+SELECT topic, partition, rows, messages, rows - messages AS copies
+FROM (SELECT topic, partition, count(*) AS rows, count(DISTINCT "offset") AS messages
+      FROM source_records GROUP BY topic, partition) t
+WHERE rows > messages
+"""
+
 # Offsets per bucket when scanning a topic partition in offset order.
 OFFSET_BUCKET = 1_000_000
 WATERMARK_DELAY_MS = 5_000

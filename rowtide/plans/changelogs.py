@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.catalog import column_names
+from rowtide.functions.reference_sql import checked_messages_sql, signed_rows_sql
 from rowtide.operators.changelog import W, as_bag, compact, expand, materialize, negative, net_weights
 from rowtide.operators.ordered import (bucket_of, last_value_through, running_max_before,
                                        with_next)
@@ -50,6 +51,14 @@ def checked_int(c: Column, what: str = "total") -> Column:
 
 STOCK = ["product_id", "quantity"]
 
+# Reference SQL of each environment's stock total over its current contents.
+STOCK_TOTALS_SQL = f"""
+WITH signed AS ({signed_rows_sql("products_on_hand")}),
+net AS (SELECT env_id, product_id, quantity, sum(w) AS w FROM signed GROUP BY env_id, product_id, quantity)
+SELECT env_id, CAST(sum(CASE WHEN w > 0 THEN CAST(quantity AS BIGINT) * w END) AS INTEGER) AS summed
+FROM net GROUP BY env_id
+"""
+
 
 def stock_signed(spark: SparkSession, data_dir: str, keep=("env_id",)) -> DataFrame:
     """Signed (product_id, quantity) rows of every valid products_on_hand message."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import column_names
+from rowtide.functions.reference_sql import signed_rows_sql
 from rowtide.operators import aggregates as A
 from rowtide.operators.changelog import W, as_bag, net_weights
 from rowtide.operators.contents import current, signed_rows
@@ -20,6 +21,16 @@ from rowtide.operators.ordered import bucket_of, running_sum_through, with_previ
 from rowtide.operators.ranking import top_n
 from rowtide.operators.setops import except_all, intersect_all, union_all
 
+# Reference SQL of each environment's order-row count and units over current orders.
+ORDER_TOTALS_SQL = f"""
+WITH signed AS ({signed_rows_sql("orders")}),
+net AS (SELECT env_id, order_number, purchaser, quantity, product_id, sum(w) AS w
+        FROM signed GROUP BY env_id, order_number, purchaser, quantity, product_id)
+SELECT env_id, CAST(coalesce(sum(CASE WHEN w > 0 THEN w END), 0) AS BIGINT) AS order_rows,
+       CAST(sum(CASE WHEN w > 0 THEN quantity * w END) AS BIGINT) AS units
+FROM net GROUP BY env_id
+"""
+
 # Width of order_number ranges that split one environment's ordered scan.
 ORDER_NUMBER_BUCKET = 1_000_000
 

@@ -19,6 +19,15 @@ from rowtide.sources.changes import valid_changes
 
 SESSION_GAP_MINUTES = 30
 
+# Reference SQL of each declared view's sink columns, one row per column.
+SINK_COLUMNS_FLAT_SQL = """
+SELECT view_id, CAST(pos AS INTEGER) AS pos, col.name AS column_name, col.type AS column_type,
+       CAST(n AS INTEGER) AS n_columns
+FROM (SELECT view_id, unnest(sink_columns) AS col, generate_subscripts(sink_columns, 1) AS pos,
+             len(sink_columns) AS n
+      FROM view_specs) t
+"""
+
 
 def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int"))

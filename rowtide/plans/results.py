@@ -26,6 +26,14 @@ RESULT_OPS = ("c", "d")
 PROBE_TOPIC = "bench.inventory.products_on_hand"
 PROBE_RESULT_TOPIC = "bench.inventory.stock_total"
 
+# Reference SQL of result records and bytes per topic and minute of publish time.
+RESULT_THROUGHPUT_SQL = """
+SELECT topic, make_timestamp(CAST(floor(epoch_us("timestamp") / 60000000) AS BIGINT) * 60000000) AS window_start,
+       count(*) AS records, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM (SELECT DISTINCT topic, partition, "offset", "timestamp", value FROM view_records) m
+GROUP BY 1, 2
+"""
+
 
 def result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct result messages, one per position."""

@@ -18,6 +18,15 @@ from rowtide.session import fresh_dir, load_table, path_exists
 
 READ_KEYS = ["env_id", "snapshot_id"]
 
+# Reference SQL of each snapshot-mode environment's first read as snapshot events.
+SNAPSHOT_LOAD_SQL = """
+WITH snap AS (SELECT s.* FROM stock_snapshots s JOIN connections c ON s.env_id = c.env_id
+              WHERE c.capture_mode = 'snapshot'),
+first_read AS (SELECT env_id, min(taken_at) AS taken_at FROM snap GROUP BY env_id)
+SELECT s.env_id, s.product_id, s.quantity, 'r' AS op, s.taken_at AS change_time
+FROM snap s JOIN first_read f ON s.env_id = f.env_id AND s.taken_at = f.taken_at
+"""
+
 
 def snapshot_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock reads of environments whose capture mode is ``snapshot``."""
