@@ -65,7 +65,9 @@ def decode_results(records: DataFrame, fields=TOP_BUYER_FIELDS) -> DataFrame:
 
 
 def top_buyer_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = result_messages(spark, data_dir).where(F.col("topic").endswith(".top_buyer"))
+    """Typed top-buyer result messages; tombstones (null values) carry no result and are skipped."""
+    msgs = (result_messages(spark, data_dir)
+            .where(F.col("topic").endswith(".top_buyer") & F.col("value").isNotNull()))
     return decode_results(msgs)
 
 
@@ -91,7 +93,7 @@ def result_history_as_of(spark: SparkSession, data_dir: str,
 
 def latest_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's latest published row, as a dashboard shows it; removals show nothing."""
-    msgs = result_messages(spark, data_dir)
+    msgs = result_messages(spark, data_dir).where(F.col("value").isNotNull())
     parsed = E.parse_once(msgs, bare=True).select(
         "topic", "partition", "offset", "timestamp",
         F.col("_v.op").alias("op"), _row_json(F.col("_v.after")).alias("row"))

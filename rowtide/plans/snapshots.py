@@ -149,7 +149,7 @@ def last_captured(spark: SparkSession, state_path: str) -> DataFrame | None:
     """
     if not path_exists(spark, state_path):
         return None
-    marks = spark.read.parquet(state_path)
+    marks = spark.read.schema("env_id string, taken_at timestamp").parquet(state_path)
     return marks.groupBy("env_id").agg(F.max("taken_at").alias("taken_at"))
 
 
