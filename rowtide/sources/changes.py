@@ -64,11 +64,16 @@ def fail_on_invalid(events: DataFrame) -> DataFrame:
 
 
 def valid_events(events: DataFrame, strict: bool = False) -> DataFrame:
-    """Valid, non-tombstone events, one per message position."""
+    """Valid, non-tombstone events, one per message position.
+
+    Stored copies of a position are identical, so their decoded events are too;
+    a plain distinct over the narrow decoded columns keeps one per position and
+    runs as a hash aggregate with map-side combining.
+    """
     if strict:
         events = fail_on_invalid(events)
     kept = events.where(~F.col("is_tombstone") & F.col("reason").isNull())
-    return distinct_positions(kept.drop("key", "value", "reason", "is_tombstone"))
+    return kept.drop("key", "value", "reason", "is_tombstone").distinct()
 
 
 def rejects(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from rowtide.catalog import column_names, row_schema
 from rowtide.operators.changelog import W, expand
+from rowtide.plans.sqlviews import analyse, conform, conform_error, nulls_last, view_specs
 from rowtide.session import fresh_dir, load_table
 from rowtide.sources.changes import decode, fail_on_invalid, rejects, valid_events
 from rowtide.sources.sinks import write_quarantine
@@ -275,3 +277,100 @@ def top_customer_view(spark: SparkSession, data_dir: str, work_dir: str | None =
     work_dir = work_dir or fresh_dir(spark, "top-customer")
     state = run_view(spark, data_dir, ["customers", "orders"], top_customer_step, work_dir, strict=strict)
     return top_customers_state(state)
+
+
+# ---- declared SQL views ----------------------------------------------------------------
+
+RESULTS = T.StructType([T.StructField("view_id", T.LongType()), T.StructField("topic", T.StringType()),
+                        T.StructField("env_id", T.StringType()), T.StructField("result", T.StringType()),
+                        T.StructField("n", T.LongType())])
+
+
+def _result_messages(net: DataFrame) -> DataFrame:
+    """d/c messages from net result changes (rows as JSON objects, ``w`` signed copies)."""
+    copies = F.explode(F.array_repeat(F.lit(0), F.abs(F.col(W)).cast("int")))
+    rows = net.select("topic", "env_id", "result", W, copies.alias("_r"))
+    d = rows.where(F.col(W) < 0).select(
+        "topic", "env_id", F.lit(0).alias("seq"), F.lit("d").alias("op"),
+        F.concat(F.lit('{"before":'), F.col("result"), F.lit(',"after":null,"op":"d"}')).alias("value"))
+    c = rows.where(F.col(W) > 0).select(
+        "topic", "env_id", F.lit(1).alias("seq"), F.lit("c").alias("op"),
+        F.concat(F.lit('{"before":null,"after":'), F.col("result"), F.lit(',"op":"c"}')).alias("value"))
+    return d.unionByName(c)
+
+
+def sql_views_step(specs: list) -> Step:
+    """A batch step maintaining every declared view by recompute and diff.
+
+    Contents of each source table are merged incrementally; a view is re-evaluated
+    only when a batch changes one of its source tables in its environment. All
+    re-evaluated views are stored and diffed together in one pass.
+    """
+
+    def step(state: VersionedState, batch_id: int, events: dict, topics: DataFrame) -> DataFrame:
+        spark = next(iter(events.values())).sparkSession
+        contents = {}
+        touched = set()
+        for t, ev in events.items():
+            cols = column_names(t)
+            schema = T.StructType([T.StructField("env_id", T.StringType()), *row_schema(t).fields,
+                                   T.StructField(W, T.LongType())])
+            _, new, delta = _merge_rows(state, f"rows_{t}", schema, batch_id, expand(ev, cols, ["env_id"]), cols)
+            contents[t] = new
+            touched |= {(r["env_id"], t) for r in delta.select("env_id").distinct().collect()}
+        dbs = {r["env_id"]: r["db_name"] for r in topics.collect()}
+        evaluated = []
+        for spec in specs:
+            if not any((spec["env_id"], t) in touched for t in spec["source_tables"]):
+                continue
+            for t in spec["source_tables"]:
+                bag = contents[t].where(F.col("env_id") == spec["env_id"])
+                bag.select(*column_names(t), F.explode(F.array_repeat(F.lit(0), F.col(W).cast("int"))).alias("_r")) \
+                   .drop("_r").createOrReplaceTempView(t)
+            res = conform(spark.sql(nulls_last(spec["query_sql"])), spec["sink_columns"])
+            topic = f"{spec['env_id']}.{dbs[spec['env_id']]}.{spec['sink_table']}"
+            evaluated.append(res.select(
+                F.lit(spec["view_id"]).cast("bigint").alias("view_id"), F.lit(topic).alias("topic"),
+                F.lit(spec["env_id"]).alias("env_id"),
+                F.to_json(F.struct(*res.columns), {"ignoreNullFields": "false"}).alias("result")))
+        old = state.read_before("results", batch_id, RESULTS)
+        if not evaluated:
+            state.write("results", batch_id, old)
+            return spark.createDataFrame([], "topic string, env_id string, seq int, op string, value string")
+        fresh = reduce(DataFrame.unionByName, evaluated) \
+            .groupBy("view_id", "topic", "env_id", "result").agg(F.count(F.lit(1)).alias("n"))
+        ids = [s["view_id"] for s in specs
+               if any((s["env_id"], t) in touched for t in s["source_tables"])]
+        kept = old.where(~F.col("view_id").isin(ids))
+        new = state.write("results", batch_id, kept.unionByName(fresh))
+        changes = (old.where(F.col("view_id").isin(ids)).select("view_id", "topic", "env_id", "result", (-F.col("n")).alias(W))
+                   .unionByName(new.where(F.col("view_id").isin(ids))
+                                .select("view_id", "topic", "env_id", "result", F.col("n").alias(W)))
+                   .groupBy("view_id", "topic", "env_id", "result").agg(F.sum(W).alias(W))
+                   .where(F.col(W) != 0))
+        return _result_messages(changes)
+
+    return step
+
+
+def sql_views_live(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                   strict: bool = False) -> DataFrame:
+    """Run every declared view over its change topics and return their final results.
+
+    Views whose query does not analyse or does not fit its sink are refused before
+    the stream starts.
+    """
+    ok = []
+    for spec in view_specs(spark, data_dir):
+        _, df, err = analyse(spark, spec)
+        problem = err or conform_error(df, spec["sink_columns"])
+        if problem:
+            log.warning("view %s refused: %s", spec["view_id"], problem)
+        else:
+            ok.append(spec)
+    work_dir = work_dir or fresh_dir(spark, "sql-views")
+    tables = sorted({t for s in ok for t in s["source_tables"]})
+    state = run_view(spark, data_dir, tables, sql_views_step(ok), work_dir, strict=strict)
+    res = state.read_latest("results", RESULTS)
+    return (res.select("view_id", "result", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_r"))
+            .drop("_r"))
