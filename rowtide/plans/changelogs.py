@@ -19,6 +19,7 @@ from rowtide.functions.reference_sql import checked_messages_sql, signed_rows_sq
 from rowtide.operators.changelog import W, as_bag, compact, expand, materialize, negative, net_weights
 from rowtide.operators.ordered import (bucket_of, last_value_through, running_max_before,
                                        with_next)
+from rowtide.session import fresh_dir
 from rowtide.sources.changes import valid_changes, valid_changes_any
 
 log = logging.getLogger(__name__)
@@ -80,10 +81,25 @@ def current_orders_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_bag(c.select("env_id", *cols, "n"))
 
 
-def compacted_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One net signed row per environment and distinct stock row (changelog_compaction)."""
-    return compact(stock_signed(spark, data_dir), ["env_id"], STOCK).select(
+def compacted_stock(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """One net signed row per environment and distinct stock row (changelog_compaction).
+
+    The compacted log is stored as the newest generation of ``state_root`` (replacing
+    older state for readers) and returned from there.
+    """
+    log_rows = compact(stock_signed(spark, data_dir), ["env_id"], STOCK).select(
         "env_id", "product_id", "quantity", F.col(W).cast("bigint").alias("w"))
+    root = state_root or fresh_dir(spark, "stock-log")
+    generations = [int(p.split("=")[1]) for p in _children(spark, root) if p.startswith("generation=")]
+    path = write_compacted(log_rows, root, max(generations, default=-1) + 1)
+    return spark.read.parquet(path)
+
+
+def _children(spark: SparkSession, root: str) -> list[str]:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def write_compacted(compacted: DataFrame, state_root: str, generation: int) -> str:
@@ -123,6 +139,11 @@ def negative_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return neg.select("env_id", "table_name", "image", F.col(W).cast("bigint").alias("net"))
 
 
+def negative_weight_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The negative-weight check, alerting when it finds any row."""
+    return alert_if_rows(negative_weights(spark, data_dir), "negative weight check")
+
+
 def alert_if_rows(df: DataFrame, what: str, fail: bool = False) -> DataFrame:
     """Raise an alert when a check whose empty result is a pass returns rows.
 

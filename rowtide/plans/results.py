@@ -130,11 +130,13 @@ def probe_latency(spark: SparkSession, data_dir: str, within_s: int = 60) -> Dat
     results = (result_messages(spark, data_dir).where(F.col("topic") == PROBE_RESULT_TOPIC)
                .select(F.col("value").cast("string").alias("_msg"), F.col("timestamp").alias("_rt"),
                        F.floor(F.unix_micros("timestamp") / width).cast("bigint").alias("_b")))
-    hits = keyed.join(results, ["_msg", "_b"], "inner").where(
-        (F.col("_rt") >= F.col("change_time"))
-        & (F.col("_rt") <= F.col("change_time") + F.expr(f"INTERVAL {within_s} SECONDS")))
-    first = hits.groupBy("partition", "offset").agg(F.min("_rt").alias("result_time"))
-    out = probes.join(first, ["partition", "offset"], "left")
+    in_range = ((F.col("_rt") >= F.col("change_time"))
+                & (F.col("_rt") <= F.col("change_time") + F.expr(f"INTERVAL {within_s} SECONDS")))
+    cond = [keyed["_msg"] == results["_msg"], keyed["_b"] == results["_b"], in_range]
+    # A left join keeps unmatched probes, so the probes are decoded only once.
+    out = (keyed.join(results, cond, "left")
+           .groupBy("partition", "offset", "change_time", "target")
+           .agg(F.min("_rt").alias("result_time")))
     latency = F.floor((F.unix_micros("result_time") - F.unix_micros("change_time")) / 1000).cast("bigint")
     return out.select("partition", "offset", "change_time", F.col("target").cast("int"),
                       "result_time", latency.alias("latency_ms"))
