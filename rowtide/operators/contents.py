@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.catalog import column_names
 from rowtide.operators.changelog import as_bag, expand, materialize
@@ -31,13 +30,15 @@ def current(spark: SparkSession, data_dir: str, table: str,
     """Compact current contents per environment: ``env_id, <columns>, n``.
 
     Rows compare on all declared columns (nulls equal); ``columns`` only chooses
-    what is kept afterwards, so projecting never merges distinct rows early.
+    what is kept afterwards, so projecting never merges distinct rows early. A
+    projection may repeat a row with separate multiplicities; every consumer weighs
+    rows by ``n``, so that is the same bag and saves a second shuffle.
     """
     cols = column_names(table)
     contents = materialize(signed_rows(spark, data_dir, table, cols), ["env_id"], cols)
     if columns is None:
         return contents
-    return (contents.groupBy("env_id", *columns).agg(F.sum("n").alias("n")))
+    return contents.select("env_id", *columns, "n")
 
 
 def current_bag(spark: SparkSession, data_dir: str, table: str,
