@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from rowtide.catalog import column_names, row_schema
 from rowtide.operators.changelog import W, expand
+from rowtide.plans.changelogs import checked_int
 from rowtide.plans.sqlviews import analyse, conform, conform_error, nulls_last, view_specs
 from rowtide.session import fresh_dir, load_table
 from rowtide.sources.changes import decode, fail_on_invalid, rejects, valid_events
@@ -102,9 +103,7 @@ def stock_total_step(state: VersionedState, batch_id: int, events: dict[str, Dat
                    F.when(F.col("nn") > 0, F.col("s")).alias("_old_total")))
     acc = state.write("acc", batch_id, acc)
     del rows
-    total = F.when(F.col("nn") > 0, F.col("s"))
-    checked = F.when(total.between(-(2**31), 2**31 - 1) | total.isNull(), total.cast("int")) \
-               .otherwise(F.raise_error(F.lit("stock total outside INT")).cast("int"))
+    checked = checked_int(F.when(F.col("nn") > 0, F.col("s")))
     old_checked = F.col("_old_total").cast("int")
     diff = acc.where("_hit").select(
         "env_id", F.col("_was").alias("_old_exists"), F.struct(old_checked.alias("summed")).alias("_old_row"),
@@ -115,8 +114,9 @@ def stock_total_step(state: VersionedState, batch_id: int, events: dict[str, Dat
 
 
 def stock_totals_state(state: VersionedState) -> DataFrame:
+    """Each environment's current total from the view's state; a total outside INT fails."""
     acc = state.read_latest("acc", STOCK_ACC)
-    return acc.select("env_id", F.when(F.col("nn") > 0, F.col("s")).cast("int").alias("summed"))
+    return acc.select("env_id", checked_int(F.when(F.col("nn") > 0, F.col("s"))).alias("summed"))
 
 
 # ---- top customer ----------------------------------------------------------------------
