@@ -44,6 +44,23 @@ def stock_changes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("env_id", F.col("w.start").alias("window_start"), "changes", "net_quantity"))
 
 
+def cumulative_windows(df: DataFrame, time_col: str, size_minutes: int, step_minutes: int) -> DataFrame:
+    """Assign each row to the cumulating windows that contain it.
+
+    Windows start at multiples of ``size_minutes`` since the epoch and end at every
+    ``step_minutes`` inside it, so a row falls in each window whose end is after it.
+    Adds ``window_start`` and ``window_end``; aggregate by them as with ``window``.
+    """
+    size, step = size_minutes * 60_000_000, step_minutes * 60_000_000
+    t = F.unix_micros(time_col)
+    start = F.floor(t / size) * size
+    first_end = (F.floor((t - start) / step) + 1) * step + start
+    ends = F.sequence(first_end.cast("bigint"), (start + size).cast("bigint"), F.lit(step).cast("bigint"))
+    return df.select("*", F.timestamp_micros(start.cast("bigint")).alias("window_start"),
+                     F.explode(ends).alias("_end")) \
+             .withColumn("window_end", F.timestamp_micros("_end")).drop("_end")
+
+
 def new_orders(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
     return valid_changes(spark, data_dir, "orders", extras=extras).where(F.col("op") == "c")
 

@@ -35,3 +35,17 @@ def to_kafka_rows(df: DataFrame, key: F.Column | None, value: F.Column) -> DataF
 def kafka_sink_options(bootstrap_servers: str) -> dict[str, str]:
     """Options of ``df.write.format("kafka")`` for publishing result messages."""
     return {"kafka.bootstrap.servers": bootstrap_servers}
+
+
+def publish_results(messages: DataFrame, path: str | None = None,
+                    kafka_servers: str | None = None) -> None:
+    """Publish result messages: to Parquet partitioned by topic, and/or to Kafka.
+
+    Messages must carry ``topic`` and ``value``; within a batch, rows are ordered so
+    a removal precedes the creation that replaces it.
+    """
+    if path is not None:
+        write_by_topic(messages, path)
+    if kafka_servers is not None:
+        (to_kafka_rows(messages, None, F.col("value")).write.format("kafka")
+         .options(**kafka_sink_options(kafka_servers)).save())

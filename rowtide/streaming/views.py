@@ -29,7 +29,7 @@ from rowtide.plans.changelogs import checked_int
 from rowtide.plans.sqlviews import analyse, conform, conform_error, nulls_last, view_specs
 from rowtide.session import fresh_dir, load_table
 from rowtide.sources.changes import decode, fail_on_invalid, rejects, valid_events
-from rowtide.sources.sinks import write_quarantine
+from rowtide.sources.sinks import publish_results, write_quarantine
 from rowtide.sources.topics import route, stream_records
 from rowtide.streaming.state import VersionedState
 
@@ -216,7 +216,7 @@ Step = Callable[[VersionedState, int, dict, DataFrame], DataFrame]
 
 def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step, work_dir: str,
              strict: bool = False, max_files_per_trigger: int | None = None,
-             records: DataFrame | None = None) -> VersionedState:
+             records: DataFrame | None = None, kafka_servers: str | None = None) -> VersionedState:
     """Run a view over its change topics until the available input is consumed.
 
     ``work_dir`` holds the checkpoint, state, published messages and quarantine;
@@ -248,8 +248,11 @@ def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step,
                              f"{work_dir}/quarantine/batch={batch_id}/table={t}")
         events = {t: state.write(f"input_{t}", batch_id, valid_events(ev)) for t, ev in frames}
         msgs = step(state, batch_id, events, topics)
+        out = f"{work_dir}/out/batch={batch_id}"
         (msgs.withColumn("batch_id", F.lit(batch_id)).repartition("topic").sortWithinPartitions("env_id", "seq")
-         .write.mode("overwrite").parquet(f"{work_dir}/out/batch={batch_id}"))
+         .write.mode("overwrite").parquet(out))
+        if kafka_servers is not None:
+            publish_results(spark.read.parquet(out).orderBy("topic", "env_id", "seq"), kafka_servers=kafka_servers)
 
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{work_dir}/checkpoint")

@@ -110,3 +110,15 @@ def test_contents_bag_matches_brute_force(spark, odd):
     got = _bag(changelogs.current_orders_bag(spark, odd).collect(),
                ["env_id", "order_number", "purchaser", "quantity", "product_id"])
     assert got == Counter(ref.contents(odd, "orders"))
+
+
+def test_cumulative_windows(spark):
+    from datetime import datetime, timezone
+
+    from rowtide.plans.eventtime import cumulative_windows
+    t = datetime(2026, 11, 5, 0, 25, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(t,)], "t timestamp")
+    ends = sorted(r["window_end"].replace(tzinfo=None) for r in cumulative_windows(df, "t", 60, 15).collect())
+    assert [e.minute for e in ends[:-1]] == [30, 45] and ends[-1].hour == 1
+    starts = {r["window_start"].replace(tzinfo=None).minute for r in cumulative_windows(df, "t", 60, 15).collect()}
+    assert starts == {0}
