@@ -52,6 +52,15 @@ def checked_int(c: Column, what: str = "total") -> Column:
 
 STOCK = ["product_id", "quantity"]
 
+# Reference SQL of each environment's current orders as a bag of rows.
+CURRENT_ORDERS_SQL = f"""
+SELECT env_id, order_number, purchaser, quantity, product_id
+FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i
+      FROM (SELECT env_id, order_number, purchaser, quantity, product_id, sum(w) AS n
+            FROM ({signed_rows_sql("orders")}) s
+            GROUP BY env_id, order_number, purchaser, quantity, product_id HAVING sum(w) > 0) c) b
+"""
+
 # Reference SQL of each environment's stock total over its current contents.
 STOCK_TOTALS_SQL = f"""
 WITH signed AS ({signed_rows_sql("products_on_hand")}),

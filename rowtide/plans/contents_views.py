@@ -31,6 +31,60 @@ SELECT env_id, CAST(coalesce(sum(CASE WHEN w > 0 THEN w END), 0) AS BIGINT) AS o
 FROM net GROUP BY env_id
 """
 
+
+def _contents_sql(table: str, cols: str) -> str:
+    return (f"SELECT env_id, {cols}, sum(w) AS n FROM ({signed_rows_sql(table)}) s "
+            f"GROUP BY env_id, {cols} HAVING sum(w) > 0")
+
+
+ORDER_COLS = "order_number, purchaser, quantity, product_id"
+STOCK_COLS = "quantity, product_id"
+CUSTOMER_COLS = "id, first_name, last_name, email"
+
+# Reference SQL of rows, orders and units per product over current orders.
+PRODUCT_DEMAND_SQL = f"""
+SELECT env_id, product_id, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(CASE WHEN order_number IS NOT NULL THEN n END), 0) AS BIGINT) AS orders,
+       CAST(sum(quantity * n) AS BIGINT) AS ordered
+FROM ({_contents_sql("orders", ORDER_COLS)}) c GROUP BY env_id, product_id
+"""
+
+# Reference SQL of the smallest and largest current stock quantity per environment.
+STOCK_EXTREMES_SQL = f"""
+SELECT env_id, CAST(sum(n) AS BIGINT) AS rows, min(quantity) AS min_quantity, max(quantity) AS max_quantity
+FROM ({_contents_sql("products_on_hand", STOCK_COLS)}) c GROUP BY env_id
+"""
+
+# Reference SQL of current stock rows holding 0 to 2 units, repeated rows repeated.
+NEARLY_EMPTY_BINS_SQL = f"""
+SELECT env_id, product_id, quantity
+FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i
+      FROM ({_contents_sql("products_on_hand", STOCK_COLS)}) c WHERE quantity BETWEEN 0 AND 2) b
+"""
+
+# Reference SQL of current customer-order pairs on id = purchaser.
+CUSTOMER_ORDER_PAIRS_SQL = f"""
+WITH cust AS ({_contents_sql("customers", CUSTOMER_COLS)}),
+ord AS ({_contents_sql("orders", ORDER_COLS)})
+SELECT env_id, order_number, purchaser, email, quantity
+FROM (SELECT o.env_id, o.order_number, o.purchaser, c.email, o.quantity,
+             unnest(range(CAST(c.n * o.n AS BIGINT))) AS i
+      FROM cust c JOIN ord o ON c.env_id = o.env_id AND c.id = o.purchaser) p
+"""
+
+# Reference SQL of the ten leading emails per environment by ordered quantity.
+TOP_BUYERS_SQL = f"""
+WITH cust AS ({_contents_sql("customers", CUSTOMER_COLS)}),
+ord AS ({_contents_sql("orders", ORDER_COLS)}),
+g AS (SELECT c.env_id, c.email,
+             CAST(coalesce(sum(CASE WHEN o.order_number IS NOT NULL THEN c.n * o.n END), 0) AS BIGINT) AS orderCount,
+             CAST(sum(o.quantity * c.n * o.n) AS BIGINT) AS orderQuantity
+      FROM cust c JOIN ord o ON c.env_id = o.env_id AND c.id = o.purchaser GROUP BY c.env_id, c.email),
+r AS (SELECT *, row_number() OVER (PARTITION BY env_id ORDER BY orderQuantity DESC NULLS LAST,
+                                   email ASC NULLS LAST) AS rank FROM g)
+SELECT env_id, CAST(rank AS INTEGER) AS rank, email, orderCount, orderQuantity FROM r WHERE rank <= 10
+"""
+
 # Width of order_number ranges that split one environment's ordered scan.
 ORDER_NUMBER_BUCKET = 1_000_000
 

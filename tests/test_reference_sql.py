@@ -19,6 +19,12 @@ CASES = [
     ("sink columns", eventtime.SINK_COLUMNS_FLAT_SQL, eventtime.sink_columns_flat),
     ("snapshot load", snapshots.SNAPSHOT_LOAD_SQL, snapshots.snapshot_load),
     ("throughput", results.RESULT_THROUGHPUT_SQL, results.result_throughput),
+    ("current orders", changelogs.CURRENT_ORDERS_SQL, changelogs.current_orders_bag),
+    ("product demand", contents_views.PRODUCT_DEMAND_SQL, contents_views.product_demand),
+    ("stock extremes", contents_views.STOCK_EXTREMES_SQL, contents_views.stock_extremes),
+    ("nearly empty bins", contents_views.NEARLY_EMPTY_BINS_SQL, contents_views.nearly_empty_bins),
+    ("customer order pairs", contents_views.CUSTOMER_ORDER_PAIRS_SQL, contents_views.customer_order_pairs),
+    ("top buyers", contents_views.TOP_BUYERS_SQL, contents_views.top_buyers),
 ]
 
 
