@@ -21,8 +21,8 @@ from rowtide.functions.reference_sql import checked_messages_sql
 from rowtide.operators.changelog import latest_per_key
 from rowtide.operators.ordered import bucket_of, running_max_before, running_sum_through
 from rowtide.session import fresh_dir, load_table
-from rowtide.sources.changes import (decode, decode_any, rejects, routed_records,
-                                     valid_changes_any, valid_events)
+from rowtide.sources.changes import (decode, decode_any, decoded_table, fail_on_invalid, rejects,
+                                     routed_records, valid_changes_any, valid_events)
 from rowtide.sources.sinks import read_by_topic, write_by_topic, write_quarantine
 from rowtide.sources.topics import distinct_positions
 
@@ -63,9 +63,12 @@ def change_decode(spark: SparkSession, data_dir: str, table: str = "orders",
     A strict run fails on the first invalid message instead.
     """
     events = decode(routed_records(spark, data_dir, table), table)
+    if strict:
+        events = fail_on_invalid(events)
+    events = decoded_table(events, fresh_dir(spark, f"decoded-{table}"))
     if not strict:
         write_quarantine(rejects(events), quarantine_path or fresh_dir(spark, "quarantine"))
-    valid = valid_events(events, strict=strict)
+    valid = valid_events(events)
     return valid.select("topic", "partition", "offset", "op", "before", "after", "change_time")
 
 

@@ -76,6 +76,15 @@ def valid_events(events: DataFrame, strict: bool = False) -> DataFrame:
     return kept.drop("key", "value", "reason", "is_tombstone").distinct()
 
 
+def decoded_table(events: DataFrame, path: str) -> DataFrame:
+    """Write decoded events once and read them back, so valid events and rejects
+    both come from one parse. Raw bytes are kept only on rejected messages."""
+    bad = F.col("reason").isNotNull()
+    slim = events.withColumn("key", F.when(bad, F.col("key"))).withColumn("value", F.when(bad, F.col("value")))
+    slim.write.mode("overwrite").parquet(path)
+    return events.sparkSession.read.schema(slim.schema).parquet(path)
+
+
 def rejects(events: DataFrame) -> DataFrame:
     """Invalid messages (tombstones excluded), one per position, with raw bytes and reason."""
     return distinct_positions(events.where(~F.col("is_tombstone") & F.col("reason").isNotNull()))

@@ -28,7 +28,7 @@ from rowtide.operators.changelog import W, expand
 from rowtide.plans.changelogs import checked_int
 from rowtide.plans.sqlviews import analyse, conform, conform_error, nulls_last, view_specs
 from rowtide.session import fresh_dir, load_table
-from rowtide.sources.changes import decode, fail_on_invalid, rejects, valid_events
+from rowtide.sources.changes import decode, decoded_table, fail_on_invalid, rejects, valid_events
 from rowtide.sources.sinks import publish_results, write_quarantine
 from rowtide.sources.topics import route, stream_records
 from rowtide.streaming.state import VersionedState
@@ -242,7 +242,7 @@ def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step,
             ev = decode(routed.where(F.col("table_name") == t), t)
             if strict:
                 ev = fail_on_invalid(ev)
-            frames.append((t, ev))
+            frames.append((t, decoded_table(ev, f"{state.path('decoded_' + t)}/v={batch_id}")))
         for t, ev in frames:
             write_quarantine(rejects(ev).withColumn("batch_id", F.lit(batch_id)),
                              f"{work_dir}/quarantine/batch={batch_id}/table={t}")
