@@ -53,11 +53,28 @@ def materialize(signed: DataFrame, group: Sequence[str], columns: Sequence[str])
             .withColumnRenamed(W, N))
 
 
+# Copies generated per step when a row is repeated; bounds the arrays built per row.
+REPEAT_CHUNK = 10_000
+
+
+def repeat_rows(df: DataFrame, count: Column) -> DataFrame:
+    """Each row repeated ``count`` times (rows with ``count`` <= 0 vanish).
+
+    Copies come from two generators, chunk indexes then at most ``REPEAT_CHUNK``
+    copies per chunk, so a row standing for a very large number of copies never
+    builds one array of that size.
+    """
+    cols = df.columns
+    k = count.cast("bigint")
+    chunks = F.when(k > 0, F.sequence(F.lit(0).cast("bigint"), F.floor((k - 1) / REPEAT_CHUNK).cast("bigint")))
+    step = df.select(*cols, k.alias("_k"), F.explode(chunks).alias("_c"))
+    size = F.least(F.lit(REPEAT_CHUNK).cast("bigint"), F.col("_k") - F.col("_c") * REPEAT_CHUNK)
+    return step.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_r")).select(*cols)
+
+
 def as_bag(contents: DataFrame, n: str = N) -> DataFrame:
     """Write compact contents out as a bag: each row repeated ``n`` times."""
-    others = [c for c in contents.columns if c != n]
-    return (contents.select(*others, F.explode(F.array_repeat(F.lit(0), F.col(n).cast("int"))).alias("_r"))
-            .drop("_r"))
+    return repeat_rows(contents, F.col(n)).drop(n)
 
 
 def compact(signed: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:

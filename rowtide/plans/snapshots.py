@@ -14,6 +14,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowtide.operators.changelog import repeat_rows
 from rowtide.session import fresh_dir, load_table, path_exists
 
 READ_KEYS = ["env_id", "snapshot_id"]
@@ -85,13 +86,13 @@ def diff_events(reads: DataFrame, order: DataFrame) -> DataFrame:
            .select("env_id", "snapshot_id", F.col("taken_at").alias("change_time"), "product_id",
                    F.lit("u").alias("op"), "before_quantity", "after_quantity"))
     bag = per_q.where(~single)
-    d = bag.select("env_id", "snapshot_id", "taken_at", "product_id", "quantity",
-                   F.explode(F.array_repeat(F.lit(0), F.greatest(F.col("_old") - F.col("_new"), F.lit(0)).cast("int"))).alias("_r")) \
+    d = repeat_rows(bag.select("env_id", "snapshot_id", "taken_at", "product_id", "quantity", "_old", "_new"),
+                    F.col("_old") - F.col("_new")) \
            .select("env_id", "snapshot_id", F.col("taken_at").alias("change_time"), "product_id",
                    F.lit("d").alias("op"), F.col("quantity").alias("before_quantity"),
                    F.lit(None).cast("int").alias("after_quantity"))
-    c = bag.select("env_id", "snapshot_id", "taken_at", "product_id", "quantity",
-                   F.explode(F.array_repeat(F.lit(0), F.greatest(F.col("_new") - F.col("_old"), F.lit(0)).cast("int"))).alias("_r")) \
+    c = repeat_rows(bag.select("env_id", "snapshot_id", "taken_at", "product_id", "quantity", "_old", "_new"),
+                    F.col("_new") - F.col("_old")) \
            .select("env_id", "snapshot_id", F.col("taken_at").alias("change_time"), "product_id",
                    F.lit("c").alias("op"), F.lit(None).cast("int").alias("before_quantity"),
                    F.col("quantity").alias("after_quantity"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.catalog import column_names, row_schema
-from rowtide.operators.changelog import W, expand
+from rowtide.operators.changelog import W, expand, repeat_rows
 from rowtide.plans.changelogs import checked_int
 from rowtide.plans.sqlviews import analyse, conform, conform_error, nulls_last, view_specs
 from rowtide.session import fresh_dir, load_table
@@ -291,8 +291,7 @@ RESULTS = T.StructType([T.StructField("view_id", T.LongType()), T.StructField("t
 
 def _result_messages(net: DataFrame) -> DataFrame:
     """d/c messages from net result changes (rows as JSON objects, ``w`` signed copies)."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.abs(F.col(W)).cast("int")))
-    rows = net.select("topic", "env_id", "result", W, copies.alias("_r"))
+    rows = repeat_rows(net.select("topic", "env_id", "result", W), F.abs(F.col(W)))
     d = rows.where(F.col(W) < 0).select(
         "topic", "env_id", F.lit(0).alias("seq"), F.lit("d").alias("op"),
         F.concat(F.lit('{"before":'), F.col("result"), F.lit(',"after":null,"op":"d"}')).alias("value"))
@@ -328,8 +327,7 @@ def sql_views_step(specs: list) -> Step:
                 continue
             for t in spec["source_tables"]:
                 bag = contents[t].where(F.col("env_id") == spec["env_id"])
-                bag.select(*column_names(t), F.explode(F.array_repeat(F.lit(0), F.col(W).cast("int"))).alias("_r")) \
-                   .drop("_r").createOrReplaceTempView(t)
+                repeat_rows(bag.select(*column_names(t), W), F.col(W)).drop(W).createOrReplaceTempView(t)
             res = conform(spark.sql(nulls_last(spec["query_sql"])), spec["sink_columns"])
             topic = f"{spec['env_id']}.{dbs[spec['env_id']]}.{spec['sink_table']}"
             evaluated.append(res.select(
@@ -375,5 +373,4 @@ def sql_views_live(spark: SparkSession, data_dir: str, work_dir: str | None = No
     tables = sorted({t for s in ok for t in s["source_tables"]})
     state = run_view(spark, data_dir, tables, sql_views_step(ok), work_dir, strict=strict)
     res = state.read_latest("results", RESULTS)
-    return (res.select("view_id", "result", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_r"))
-            .drop("_r"))
+    return repeat_rows(res.select("view_id", "result", "n"), F.col("n")).drop("n")

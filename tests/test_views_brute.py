@@ -122,3 +122,12 @@ def test_cumulative_windows(spark):
     assert [e.minute for e in ends[:-1]] == [30, 45] and ends[-1].hour == 1
     starts = {r["window_start"].replace(tzinfo=None).minute for r in cumulative_windows(df, "t", 60, 15).collect()}
     assert starts == {0}
+
+
+def test_repeat_rows_splits_large_counts(spark):
+    from pyspark.sql import functions as F
+
+    from rowtide.operators.changelog import REPEAT_CHUNK, repeat_rows
+    df = spark.createDataFrame([("a", REPEAT_CHUNK * 2 + 3), ("b", 1), ("c", 0), ("d", -2)], "k string, n long")
+    got = {r["k"]: r["count"] for r in repeat_rows(df, F.col("n")).groupBy("k").count().collect()}
+    assert got == {"a": REPEAT_CHUNK * 2 + 3, "b": 1}
