@@ -61,6 +61,15 @@ def cumulative_windows(df: DataFrame, time_col: str, size_minutes: int, step_min
              .withColumn("window_end", F.timestamp_micros("_end")).drop("_end")
 
 
+def orders_cumulating(spark: SparkSession, data_dir: str, size_minutes: int = 24 * 60,
+                      step_minutes: int = 60) -> DataFrame:
+    """New orders and units so far in each UTC day, at every hourly step of the day."""
+    ev = new_orders(spark, data_dir).select("env_id", "change_time", F.col("after.quantity").alias("q"))
+    win = cumulative_windows(ev, "change_time", size_minutes, step_minutes)
+    return (win.groupBy("env_id", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("orders"), F.sum("q").cast("bigint").alias("units")))
+
+
 def new_orders(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
     return valid_changes(spark, data_dir, "orders", extras=extras).where(F.col("op") == "c")
 

@@ -131,3 +131,27 @@ def test_repeat_rows_splits_large_counts(spark):
     df = spark.createDataFrame([("a", REPEAT_CHUNK * 2 + 3), ("b", 1), ("c", 0), ("d", -2)], "k string, n long")
     got = {r["k"]: r["count"] for r in repeat_rows(df, F.col("n")).groupBy("k").count().collect()}
     assert got == {"a": REPEAT_CHUNK * 2 + 3, "b": 1}
+
+
+def test_orders_cumulating_matches_brute_force(spark, odd):
+    from rowtide.plans.eventtime import orders_cumulating
+    hour = 3600 * 1_000_000
+    expected = Counter()
+    units = {}
+    for env, _pos, p, _rec in ref.valid_events(odd, "orders"):
+        if p["op"] != "c":
+            continue
+        t = p["source"]["ts_ms"] * 1000
+        day = t // (24 * hour) * (24 * hour)
+        for end in range((t - day) // hour + 1, 25):
+            key = (env, day, day + end * hour)
+            expected[key] += 1
+            q = p["after"].get("quantity")
+            if q is not None:
+                units[key] = units.get(key, 0) + q
+    got = {}
+    for r in orders_cumulating(spark, odd).collect():
+        s = int(r["window_start"].timestamp() * 1_000_000)
+        e = int(r["window_end"].timestamp() * 1_000_000)
+        got[(r["env_id"], s, e)] = (r["orders"], r["units"])
+    assert got == {k: (n, units.get(k)) for k, n in expected.items()}
