@@ -85,6 +85,29 @@ r AS (SELECT *, row_number() OVER (PARTITION BY env_id ORDER BY orderQuantity DE
 SELECT env_id, CAST(rank AS INTEGER) AS rank, email, orderCount, orderQuantity FROM r WHERE rank <= 10
 """
 
+# Reference SQL of product ids over stock rows and the catalogue, UNION ALL multiplicities.
+PRODUCT_IDS_UNION_SQL = f"""
+SELECT env_id, product_id, CAST(sum(n) AS BIGINT) AS copies
+FROM (SELECT env_id, product_id, n FROM ({_contents_sql("products_on_hand", STOCK_COLS)}) s
+      UNION ALL
+      SELECT env_id, id AS product_id, n FROM ({_contents_sql("products", "id, name, description, weight")}) p) u
+GROUP BY env_id, product_id
+"""
+
+# Reference SQL of current orders projected to units and a bulk flag, as a bag.
+ORDER_PROJECTION_SQL = f"""
+SELECT env_id, order_number, product_id AS item, quantity AS units, quantity >= 20 AS bulk
+FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i FROM ({_contents_sql("orders", ORDER_COLS)}) c) b
+"""
+
+# Reference SQL of purchasers with at least three current orders and their bulk orders.
+REPEAT_BUYERS_SQL = f"""
+SELECT env_id, purchaser, CAST(sum(n) AS BIGINT) AS orders,
+       CAST(coalesce(sum(CASE WHEN quantity >= 20 THEN n END), 0) AS BIGINT) AS bulk_orders
+FROM ({_contents_sql("orders", ORDER_COLS)}) c
+WHERE purchaser IS NOT NULL GROUP BY env_id, purchaser HAVING sum(n) >= 3
+"""
+
 # Width of order_number ranges that split one environment's ordered scan.
 ORDER_NUMBER_BUCKET = 1_000_000
 

@@ -25,6 +25,9 @@ CASES = [
     ("nearly empty bins", contents_views.NEARLY_EMPTY_BINS_SQL, contents_views.nearly_empty_bins),
     ("customer order pairs", contents_views.CUSTOMER_ORDER_PAIRS_SQL, contents_views.customer_order_pairs),
     ("top buyers", contents_views.TOP_BUYERS_SQL, contents_views.top_buyers),
+    ("product ids union", contents_views.PRODUCT_IDS_UNION_SQL, contents_views.product_ids_union),
+    ("order projection", contents_views.ORDER_PROJECTION_SQL, contents_views.order_projection),
+    ("repeat buyers", contents_views.REPEAT_BUYERS_SQL, contents_views.repeat_buyers),
 ]
 
 
