@@ -79,7 +79,7 @@ def stock_total_step(state: VersionedState, batch_id: int, events: dict[str, Dat
     """Apply one batch to the stock total: net weights per row, running sum and
     non-null count per environment. Returns the batch's result messages."""
     signed = expand(events["products_on_hand"], STOCK, ["env_id"])
-    old_rows = state.read_before("rows", batch_id, STOCK_ROWS)
+    old_rows = state.read_before("rows", batch_id, STOCK_ROWS).where(F.col(W) != 0)
     keys = ["env_id", *STOCK]
     both = (old_rows.select(*keys, F.col(W).alias("_old"), F.lit(0).cast("bigint").alias("_dw"),
                             F.lit(False).alias("_touched"))
@@ -88,8 +88,8 @@ def stock_total_step(state: VersionedState, batch_id: int, events: dict[str, Dat
     g = both.groupBy(*keys).agg(F.sum("_old").alias("_old"), F.sum("_dw").alias("_dw"),
                                 F.max("_touched").alias("_touched")) \
             .withColumn("_new", F.col("_old") + F.col("_dw"))
-    rows = state.write("rows", batch_id, g.where(F.col("_new") != 0).select(*keys, F.col("_new").alias(W)))
-    touched = g.where("_touched")
+    merged = state.write("rows", batch_id, g.select(*keys, "_old", "_touched", F.col("_new").alias(W)))
+    touched = merged.where("_touched").withColumnRenamed(W, "_new")
     q = F.col("quantity").cast("bigint")
     dpos = _pos(F.col("_new")) - _pos(F.col("_old"))
     delta = touched.groupBy("env_id").agg(F.sum(F.when(q.isNotNull(), q * dpos).otherwise(0)).alias("_ds"),
@@ -102,7 +102,6 @@ def stock_total_step(state: VersionedState, batch_id: int, events: dict[str, Dat
                    F.coalesce("_was", F.lit(False)).alias("_was"), F.col("_ds").isNotNull().alias("_hit"),
                    F.when(F.col("nn") > 0, F.col("s")).alias("_old_total")))
     acc = state.write("acc", batch_id, acc)
-    del rows
     checked = checked_int(F.when(F.col("nn") > 0, F.col("s")))
     old_checked = F.col("_old_total").cast("int")
     diff = acc.where("_hit").select(
@@ -138,15 +137,21 @@ LEADER_ROW = "struct<email:string,orderCount:bigint,orderQuantity:bigint>"
 def _merge_rows(state: VersionedState, name: str, schema: T.StructType, batch_id: int,
                 signed: DataFrame, cols: list[str]):
     """Net weights per full row after the batch; returns (old_positive, new_positive, delta)
-    where delta is the change of each row's positive multiplicity."""
+    where delta is the change of each row's positive multiplicity.
+
+    The merged weights are written once, with each touched row's previous weight in
+    ``_old`` (rows netted to zero are kept for this batch only), and the new state and
+    the delta are both read from that one version.
+    """
     keys = ["env_id", *cols]
-    old = state.read_before(name, batch_id, schema)
+    old = state.read_before(name, batch_id, schema).where(F.col(W) != 0)
     both = (old.select(*keys, F.col(W).alias("_old"), F.lit(0).cast("bigint").alias("_dw"))
             .unionByName(signed.select(*keys, F.lit(0).cast("bigint").alias("_old"), F.col(W).alias("_dw"))))
     g = both.groupBy(*keys).agg(F.sum("_old").alias("_old"), F.sum("_dw").alias("_dw")) \
-            .withColumn("_new", F.col("_old") + F.col("_dw"))
-    new = state.write(name, batch_id, g.where(F.col("_new") != 0).select(*keys, F.col("_new").alias(W)))
-    delta = g.select(*keys, (_pos(F.col("_new")) - _pos(F.col("_old"))).alias("d")).where(F.col("d") != 0)
+            .select(*keys, "_old", (F.col("_old") + F.col("_dw")).alias(W))
+    merged = state.write(name, batch_id, g)
+    new = merged.where(F.col(W) != 0).select(*keys, W)
+    delta = merged.select(*keys, (_pos(F.col(W)) - _pos(F.col("_old"))).alias("d")).where(F.col("d") != 0)
     return old.where(F.col(W) > 0), new.where(F.col(W) > 0), delta
 
 
