@@ -39,6 +39,15 @@ FROM (SELECT topic, partition, count(*) AS rows, count(DISTINCT "offset") AS mes
 WHERE rows > messages
 """
 
+# Reference SQL of the key-compacted topics: last record per key, tombstoned keys dropped.
+TOPIC_COMPACTION_SQL = """
+SELECT topic, partition, "offset", key, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) AS rn
+  FROM (SELECT DISTINCT topic, partition, "offset", key, value FROM source_records WHERE key IS NOT NULL) m
+) r
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
 # Offsets per bucket when scanning a topic partition in offset order.
 OFFSET_BUCKET = 1_000_000
 WATERMARK_DELAY_MS = 5_000

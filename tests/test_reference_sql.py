@@ -28,6 +28,7 @@ CASES = [
     ("product ids union", contents_views.PRODUCT_IDS_UNION_SQL, contents_views.product_ids_union),
     ("order projection", contents_views.ORDER_PROJECTION_SQL, contents_views.order_projection),
     ("repeat buyers", contents_views.REPEAT_BUYERS_SQL, contents_views.repeat_buyers),
+    ("topic compaction", capture.TOPIC_COMPACTION_SQL, capture.topic_compaction),
 ]
 
 
@@ -38,6 +39,8 @@ def _norm(v):
         return int(v.timestamp() * 1_000_000)
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
     return v
 
 
