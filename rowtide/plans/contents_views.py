@@ -94,6 +94,25 @@ FROM (SELECT env_id, product_id, n FROM ({_contents_sql("products_on_hand", STOC
 GROUP BY env_id, product_id
 """
 
+_ID_COUNTS = f"""
+SELECT env_id, product_id, sum(s) AS s, sum(c) AS c
+FROM (SELECT env_id, product_id, n AS s, 0 AS c FROM ({_contents_sql("products_on_hand", STOCK_COLS)}) a
+      UNION ALL
+      SELECT env_id, id AS product_id, 0 AS s, n AS c
+      FROM ({_contents_sql("products", "id, name, description, weight")}) b) u
+GROUP BY env_id, product_id
+"""
+
+# Reference SQL of product ids in both stock rows and the catalogue, INTERSECT ALL multiplicities.
+PRODUCT_IDS_INTERSECT_SQL = f"""
+SELECT env_id, product_id, CAST(least(s, c) AS BIGINT) AS copies FROM ({_ID_COUNTS}) t WHERE least(s, c) >= 1
+"""
+
+# Reference SQL of catalogue product ids without matching stock rows, EXCEPT ALL multiplicities.
+CATALOGUE_WITHOUT_STOCK_SQL = f"""
+SELECT env_id, product_id, CAST(c - s AS BIGINT) AS copies FROM ({_ID_COUNTS}) t WHERE c - s >= 1
+"""
+
 # Reference SQL of current orders projected to units and a bulk flag, as a bag.
 ORDER_PROJECTION_SQL = f"""
 SELECT env_id, order_number, product_id AS item, quantity AS units, quantity >= 20 AS bulk

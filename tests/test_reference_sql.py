@@ -29,6 +29,8 @@ CASES = [
     ("order projection", contents_views.ORDER_PROJECTION_SQL, contents_views.order_projection),
     ("repeat buyers", contents_views.REPEAT_BUYERS_SQL, contents_views.repeat_buyers),
     ("topic compaction", capture.TOPIC_COMPACTION_SQL, capture.topic_compaction),
+    ("product ids intersect", contents_views.PRODUCT_IDS_INTERSECT_SQL, contents_views.product_ids_intersect),
+    ("catalogue without stock", contents_views.CATALOGUE_WITHOUT_STOCK_SQL, contents_views.catalogue_without_stock),
 ]
 
 
