@@ -113,6 +113,17 @@ CATALOGUE_WITHOUT_STOCK_SQL = f"""
 SELECT env_id, product_id, CAST(c - s AS BIGINT) AS copies FROM ({_ID_COUNTS}) t WHERE c - s >= 1
 """
 
+# Reference SQL of distinct current purchasers and customer emails per environment.
+DISTINCT_COUNTS_SQL = f"""
+WITH o AS (SELECT env_id, count(DISTINCT purchaser) AS purchasers
+           FROM ({_contents_sql("orders", ORDER_COLS)}) a GROUP BY env_id),
+c AS (SELECT env_id, count(DISTINCT email) AS emails
+      FROM ({_contents_sql("customers", CUSTOMER_COLS)}) b GROUP BY env_id)
+SELECT coalesce(o.env_id, c.env_id) AS env_id, CAST(coalesce(purchasers, 0) AS BIGINT) AS purchasers,
+       CAST(coalesce(emails, 0) AS BIGINT) AS emails
+FROM o FULL OUTER JOIN c ON o.env_id = c.env_id
+"""
+
 # Reference SQL of current orders projected to units and a bulk flag, as a bag.
 ORDER_PROJECTION_SQL = f"""
 SELECT env_id, order_number, product_id AS item, quantity AS units, quantity >= 20 AS bulk

@@ -31,6 +31,7 @@ CASES = [
     ("topic compaction", capture.TOPIC_COMPACTION_SQL, capture.topic_compaction),
     ("product ids intersect", contents_views.PRODUCT_IDS_INTERSECT_SQL, contents_views.product_ids_intersect),
     ("catalogue without stock", contents_views.CATALOGUE_WITHOUT_STOCK_SQL, contents_views.catalogue_without_stock),
+    ("distinct counts", contents_views.DISTINCT_COUNTS_SQL, contents_views.distinct_counts),
 ]
 
 
