@@ -124,6 +124,13 @@ SELECT coalesce(o.env_id, c.env_id) AS env_id, CAST(coalesce(purchasers, 0) AS B
 FROM o FULL OUTER JOIN c ON o.env_id = c.env_id
 """
 
+# Reference SQL of ordered units rolled up per product, per environment and overall.
+UNITS_ROLLUP_SQL = f"""
+SELECT env_id, product_id, CAST(GROUPING(env_id, product_id) AS INTEGER) AS level,
+       CAST(sum(quantity * n) AS BIGINT) AS units
+FROM ({_contents_sql("orders", ORDER_COLS)}) c GROUP BY ROLLUP (env_id, product_id)
+"""
+
 # Reference SQL of current orders projected to units and a bulk flag, as a bag.
 ORDER_PROJECTION_SQL = f"""
 SELECT env_id, order_number, product_id AS item, quantity AS units, quantity >= 20 AS bulk

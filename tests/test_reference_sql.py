@@ -32,6 +32,7 @@ CASES = [
     ("product ids intersect", contents_views.PRODUCT_IDS_INTERSECT_SQL, contents_views.product_ids_intersect),
     ("catalogue without stock", contents_views.CATALOGUE_WITHOUT_STOCK_SQL, contents_views.catalogue_without_stock),
     ("distinct counts", contents_views.DISTINCT_COUNTS_SQL, contents_views.distinct_counts),
+    ("units rollup", contents_views.UNITS_ROLLUP_SQL, contents_views.units_rollup),
 ]
 
 
