@@ -131,6 +131,16 @@ SELECT env_id, product_id, CAST(GROUPING(env_id, product_id) AS INTEGER) AS leve
 FROM ({_contents_sql("orders", ORDER_COLS)}) c GROUP BY ROLLUP (env_id, product_id)
 """
 
+# Reference SQL of size bands, filled units, blanked buyers and safe casts of current orders.
+ORDER_BANDS_SQL = f"""
+SELECT env_id, order_number,
+       CASE WHEN quantity IS NULL THEN 'unknown' WHEN quantity < 5 THEN 'small'
+            WHEN quantity < 20 THEN 'medium' ELSE 'large' END AS band,
+       CAST(coalesce(quantity, 0) AS BIGINT) AS units, CAST(nullif(purchaser, 0) AS INTEGER) AS buyer,
+       TRY_CAST(quantity AS INTEGER) AS units_int
+FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i FROM ({_contents_sql("orders", ORDER_COLS)}) c) b
+"""
+
 # Reference SQL of current orders projected to units and a bulk flag, as a bag.
 ORDER_PROJECTION_SQL = f"""
 SELECT env_id, order_number, product_id AS item, quantity AS units, quantity >= 20 AS bulk

@@ -33,6 +33,7 @@ CASES = [
     ("catalogue without stock", contents_views.CATALOGUE_WITHOUT_STOCK_SQL, contents_views.catalogue_without_stock),
     ("distinct counts", contents_views.DISTINCT_COUNTS_SQL, contents_views.distinct_counts),
     ("units rollup", contents_views.UNITS_ROLLUP_SQL, contents_views.units_rollup),
+    ("order bands", contents_views.ORDER_BANDS_SQL, contents_views.order_bands),
 ]
 
 
