@@ -141,6 +141,15 @@ SELECT env_id, order_number,
 FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i FROM ({_contents_sql("orders", ORDER_COLS)}) c) b
 """
 
+# Reference SQL of current stock rows under five units with their product names.
+LOW_STOCK_SQL = f"""
+WITH s AS ({_contents_sql("products_on_hand", STOCK_COLS)}),
+p AS ({_contents_sql("products", "id, name, description, weight")})
+SELECT env_id, product_id, name, quantity
+FROM (SELECT s.env_id, s.product_id, p.name, s.quantity, unnest(range(CAST(s.n * p.n AS BIGINT))) AS i
+      FROM s JOIN p ON s.env_id = p.env_id AND s.product_id = p.id WHERE s.quantity < 5) j
+"""
+
 # Reference SQL of current orders projected to units and a bulk flag, as a bag.
 ORDER_PROJECTION_SQL = f"""
 SELECT env_id, order_number, product_id AS item, quantity AS units, quantity >= 20 AS bulk

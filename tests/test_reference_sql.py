@@ -34,6 +34,7 @@ CASES = [
     ("distinct counts", contents_views.DISTINCT_COUNTS_SQL, contents_views.distinct_counts),
     ("units rollup", contents_views.UNITS_ROLLUP_SQL, contents_views.units_rollup),
     ("order bands", contents_views.ORDER_BANDS_SQL, contents_views.order_bands),
+    ("low stock", contents_views.LOW_STOCK_SQL, contents_views.low_stock_products),
 ]
 
 
