@@ -9,11 +9,11 @@ windows around them, and a window that also starts earlier marks its words for r
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 WINDOW = 20
 ANCHOR_WORDS = WINDOW - PERIOD + 1
+# Windows as compared with their neighbours: repeated, first of a range, last of a range.
+_AGAIN, _FIRST, _LAST = range(3)
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
 
@@ -104,6 +106,44 @@ def windows_around(docs: DataFrame) -> DataFrame:
         extend, f"doc_id {kind}, row long, start int, hash long")
 
 
+def starting_again(found: DataFrame) -> DataFrame:
+    """``row`` and ``start`` of the windows whose hash also occurs at an earlier place.
+
+    Windows are dealt out by ranges of hash and place and sorted, so a window repeats an earlier one
+    if its neighbour has the same hash, and one very common passage spreads over many tasks. Only a
+    range's first window has its neighbour elsewhere: the last hashes of earlier ranges settle it.
+    """
+    n = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["hash", "doc_id", "start", "row"]
+    ordered = found.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last = TaskContext.get().partitionId(), None
+
+        def rows(kind: int, row: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(row), kind, np.int32)), pa.array(row), pa.array(start),
+                                               pa.array(hashes), pa.array(np.full(len(row), part, np.int32))],
+                                              ["kind", "row", "start", "hash", "part"])
+
+        for batch in batches:
+            hashes, row, start = (batch.column(c).to_numpy() for c in ("hash", "row", "start"))
+            if not len(hashes):
+                continue
+            if last is None:
+                yield rows(_FIRST, row[:1], start[:1], hashes[:1])
+            again = np.concatenate([[last is not None and hashes[0] == last], hashes[1:] == hashes[:-1]])
+            yield rows(_AGAIN, row[again], start[again], hashes[again])
+            last = hashes[-1]
+        if last is not None:
+            yield rows(_LAST, np.zeros(1, np.int64), np.zeros(1, np.int32), np.array([last]))
+
+    told = stored(ordered.mapInArrow(compare, "kind int, row long, start int, hash long, part int"), "compared-windows")
+    first, last = told.where(F.col("kind") == _FIRST), told.where(F.col("kind") == _LAST)
+    last = last.groupBy("hash").agg(F.min("part").alias("from"))
+    return told.where(F.col("kind") == _AGAIN).select("row", "start").union(
+        first.join(last, "hash").where(F.col("from") < F.col("part")).select("row", "start"))
+
+
 def without(docs: DataFrame) -> DataFrame:
     """Cut the windows that begin at ``starts`` out of each text.
 
@@ -146,21 +186,16 @@ def without(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove from ``docs`` (doc_id, text, ...) every word in a 20-word window that also starts earlier.
 
-    Earlier means in a row of smaller doc_id, or before in the same row; null ids come first and
-    rows that share an id are taken in the order in which they are stored. Windows are judged on
-    the texts as given. Words are runs of anything but ASCII white space, compared unchanged; a
-    null text has none and its ``kept_text`` is empty. Other columns stay as they are.
+    Earlier means in a row of smaller doc_id, or before in the same row; null ids come first, and
+    equal rows count as one document. Windows are judged on the texts as given. Words are runs of
+    anything but ASCII white space, compared unchanged; a null text has none and its ``kept_text``
+    is empty. Other columns stay as they are.
     """
-    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    places = stored(recurring(anchors(numbered)), "recurring-anchors").groupBy("row").agg(
-        F.collect_set("place").alias("places"))
-    found = windows_around(numbered.select("doc_id", "row", "text").join(places, "row"))
-    order = F.struct("doc_id", "row", "start")
-    first = found.groupBy("hash").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = stored(found.join(first.select("hash", "first"), "hash").where(order != F.col("first")).select("row", "start"),
-                   "repeated-windows")
-    starts = again.groupBy("row").agg(F.collect_list("start").alias("starts"))
-    return without(numbered.join(starts, "row", "left").drop("row"))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    places = stored(recurring(anchors(docs)), "recurring-anchors").groupBy("row").agg(F.collect_set("place").alias("places"))
+    found = windows_around(docs.select("doc_id", "row", "text").join(places, "row"))
+    starts = starting_again(found).groupBy("row").agg(F.collect_set("start").alias("starts"))
+    return without(docs.join(starts, "row", "left").drop("row"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
