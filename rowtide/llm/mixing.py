@@ -18,8 +18,8 @@ from rowtide.session import load_table
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
 MAX_PASSES = 2
-_STREAM_PART = 20_000
-_SLOT_PART = 100_000
+_STREAM_PART = 5_000
+_SLOT_PART = 10_000
 _ROUNDS = 24
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -99,13 +99,15 @@ def draw_mixture(sized: DataFrame, weights: DataFrame, share: float, block_words
     shards = sources.agg(F.greatest(F.lit(1), F.ceil(F.sum("n_slots") / SHARD_BLOCKS))).first()[0] or 1
     parts = sources.where("n_slots > 0").select("key", "n_slots", "n_blocks", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, F.lit(_SLOT_PART).cast("long"))).alias("from"))
-    slots = parts.repartition("key", "from").select("key", "n_blocks", F.explode(
+    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = parts.repartition(tasks, "key", "from").select("key", "n_blocks", F.explode(
         F.sequence(F.col("from"), F.least(F.col("from") + _SLOT_PART, F.col("n_slots")) - 1)).alias("draw"))
     turn = F.floor(F.col("draw") / F.col("n_blocks"))
     drawn = slots.select("key", F.pmod(F.xxhash64("key", "draw"), F.lit(shards)).alias("shard"),
                          F.xxhash64("draw", "key").alias("slot"),
                          permuted(F.col("draw") % F.col("n_blocks"), F.col("n_blocks"), F.col("key"), turn).alias("block"))
-    return sources, drawn.join(pieces, ["key", "block"]).select("shard", "slot", "order", "row", "start", "n_words")
+    # slots come from few rows but are many, which a size estimate would miss
+    return sources, drawn.hint("merge").join(pieces.hint("merge"), ["key", "block"]).select("shard", "slot", "order", "row", "start", "n_words")
 
 
 def mixed_texts(docs: DataFrame, weights: DataFrame, share: float, block_words: int = BLOCK_WORDS) -> DataFrame:
