@@ -15,6 +15,8 @@ from rowtide.llm.storage import same, stored
 from rowtide.session import load_table
 
 WINDOW = 10
+# Places are kept modulo this number beside 40 bits of hash.
+PLACES = 1 << 24
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -30,35 +32,29 @@ def gram_size(span: int) -> int:
     return span // 2 + 1
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
-
-
 def fingerprints(words: Column, span: int) -> Column:
-    """``place`` and ``hash`` of the winnowed k-grams of a word array, for shared runs of ``span`` words."""
+    """Winnowed k-grams of a word array, for shared runs of ``span`` words; null for shorter arrays.
+
+    Each is one long: the k-gram's hash in the upper bits and its place, modulo ``PLACES``, below.
+    """
     size = gram_size(span)
     window = span - size + 1
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
 
     def grams(h: Column) -> Column:
-        def gram(i: Column) -> Column:
-            total = _rotated(F.get(h, i), 0)
-            for k in range(1, size):
-                total = total.bitwiseXOR(_rotated(F.get(h, i + k), 11 * k % 64))
-            return F.xxhash64(total)
-        return F.transform(F.sequence(F.lit(0), F.size(h) - size), gram)
+        return F.transform(F.sequence(F.lit(0), F.size(h) - size), lambda i: F.xxhash64(
+            *[F.get(h, i + k) for k in range(size)]).bitwiseAND(F.lit(-PLACES)).bitwiseOR(i % PLACES))
 
     def winnowed(g: Column) -> Column:
-        def least(i: Column) -> Column:
-            best = F.struct(F.get(g, i).alias("hash"), i.alias("place"))
-            return F.least(best, *[F.struct(F.get(g, i + k).alias("hash"), (i + k).alias("place"))
-                                   for k in range(1, window)]) if window > 1 else best
-        return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(g) - window), least))
+        if window == 1:
+            return g
+        return F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(g) - window), lambda i: F.least(
+            *[F.get(g, i + k) for k in range(window)])))
 
     def apply(value: Column, function) -> Column:
         # evaluates the array once instead of in each use
         return F.element_at(F.transform(F.array(value), function), 1)
 
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
     return F.when(F.size(words) >= span, apply(apply(hashes, grams), winnowed))
 
 
@@ -86,9 +82,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     hits = None
     for span in lengths:
         known = stored(wanted.where(F.col("n") == span).select(
-            F.explode(fingerprints(F.split("words", " "), span)["hash"]).alias("hash")).distinct(), "benchmark-fingerprints")
+            F.explode(fingerprints(F.split("words", " "), span)).alias("f")).select(
+            F.col("f").bitwiseAND(F.lit(-PLACES)).alias("hash")).distinct(), "benchmark-fingerprints")
         marks = texts.select("doc_id", "text_hash", F.explode(fingerprints(words_of(F.col("text")), span)).alias("f"))
-        found = marks.select("doc_id", "text_hash", F.col("f.place").alias("place"), F.col("f.hash").alias("hash")).join(
+        found = marks.select("doc_id", "text_hash", F.col("f").bitwiseAND(F.lit(PLACES - 1)).cast("int").alias("place"),
+                             F.col("f").bitwiseAND(F.lit(-PLACES)).alias("hash")).join(
             known, "hash", "left_semi").select("doc_id", "text_hash", "place", F.lit(span).alias("span"))
         hits = found if hits is None else hits.union(found)
     if hits is None:
@@ -99,8 +97,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     near = texts.join(places, same(texts["doc_id"], places["hit_id"]) & (texts["text_hash"] == places["hit_hash"]))
     # each hit extends to the windows around its k-gram
     ahead = F.create_map(*[F.lit(x) for span in lengths for x in (span, span - gram_size(span))])[F.col("span")]
-    starts = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(F.greatest(F.lit(0), p - ahead), p))))
-    extended = near.select("doc_id", "text_hash", "span", words_of(F.col("text")).alias("w"), starts.alias("starts"))
+    places = F.flatten(F.transform("places", lambda p: F.sequence(p, F.greatest(p, F.size("w") - 1), F.lit(PLACES))))
+    starts = F.array_distinct(F.flatten(F.transform(places, lambda p: F.sequence(F.greatest(F.lit(0), p - ahead), p))))
+    extended = near.select("doc_id", "text_hash", "span", words_of(F.col("text")).alias("w"), "places").withColumn("starts", starts)
     candidates = extended.select("doc_id", "text_hash", "span", F.explode(F.transform("starts", lambda s: F.struct(
         s.alias("start"), F.array_join(F.slice("w", s + 1, F.col("span")), " ").alias("words")))).alias("c"))
     matched = candidates.select("doc_id", "text_hash", "span", "c.start", "c.words").join(
