@@ -15,6 +15,8 @@ joined back to the first rows of each bucket. Results are exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,14 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
+def _join_buckets(rows: DataFrame, carried: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join each row with what was carried to its bucket; null group keys equal each other."""
+    keys = [*group, BUCKET]
+    other = carried.withColumnsRenamed({k: f"_carried_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_carried_{k}")) for k in keys])
+    return rows.join(other, same, "left").drop(*[f"_carried_{k}" for k in keys])
+
+
 def bucket_of(col: str, width: int, kind: str = "number") -> Column:
     """Bucket id of an order column: fixed-width ranges of a number, or of a
     timestamp measured in microseconds."""
@@ -47,7 +57,7 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str],
     w_b = Window.partitionBy(*group).orderBy(BUCKET)
     carried = (last.withColumn("_from_before", F.lag("_last").over(w_b))
                .select(*group, BUCKET, "_from_before"))
-    firsts = b.where(F.col("_first")).join(carried, [*group, BUCKET], "left") \
+    firsts = _join_buckets(b.where(F.col("_first")), carried, group) \
               .withColumn("_prev", F.col("_from_before")).drop("_from_before")
     rest = b.where(~F.col("_first"))
     out = firsts.unionByName(rest)
@@ -70,7 +80,7 @@ def with_next(df: DataFrame, group: Sequence[str], order: Sequence[str],
     w_b = Window.partitionBy(*group).orderBy(BUCKET)
     carried = (first.withColumn("_from_after", F.lead("_first_row").over(w_b))
                .select(*group, BUCKET, "_from_after"))
-    lasts = b.where(F.col("_last")).join(carried, [*group, BUCKET], "left") \
+    lasts = _join_buckets(b.where(F.col("_last")), carried, group) \
              .withColumn("_next", F.col("_from_after")).drop("_from_after")
     out = lasts.unionByName(b.where(~F.col("_last")))
     return out.select(*[c for c in df.columns],
@@ -88,7 +98,7 @@ def running_max_before(df: DataFrame, group: Sequence[str], order: Sequence[str]
     w_b = (Window.partitionBy(*group).orderBy(BUCKET)
            .rowsBetween(Window.unboundedPreceding, -1))
     carried = per_bucket.withColumn("_before", F.max("_bmax").over(w_b)).drop("_bmax")
-    j = b.join(carried, [*group, BUCKET], "left")
+    j = _join_buckets(b, carried, group)
     return j.select(*df.columns, F.greatest(F.col("_in"), F.col("_before")).alias(out))
 
 
@@ -106,7 +116,7 @@ def running_sum_through(df: DataFrame, group: Sequence[str], order: str, value:
     w_b = (Window.partitionBy(*group).orderBy(BUCKET)
            .rowsBetween(Window.unboundedPreceding, -1))
     carried = per_bucket.withColumn("_before", F.sum("_bsum").over(w_b)).drop("_bsum")
-    j = b.join(carried, [*group, BUCKET], "left")
+    j = _join_buckets(b, carried, group)
     total = F.when(F.col("_in").isNull() & F.col("_before").isNull(), F.lit(None)) \
              .otherwise(F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0)))
     return j.select(*df.columns, total.cast("bigint").alias(out))
@@ -121,11 +131,12 @@ def last_value_through(df: DataFrame, group: Sequence[str], order: Sequence[str]
             .rowsBetween(Window.unboundedPreceding, 0))
     b = b.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
     ordkey = F.struct(*[F.col(c) for c in order])
-    per_bucket = (b.where(F.col(value).isNotNull()).groupBy(*group, BUCKET)
-                  .agg(F.max_by(value, ordkey).alias("_blast")))
+    # every bucket takes part, so the value also reaches buckets that hold none themselves
+    per_bucket = b.groupBy(*group, BUCKET).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), ordkey)).alias("_blast"))
     w_b = (Window.partitionBy(*group).orderBy(BUCKET)
            .rowsBetween(Window.unboundedPreceding, -1))
     carried = per_bucket.withColumn("_before", F.last("_blast", ignorenulls=True).over(w_b)) \
                         .drop("_blast")
-    j = b.join(carried, [*group, BUCKET], "left")
+    j = _join_buckets(b, carried, group)
     return j.select(*df.columns, F.coalesce(F.col("_in"), F.col("_before")).alias(out))
