@@ -32,29 +32,37 @@ CORRUPT = "_corrupt_record"
 
 REASONS = ("malformed", "unknown_op", "missing_image", "wrong_type")
 
+# JSON as the standard has it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Envelope of a wrapped change message. Only JSON syntax errors can fail it:
 # op is text and everything else a VARIANT, so no field can mismatch its type.
-WRAPPED = (f"payload struct<op string, before variant, after variant, source variant>, "
-           f"{CORRUPT} string")
+WRAPPED = "payload struct<op string, before variant, after variant, source variant>"
 # Envelope of a bare result message {before, after, op}.
-BARE = f"op string, before variant, after variant, {CORRUPT} string"
+BARE = "op string, before variant, after variant"
 
 
 def envelope(value: str | Column = "value", bare: bool = False) -> Column:
-    """Envelope struct of a message value (see ``WRAPPED`` and ``BARE``)."""
+    """Envelope struct of a message value (see ``WRAPPED`` and ``BARE``) as field ``m``.
+
+    The value is parsed as a member of an object, so text after its end is a syntax error too;
+    errors fill the ``CORRUPT`` field.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), BARE if bare else WRAPPED,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(F.concat(F.lit('{"m":'), v.cast("string"), F.lit("}")),
+                       f"m struct<{BARE if bare else WRAPPED}>, {CORRUPT} string",
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT_JSON})
 
 
 def parse_once(df, value: str = "value", bare: bool = False, name: str = "_v"):
-    """Add the envelope of ``value`` as column ``name``, parsed exactly once per row.
+    """Add the envelope of ``value`` as column ``name`` (null if malformed), parsed exactly once per row.
 
     The envelope is produced by a one-row generator. Filters on columns derived
     from it cannot be pushed below a generator's output, so the optimizer never
     copies the parse into a pushed-down predicate.
     """
-    return df.select("*", F.inline(F.array(F.struct(envelope(value, bare).alias(name)))))
+    parsed = df.select("*", F.inline(F.array(F.struct(envelope(value, bare).alias(name)))))
+    return parsed.withColumn(name, F.when(F.col(name)[CORRUPT].isNull(), F.col(name)["m"]))
 
 
 def _part(e: Column, name: str, bare: bool) -> Column:
@@ -106,7 +114,7 @@ def _image_fits(image: Column, table) -> Column:
 
 
 def malformed(e: Column, bare: bool = False) -> Column:
-    bad = e.isNull() | e[CORRUPT].isNotNull()
+    bad = e.isNull()
     return bad if bare else bad | e["payload"].isNull()
 
 

@@ -7,6 +7,8 @@ from the column's declaration. Both convert with built-in expressions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ def base64_decimal(encoded: Column, precision: int = 10, scale: int = 2) -> Colu
     hexed = F.hex(raw)
     unsigned = F.conv(hexed, 16, 10).cast("decimal(38,0)")
     negative = F.conv(F.substring(hexed, 1, 2), 16, 10).cast("int") >= 128
-    span = F.pow(F.lit(2.0), n_bytes * 8).cast("decimal(38,0)")
+    # exact powers of two: a double would round the larger ones
+    span = F.get(F.array(*[F.lit(Decimal(1 << 8 * n)).cast("decimal(38,0)") for n in range(9)]), n_bytes)
     unscaled = F.when(negative, unsigned - span).otherwise(unsigned)
-    value = unscaled / F.pow(F.lit(10.0), F.lit(scale)).cast("decimal(38,0)")
+    value = unscaled * F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale + 1},{scale})")
     ok = (n_bytes > 0) & (n_bytes <= 8)
     return F.when(ok, value.cast(f"decimal({precision},{scale})"))

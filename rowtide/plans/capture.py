@@ -14,7 +14,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.catalog import DECLARED_COLUMNS, TABLES
+from rowtide.catalog import DECLARED_COLUMNS, TABLES, TOPIC_RECORD_SCHEMA
 from rowtide.functions import envelope as E
 from rowtide.functions.logical import base64_decimal, days_to_date
 from rowtide.functions.reference_sql import checked_messages_sql
@@ -61,7 +61,7 @@ def change_route(spark: SparkSession, data_dir: str, out_path: str | None = None
     routed = distinct_positions(routed_records(spark, data_dir))
     path = out_path or fresh_dir(spark, "routed")
     write_by_topic(routed, path)
-    return read_by_topic(spark, path).select(
+    return read_by_topic(spark, path, routed.schema).select(
         "topic", "partition", "offset", "env_id", "db_name", "table_name")
 
 
@@ -89,7 +89,7 @@ def decode_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | No
     ev = decode_any(routed_records(spark, data_dir))
     path = quarantine_path or fresh_dir(spark, "quarantine")
     write_quarantine(rejects(ev), path)
-    return read_by_topic(spark, path).select("topic", "partition", "offset", "reason")
+    return read_by_topic(spark, path, ev.schema).select("topic", "partition", "offset", "reason")
 
 
 def logical_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def topic_compaction(spark: SparkSession, data_dir: str, out_path: str | None =
                           F.col("value").isNotNull())
     path = out_path or fresh_dir(spark, "compacted")
     write_by_topic(last.select("topic", "partition", "offset", "key", "value"), path)
-    return read_by_topic(spark, path).select("topic", "partition", "offset", "key", "value")
+    return read_by_topic(spark, path, TOPIC_RECORD_SCHEMA).select("topic", "partition", "offset", "key", "value")
 
 
 def _utc_date(ts: F.Column) -> F.Column:

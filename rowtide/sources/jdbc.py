@@ -37,6 +37,6 @@ def snapshot_events(rows: DataFrame, table: str, env_id: str) -> DataFrame:
 
 
 def load_snapshot(spark: SparkSession, table: str, env_id: str, **options) -> DataFrame:
-    """Read ``table`` over JDBC (see ``jdbc_options``) as snapshot events."""
-    rows = spark.read.format("jdbc").options(**jdbc_options(**options)).load()
+    """Read ``table`` over JDBC (see ``jdbc_options`` for the other options) as snapshot events."""
+    rows = spark.read.format("jdbc").options(**jdbc_options(table=table, **options)).load()
     return snapshot_events(rows, table, env_id)

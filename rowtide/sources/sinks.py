@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_by_topic(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -15,15 +16,15 @@ def write_by_topic(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).partitionBy("topic").parquet(path)
 
 
-def write_quarantine(rejects: DataFrame, path: str) -> None:
+def write_quarantine(rejects: DataFrame, path: str, mode: str = "append") -> None:
     """Store rejected messages with their reason and raw key and value bytes."""
     cols = ["topic", "partition", "offset", "timestamp", "reason", "key", "value"]
-    write_by_topic(rejects.select(*cols), path, mode="append")
+    write_by_topic(rejects.select(*cols), path, mode=mode)
 
 
-def read_by_topic(spark, path: str) -> DataFrame:
-    """Read a topic-partitioned Parquet folder back, ``topic`` as a plain column."""
-    return spark.read.parquet(path)
+def read_by_topic(spark, path: str, schema: T.StructType) -> DataFrame:
+    """Read a topic-partitioned Parquet folder back, ``topic`` as a plain column; it may hold no rows."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def to_kafka_rows(df: DataFrame, key: F.Column | None, value: F.Column) -> DataFrame:

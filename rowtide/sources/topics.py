@@ -62,14 +62,13 @@ def stream_records(spark: SparkSession, data_dir: str, name: str = "source_recor
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a stored topic table, from the earliest record on.
 
-    Works for a folder of Parquet files holding Kafka's record columns; new
-    files appended to the folder are picked up by later triggers.
+    The table is a Parquet file, a folder of part files, or several of either whose
+    names begin alike; files added later are picked up by later triggers.
     """
-    reader = (spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-              .option("pathGlobFilter", f"{name}.parquet*"))
+    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
 
 
 def kafka_stream_options(bootstrap_servers: str, topic_pattern: str,

@@ -16,25 +16,30 @@ from rowtide.functions import envelope as E
 from rowtide.plans.changelogs import MIRROR_STATE, merge_mirror, mirror_rows
 from rowtide.session import fresh_dir, load_table, path_exists
 from rowtide.sources.changes import decode_any, valid_events
-from rowtide.sources.topics import route, stream_records
+from rowtide.sources.topics import TOPIC_RECORD_SCHEMA, route, stream_records
 from rowtide.streaming.state import VersionedState
 
-REDELIVERY_WINDOW = "7 days"
+
+FOLLOWED = "messages"
 
 
 def follow_topic(spark: SparkSession, data_dir: str, topic: str, out_path: str,
                  checkpoint: str, source: str = "source_records") -> None:
     """Append every message of ``topic`` once, from its earliest offset on.
 
-    Copies of a position that arrive within the redelivery window are dropped by
-    the stream's own deduplication state; the file sink commits each batch once.
+    A position delivered again is dropped however late its copy comes: each batch leaves out
+    what earlier batches wrote. A retried batch overwrites its own folder.
     """
-    stream = (stream_records(spark, data_dir, source)
-              .where(F.col("topic") == topic)
-              .withWatermark("timestamp", REDELIVERY_WINDOW)
-              .dropDuplicatesWithinWatermark(POSITION))
-    q = (stream.select("partition", "offset", "key", "value", "timestamp")
-         .writeStream.format("parquet").option("path", out_path)
+    state = VersionedState(spark, out_path)
+    columns = ["partition", "offset", "key", "value", "timestamp"]
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*columns).dropDuplicates(["partition", "offset"])
+        seen = state.read_all_before(FOLLOWED, batch_id, rows.schema).select("partition", "offset")
+        state.write(FOLLOWED, batch_id, rows.join(seen, ["partition", "offset"], "left_anti"))
+
+    q = (stream_records(spark, data_dir, source).where(F.col("topic") == topic)
+         .writeStream.foreachBatch(each_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -44,7 +49,9 @@ def topic_scan(spark: SparkSession, data_dir: str, topic: str = "acme_shop.inven
     """Follow one change topic from the earliest offset; the messages delivered so far."""
     work_dir = work_dir or fresh_dir(spark, "topic-scan")
     follow_topic(spark, data_dir, topic, f"{work_dir}/out", f"{work_dir}/checkpoint")
-    return spark.read.parquet(f"{work_dir}/out").select("partition", "offset", "key", "value", "timestamp")
+    schema = TOPIC_RECORD_SCHEMA
+    return VersionedState(spark, f"{work_dir}/out").read_all_before(FOLLOWED, None, schema).select(
+        "partition", "offset", "key", "value", "timestamp")
 
 
 def archive_results(spark: SparkSession, data_dir: str, archive_path: str, checkpoint: str,
@@ -91,9 +98,7 @@ def mirror_stream(spark: SparkSession, data_dir: str, work_dir: str) -> Versione
     """
     connections = load_table(spark, data_dir, "connections")
     state = VersionedState(spark, f"{work_dir}/state")
-    stream = (stream_records(spark, data_dir)
-              .withWatermark("timestamp", REDELIVERY_WINDOW)
-              .dropDuplicatesWithinWatermark(POSITION))
+    stream = stream_records(spark, data_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         ev = valid_events(decode_any(route(batch, connections))).where(F.col("row_pk").isNotNull())

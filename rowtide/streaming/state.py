@@ -46,6 +46,14 @@ class VersionedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={earlier[-1]}")
 
+    def read_all_before(self, name: str, batch_id: int | None, schema: T.StructType) -> DataFrame:
+        """Rows of every version written before ``batch_id`` (of all versions if None), for tables
+        whose versions each hold one batch's own rows."""
+        earlier = [f"{self.root}/{name}/v={v}" for v in self.versions(name) if batch_id is None or v < batch_id]
+        if not earlier:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*earlier)
+
     def read_latest(self, name: str, schema: T.StructType) -> DataFrame:
         vs = self.versions(name)
         if not vs:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.catalog import column_names, row_schema
+from rowtide.catalog import POSITION, column_names, row_schema
 from rowtide.operators.changelog import W, expand, repeat_rows
 from rowtide.plans.changelogs import checked_int
 from rowtide.plans.sqlviews import analyse, conform, conform_error, nulls_last, view_specs
@@ -36,7 +36,6 @@ from rowtide.streaming.state import VersionedState
 log = logging.getLogger(__name__)
 
 # How long redelivered copies of a position are remembered by the stream.
-REDELIVERY_WINDOW = "7 days"
 
 
 def _pos(c: Column) -> Column:
@@ -234,12 +233,12 @@ def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step,
     wanted = F.lit(False)
     for t in tables:
         wanted = wanted | F.col("topic").endswith("." + t)
-    stream = (stream.where(wanted)
-              .withWatermark("timestamp", REDELIVERY_WINDOW)
-              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    stream = stream.where(wanted)
     state = VersionedState(spark, f"{work_dir}/state")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         routed = route(batch, connections)
         # Decode once per batch and keep the narrow result as this batch's input table.
         frames = []
@@ -247,10 +246,13 @@ def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step,
             ev = decode(routed.where(F.col("table_name") == t), t)
             if strict:
                 ev = fail_on_invalid(ev)
-            frames.append((t, decoded_table(ev, f"{state.path('decoded_' + t)}/v={batch_id}")))
+            ev = decoded_table(ev, f"{state.path('decoded_' + t)}/v={batch_id}")
+            # Positions that earlier batches decoded are copies, however late they come.
+            seen = state.read_all_before(f"decoded_{t}", batch_id, ev.schema).select(*POSITION)
+            frames.append((t, ev.join(seen, POSITION, "left_anti")))
         for t, ev in frames:
             write_quarantine(rejects(ev).withColumn("batch_id", F.lit(batch_id)),
-                             f"{work_dir}/quarantine/batch={batch_id}/table={t}")
+                             f"{work_dir}/quarantine/batch={batch_id}/table={t}", mode="overwrite")
         events = {t: state.write(f"input_{t}", batch_id, valid_events(ev)) for t, ev in frames}
         msgs = step(state, batch_id, events, topics)
         out = f"{work_dir}/out/batch={batch_id}"
