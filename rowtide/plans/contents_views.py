@@ -420,7 +420,8 @@ def catalogue_without_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised emails, domains, name lengths and full names of current customers."""
     c = current(spark, data_dir, "customers")
-    norm = F.lower(F.btrim(F.col("email"), F.lit(" ")))
+    # simple case mapping, one character for one: lower() alone maps a final sigma and a dotted I otherwise
+    norm = F.lower(F.translate(F.btrim(F.col("email"), F.lit(" ")), "\u03A3\u0130", "\u03C3i"))
     at = F.locate("@", F.reverse(norm))
     domain = F.when(at > 0, F.substring_index(norm, "@", -1))
     return as_bag(c.select(

@@ -38,8 +38,8 @@ def snapshot_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_order(reads: DataFrame) -> DataFrame:
-    """One row per read with the previous read of its environment (by taken_at)."""
-    ids = reads.select("env_id", "snapshot_id", "taken_at").distinct()
+    """One row per read with the previous read of its environment, by the earliest ``taken_at`` of each."""
+    ids = reads.groupBy("env_id", "snapshot_id").agg(F.min("taken_at").alias("taken_at"))
     w = Window.partitionBy("env_id").orderBy("taken_at", "snapshot_id")
     return ids.withColumn("prev_snapshot_id", F.lag("snapshot_id").over(w)) \
               .withColumn("is_first", F.row_number().over(w) == 1)

@@ -92,8 +92,8 @@ def analyse(spark: SparkSession, spec) -> tuple[list[str], DataFrame | None, str
 
 def conform(df: DataFrame, sink_columns) -> DataFrame:
     """The result's columns by position, cast to the sink's types and named as the sink."""
-    return df.select(*[F.col(f"`{c}`").cast(sink_type(s["type"])).alias(s["name"])
-                       for c, s in zip(df.columns, sink_columns)])
+    placed = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
+    return placed.select(*[F.col(f"_{i}").cast(sink_type(s["type"])).alias(s["name"]) for i, s in enumerate(sink_columns)])
 
 
 def conform_error(df: DataFrame | None, sink_columns) -> str | None:
