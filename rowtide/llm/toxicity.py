@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.llm.storage import stored
 from rowtide.llm.tokens import BYTE_CODES, Texts, scrambled, text_chunks
 from rowtide.session import load_table
 
@@ -131,21 +132,24 @@ def train(texts: list[bytes], labels: np.ndarray, prior: float, epochs: int = 8,
     return SubwordModel(np.where(common, table @ (softmax[:, 1] - softmax[:, 0]), 0.0), float(bias[1] - bias[0] + shift))
 
 
-def fit_toxicity(labelled: DataFrame, rows_per_label: int = 1500, max_chars: int = 20_000) -> SubwordModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 1500, max_chars: int = 20_000) -> SubwordModel:
     """Train on a repeatable sample of about ``rows_per_label`` texts of each label.
 
-    ``labelled`` has doc_id, text and toxic (0 or 1; null is no label). Only texts of at most
-    ``max_chars`` characters are sampled. Without both labels, the model gives the labels' share.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null is no label). Only texts
+    of at most ``max_chars`` characters are sampled. Without both labels, the model gives the label
+    there is. The sample is drawn by id, so no other text is moved.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= max_chars))
+    usable = stored(docs.where(F.length("text") <= max_chars).select("doc_id")
+                    .join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id"), "labelled-ids")
     sizes = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     prior = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if len(sizes) < 2:
         return SubwordModel(np.zeros(1 << BUCKET_BITS), -60.0 if prior == 0 else 60.0)
     limits = {y: int(SAMPLE_BUCKETS * min(1.0, rows_per_label / n)) for y, n in sizes.items()}
     limit = F.when(F.col("toxic") == 1, limits[1]).otherwise(limits[0])
-    drawn = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_BUCKETS)) < limit)
-             .select("toxic", "text", "doc_id").orderBy("doc_id", "text").drop("doc_id").collect())
+    chosen = stored(usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_BUCKETS)) < limit).distinct(), "sampled-ids")
+    drawn = docs.where(F.length("text") <= max_chars).select("doc_id", "text").join(chosen, "doc_id").collect()
+    drawn.sort(key=lambda r: (r["doc_id"], r["toxic"], r["text"]))
     return train([r["text"].encode() for r in drawn], np.array([r["toxic"] for r in drawn], np.int64), prior)
 
 
@@ -177,4 +181,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select(
         "doc_id", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0).alias("held_out"), "text")
     labels = load_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return score_toxicity(docs, fit_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id")))
+    return score_toxicity(docs, fit_toxicity(docs.where(~F.col("held_out")), labels))

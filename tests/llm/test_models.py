@@ -66,7 +66,7 @@ def model(spark, data_root):
     labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet"))
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
-    return toxicity.fit_toxicity(labelled.where(~held_out)), labelled.where(held_out)
+    return toxicity.fit_toxicity(docs.where(~held_out), labels), labelled.where(held_out)
 
 
 def test_toxicity_of_held_out_documents(model):
@@ -83,4 +83,4 @@ def test_toxicity_of_odd_rows(spark, model):
     got = toxicity.score_toxicity(docs, model[0]).collect()
     assert len(got) == 4 and all(0 <= r["score"] <= 1 for r in got)
     unlabelled = spark.createDataFrame([(1, "a", None), (2, "b", 0)], "doc_id long, text string, toxic int")
-    assert {r["predicted"] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(unlabelled)).collect()} == {0}
+    assert {r["predicted"] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(unlabelled, unlabelled)).collect()} == {0}
