@@ -8,7 +8,7 @@ against them on the same tables.
 
 from __future__ import annotations
 
-from rowtide.catalog import DECLARED_COLUMNS
+from rowtide.catalog import DECLARED_COLUMNS, PRIMARY_KEYS
 
 RETRACTING_OPS = "'u', 'd'"
 INSERTING_OPS = "'r', 'c', 'u'"
@@ -52,7 +52,7 @@ SELECT *, CASE
     WHEN NOT ({_image_ok(table, 'before')} AND {_image_ok(table, 'after')}) THEN 'wrong_type'
   END AS reason
 FROM (
-  SELECT DISTINCT r.topic, r.partition, r."offset", r."timestamp", decode(r.value) AS v,
+  SELECT DISTINCT r.topic, r.partition, r."offset", r."timestamp", r.key, decode(r.value) AS v,
          split_part(r.topic, '.', 1) AS env_id
   FROM source_records r
   JOIN (SELECT env_id, db_name, unnest(tables) AS table_name FROM connections) c
@@ -76,3 +76,24 @@ def signed_rows_sql(table: str) -> str:
 
     return (f"WITH valid AS (SELECT * FROM ({checked_messages_sql(table)}) x WHERE reason IS NULL)\n"
             f"{image('before', -1, RETRACTING_OPS)}\nUNION ALL\n{image('after', 1, INSERTING_OPS)}")
+
+
+def valid_messages_sql(table: str) -> str:
+    """SELECT of the valid messages of ``table``: table_name, env_id, position, timestamp, key,
+    value text ``v``, op and change_time."""
+    return f"""
+SELECT '{table}' AS table_name, env_id, topic, partition, "offset", "timestamp", key, v,
+       json_extract_string(v, '$.payload.op') AS op,
+       make_timestamp(TRY_CAST(json_extract_string(v, '$.payload.source.ts_ms') AS BIGINT) * 1000) AS change_time
+FROM ({checked_messages_sql(table)}) c WHERE reason IS NULL"""
+
+
+def image_field_sql(table: str, image: str, name: str) -> str:
+    """Typed declared field of an image, over the columns of ``valid_messages_sql``."""
+    kind = _SQL_TYPES[dict(DECLARED_COLUMNS[table])[name]]
+    return f"TRY_CAST(json_extract_string(v, '$.payload.{image}.{name}') AS {kind})"
+
+
+def record_key_sql(table: str) -> str:
+    """Primary key in the record key, over the columns of ``valid_messages_sql``."""
+    return f"TRY_CAST(json_extract_string(decode(key), '$.payload.{PRIMARY_KEYS[table]}') AS BIGINT)"

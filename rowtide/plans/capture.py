@@ -10,6 +10,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from rowtide.catalog import DECLARED_COLUMNS, TABLES, TOPIC_RECORD_SCHEMA
 from rowtide.functions import envelope as E
 from rowtide.functions.logical import base64_decimal, days_to_date
-from rowtide.functions.reference_sql import checked_messages_sql
+from rowtide.functions.reference_sql import checked_messages_sql, record_key_sql, valid_messages_sql
 from rowtide.operators.changelog import latest_per_key
 from rowtide.operators.ordered import bucket_of, running_max_before, running_sum_through
 from rowtide.session import fresh_dir, load_table
-from rowtide.sources.changes import (decode, decode_any, decoded_table, fail_on_invalid, rejects,
+from rowtide.sources.changes import (EVENT_META, decode, decoded_table, fail_on_invalid, rejects,
                                      routed_records, valid_changes_any, valid_events)
 from rowtide.sources.sinks import read_by_topic, write_by_topic, write_quarantine
 from rowtide.sources.topics import distinct_positions
@@ -48,6 +49,44 @@ SELECT topic, partition, "offset", key, value FROM (
 WHERE rn = 1 AND value IS NOT NULL
 """
 
+_ALL_VALID = "\nUNION ALL\n".join(f"SELECT *, {record_key_sql(t)} AS pk FROM ({valid_messages_sql(t)}) m" for t in TABLES)
+
+# Reference SQL of valid changes per environment, table, operation and day.
+ENV_ACTIVITY_SQL = f"""
+SELECT env_id, table_name, op, CAST(change_time AS DATE) AS day, count(*) AS changes
+FROM ({_ALL_VALID}) e GROUP BY ALL
+"""
+
+# Reference SQL of the delay from database change to topic arrival.
+CAPTURE_LAG_SQL = f"""
+SELECT topic, count(*) AS messages, quantile_disc(d, 0.5) AS p50_ms, quantile_disc(d, 0.95) AS p95_ms, max(d) AS max_ms
+FROM (SELECT topic, CAST(floor((epoch_us("timestamp") - epoch_us(change_time)) / 1000) AS BIGINT) AS d
+      FROM ({_ALL_VALID}) e) l
+WHERE d IS NOT NULL GROUP BY topic
+"""
+
+# Reference SQL of the largest change time per topic and the watermark behind it.
+EVENT_WATERMARK_SQL = f"""
+SELECT topic, max(change_time) AS max_event_time, max(change_time) - INTERVAL 5 SECONDS AS watermark
+FROM ({_ALL_VALID}) e GROUP BY topic
+"""
+
+# Reference SQL of messages older than their partition's watermark on arrival.
+LATE_CHANGES_SQL = f"""
+SELECT topic, partition, "offset", change_time, watermark,
+       CAST((epoch_us(watermark) - epoch_us(change_time)) // 1000 AS BIGINT) AS lateness_ms
+FROM (SELECT *, max(change_time) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECONDS AS watermark
+      FROM ({_ALL_VALID}) e) w
+WHERE change_time < watermark
+"""
+
+# Reference SQL of the twenty most frequently changed row keys.
+HEAVY_HITTERS_SQL = f"""
+SELECT topic, pk, count(*) AS est_count FROM ({_ALL_VALID}) e GROUP BY topic, pk
+ORDER BY est_count DESC, topic, pk NULLS LAST LIMIT 20
+"""
+
 # Offsets per bucket when scanning a topic partition in offset order.
 OFFSET_BUCKET = 1_000_000
 WATERMARK_DELAY_MS = 5_000
@@ -86,7 +125,10 @@ def decode_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | No
 
     Rejects are stored with their raw bytes in a quarantine table partitioned by topic.
     """
-    ev = decode_any(routed_records(spark, data_dir))
+    # one plan for each table: the checks of all tables in one expression are too long to be compiled
+    ev = reduce(DataFrame.unionByName, [
+        decode(routed_records(spark, data_dir, t), t).select(*EVENT_META, "key", "value", "is_tombstone", "reason")
+        for t in TABLES])
     path = quarantine_path or fresh_dir(spark, "quarantine")
     write_quarantine(rejects(ev), path)
     return read_by_topic(spark, path, ev.schema).select("topic", "partition", "offset", "reason")
@@ -131,7 +173,7 @@ def product_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics whose row images carry undeclared fields or lack declared ones."""
-    ev = valid_changes_any(spark, data_dir)
+    ev = valid_changes_any(spark, data_dir, "table_name", "before_fields", "after_fields")
     names = F.coalesce(F.col("after_fields"), F.col("before_fields"))
     declared = None
     for t in TABLES:
@@ -177,7 +219,7 @@ def _utc_date(ts: F.Column) -> F.Column:
 
 def env_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid captured changes per environment, table, operation and UTC day."""
-    ev = valid_changes_any(spark, data_dir)
+    ev = valid_changes_any(spark, data_dir, "env_id", "table_name", "op", "change_time")
     return (ev.groupBy("env_id", "table_name", "op", _utc_date(F.col("change_time")).alias("day"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("changes")))
 
@@ -199,7 +241,7 @@ def _nearest_rank(hist: DataFrame, group: list[str], value: str, count: str,
 
 def capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay from database change to topic arrival per topic: count, exact p50/p95, max."""
-    ev = valid_changes_any(spark, data_dir)
+    ev = valid_changes_any(spark, data_dir, "timestamp", "change_time")
     delay = F.floor((F.unix_micros("timestamp") - F.unix_micros("change_time")) / 1000).cast("bigint")
     hist = (ev.select("topic", delay.alias("d")).where(F.col("d").isNotNull())
             .groupBy("topic", "d").agg(F.count(F.lit(1)).alias("c")))
@@ -212,7 +254,7 @@ def capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_watermark(spark: SparkSession, data_dir: str,
                     delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Largest change time per topic and the watermark that trails it by ``delay_ms``."""
-    ev = valid_changes_any(spark, data_dir)
+    ev = valid_changes_any(spark, data_dir, "change_time")
     m = ev.groupBy("topic").agg(F.max("change_time").alias("max_event_time"))
     return m.withColumn("watermark", F.col("max_event_time") - F.expr(f"INTERVAL {delay_ms} MILLISECONDS"))
 
@@ -220,7 +262,7 @@ def event_watermark(spark: SparkSession, data_dir: str,
 def late_changes_report(spark: SparkSession, data_dir: str,
                         delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Messages older than their partition's watermark on arrival (offset order)."""
-    ev = valid_changes_any(spark, data_dir).select("topic", "partition", "offset", "change_time")
+    ev = valid_changes_any(spark, data_dir, "change_time")
     with_max = running_max_before(ev, ["topic", "partition"], ["offset"], "change_time",
                                   bucket_of("offset", OFFSET_BUCKET), "_max_before")
     wm = F.col("_max_before") - F.expr(f"INTERVAL {delay_ms} MILLISECONDS")
@@ -236,7 +278,7 @@ def heavy_hitters(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     Counts are exact: per-key partial counts are combined map-side, and only the
     top ``k`` per partition reach the final ordering.
     """
-    ev = valid_changes_any(spark, data_dir)
+    ev = valid_changes_any(spark, data_dir, "pk")
     counts = ev.groupBy("topic", "pk").agg(F.count(F.lit(1)).cast("bigint").alias("est_count"))
     return counts.orderBy(F.col("est_count").desc(), "topic", F.col("pk").asc_nulls_last()).limit(k)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.catalog import column_names
-from rowtide.functions.reference_sql import checked_messages_sql, signed_rows_sql
+from rowtide.functions.reference_sql import image_field_sql, record_key_sql, signed_rows_sql, valid_messages_sql
 from rowtide.operators.changelog import W, as_bag, compact, expand, materialize, negative, net_weights
 from rowtide.operators.ordered import (bucket_of, last_value_through, running_max_before,
                                        with_next)
@@ -32,6 +32,62 @@ WATERMARK_DELAY_MS = 5_000
 KEY_SCAN_BUCKET_US = DAY_US
 OFFSET_BUCKET = 1_000_000
 
+_CUSTOMER_VERSIONS = f"""
+SELECT *, {record_key_sql("customers")} AS pk, lead(change_time) OVER (
+           PARTITION BY env_id, {record_key_sql("customers")} ORDER BY change_time, partition, "offset") AS valid_to
+FROM ({valid_messages_sql("customers")}) m"""
+
+# Reference SQL of each customer's versions and when they were valid.
+CUSTOMER_HISTORY_SQL = f"""
+SELECT env_id, partition, "offset", CAST(pk AS INTEGER) AS id, change_time AS valid_from, valid_to,
+       {image_field_sql("customers", "after", "first_name")} AS first_name,
+       {image_field_sql("customers", "after", "last_name")} AS last_name,
+       {image_field_sql("customers", "after", "email")} AS email, valid_to IS NULL AS is_current
+FROM ({_CUSTOMER_VERSIONS}) v WHERE op <> 'd'
+"""
+
+# Reference SQL of order changes with the customer version valid at their change time.
+ORDER_EMAIL_ASOF_SQL = f"""
+WITH o AS (SELECT *, {image_field_sql("orders", "after", "order_number")} AS order_number,
+                  {image_field_sql("orders", "after", "purchaser")} AS purchaser
+           FROM ({valid_messages_sql("orders")}) m WHERE op <> 'd'),
+c AS (SELECT *, {record_key_sql("customers")} AS pk, {image_field_sql("customers", "after", "email")} AS email
+      FROM ({valid_messages_sql("customers")}) m)
+SELECT o.env_id, o.partition, o."offset", order_number, purchaser, CASE WHEN c.op <> 'd' THEN email END AS email,
+       coalesce(c.op <> 'd', false) AS matched
+FROM o LEFT JOIN c ON o.env_id = c.env_id AND purchaser = pk AND c.change_time <= o.change_time
+QUALIFY row_number() OVER (PARTITION BY o.env_id, o.partition, o."offset"
+                           ORDER BY c.change_time DESC NULLS LAST, c.partition DESC, c."offset" DESC) = 1
+"""
+
+# Reference SQL of new orders with their product's stock changes in the ten minutes before.
+ORDERS_NEAR_STOCK_SQL = f"""
+WITH o AS (SELECT *, {image_field_sql("orders", "after", "order_number")} AS order_number,
+                  {image_field_sql("orders", "after", "product_id")} AS product_id
+           FROM ({valid_messages_sql("orders")}) m WHERE op = 'c'),
+s AS (SELECT *, CASE WHEN op = 'd' THEN {image_field_sql("products_on_hand", "before", "product_id")}
+                     ELSE {image_field_sql("products_on_hand", "after", "product_id")} END AS product_id,
+             CASE WHEN op <> 'd' THEN {image_field_sql("products_on_hand", "after", "quantity")} END AS stock_quantity
+      FROM ({valid_messages_sql("products_on_hand")}) m)
+SELECT o.env_id, o.partition AS order_partition, o."offset" AS order_offset, order_number, o.change_time AS order_time,
+       s.partition AS stock_partition, s."offset" AS stock_offset, s.change_time AS stock_time, stock_quantity
+FROM o JOIN s ON o.env_id = s.env_id AND o.product_id = s.product_id
+  AND s.change_time BETWEEN o.change_time - INTERVAL 10 MINUTES AND o.change_time
+"""
+
+# Reference SQL of products that sold out and were restocked by their next change.
+RESTOCKS_SQL = f"""
+WITH e AS (SELECT *, {record_key_sql("products_on_hand")} AS pk,
+                  {image_field_sql("products_on_hand", "before", "quantity")} AS b,
+                  {image_field_sql("products_on_hand", "after", "quantity")} AS a
+           FROM ({valid_messages_sql("products_on_hand")}) m),
+n AS (SELECT *, lead(op) OVER w AS next_op, lead(b) OVER w AS next_b, lead(a) OVER w AS next_a,
+             lead(change_time) OVER w AS next_time
+      FROM e WINDOW w AS (PARTITION BY env_id, pk ORDER BY change_time, partition, "offset"))
+SELECT env_id, CAST(pk AS INTEGER) AS product_id, change_time AS out_time, next_time AS restock_time, next_a AS restocked
+FROM n WHERE op = 'u' AND b > 0 AND a = 0 AND next_op = 'u' AND next_b = 0 AND next_a > 0
+"""
+
 
 def utc(text: str) -> datetime:
     """A UTC instant from ``YYYY-MM-DD HH:MM:SS``."""

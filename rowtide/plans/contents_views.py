@@ -164,6 +164,89 @@ FROM ({_contents_sql("orders", ORDER_COLS)}) c
 WHERE purchaser IS NOT NULL GROUP BY env_id, purchaser HAVING sum(n) >= 3
 """
 
+def _bag_sql(table: str, cols: str) -> str:
+    return (f"SELECT env_id, {cols} FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i "
+            f"FROM ({_contents_sql(table, cols)}) c) b")
+
+
+_CUSTOMERS_AND_ORDERS = f"""
+WITH c AS ({_bag_sql("customers", CUSTOMER_COLS)}),
+o AS ({_bag_sql("orders", ORDER_COLS)})"""
+
+# Reference SQL of mean, variance and standard deviation of current order quantities.
+QUANTITY_MOMENTS_SQL = f"""
+SELECT env_id, count(quantity) AS n, avg(quantity) AS mean, var_pop(quantity) AS var_pop,
+       var_samp(quantity) AS var_samp, stddev_pop(quantity) AS stddev_pop, stddev_samp(quantity) AS stddev_samp
+FROM ({_bag_sql("orders", ORDER_COLS)}) b GROUP BY env_id
+"""
+
+# Reference SQL of the ascending order numbers of each customer email.
+ORDER_NUMBERS_PER_EMAIL_SQL = f"""{_CUSTOMERS_AND_ORDERS}
+SELECT c.env_id, email, coalesce(list(order_number ORDER BY order_number) FILTER (order_number IS NOT NULL), [])
+       AS order_numbers
+FROM c JOIN o ON c.env_id = o.env_id AND id = purchaser WHERE email IS NOT NULL GROUP BY c.env_id, email
+"""
+
+# Reference SQL of the three biggest purchasers of each product by units.
+TOP_PURCHASERS_SQL = f"""
+SELECT env_id, product_id, CAST(rank AS INTEGER) AS rank, purchaser, units
+FROM (SELECT *, row_number() OVER (PARTITION BY env_id, product_id
+                                   ORDER BY units DESC NULLS LAST, purchaser) AS rank
+      FROM (SELECT env_id, product_id, purchaser, CAST(sum(quantity) AS BIGINT) AS units
+            FROM ({_bag_sql("orders", ORDER_COLS)}) b
+            WHERE product_id IS NOT NULL AND purchaser IS NOT NULL GROUP BY env_id, product_id, purchaser) g) r
+WHERE rank <= 3
+"""
+
+# Reference SQL of running units by order number and the gap to the previous number.
+RUNNING_UNITS_SQL = f"""
+SELECT env_id, order_number, quantity,
+       CAST(sum(quantity) OVER (PARTITION BY env_id ORDER BY order_number
+                                RANGE UNBOUNDED PRECEDING) AS BIGINT) AS running_units,
+       order_number - max(order_number) OVER (PARTITION BY env_id ORDER BY order_number
+                                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap
+FROM ({_bag_sql("orders", ORDER_COLS)}) b WHERE order_number IS NOT NULL
+"""
+
+# Reference SQL of customers and orders, fully outer-joined.
+CUSTOMERS_ORDERS_OUTER_SQL = f"""{_CUSTOMERS_AND_ORDERS}
+SELECT coalesce(c.env_id, o.env_id) AS env_id, id, email, order_number, quantity
+FROM c FULL OUTER JOIN o ON c.env_id = o.env_id AND c.id = o.purchaser
+"""
+
+# Reference SQL of current customers with a mark on those that an order names.
+CUSTOMERS_WITH_ORDERS_SQL = f"""{_CUSTOMERS_AND_ORDERS}
+SELECT env_id, id, email,
+       id IS NOT NULL AND (env_id, id) IN (SELECT (env_id, purchaser) FROM o WHERE purchaser IS NOT NULL) AS has_orders
+FROM c
+"""
+
+# Reference SQL of orders that ask for more units than a stock row of the product holds.
+OVERSOLD_ORDERS_SQL = f"""
+SELECT o.env_id, order_number, o.product_id, o.quantity AS ordered, s.quantity AS on_hand
+FROM ({_bag_sql("orders", ORDER_COLS)}) o JOIN ({_bag_sql("products_on_hand", STOCK_COLS)}) s
+  ON o.env_id = s.env_id AND o.product_id = s.product_id AND o.quantity > s.quantity
+"""
+
+# Reference SQL of orders, units and product names of every current customer with orders.
+CUSTOMER_ORDER_SUMMARY_SQL = f"""{_CUSTOMERS_AND_ORDERS},
+names AS (SELECT o.env_id, purchaser, list_sort(list(DISTINCT name)) AS products
+          FROM o JOIN ({_bag_sql("products", "id, name, description, weight")}) p
+            ON o.env_id = p.env_id AND o.product_id = p.id AND name IS NOT NULL GROUP BY o.env_id, purchaser),
+sums AS (SELECT env_id, purchaser, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units
+         FROM o GROUP BY env_id, purchaser)
+SELECT c.env_id, c.id, c.email, orders, units, coalesce(products, []) AS products
+FROM c JOIN sums ON c.env_id = sums.env_id AND c.id = sums.purchaser
+LEFT JOIN names ON c.env_id = names.env_id AND c.id = names.purchaser
+"""
+
+# Reference SQL of grams, ceilings, logarithms and square roots of current product weights.
+WEIGHT_MATH_SQL = f"""
+SELECT env_id, id, weight, CAST(round(weight * 1000) AS BIGINT) AS weight_g, CAST(ceil(weight) AS BIGINT) AS weight_ceil,
+       CASE WHEN weight > 0 THEN ln(weight) END AS log_weight, CASE WHEN weight >= 0 THEN sqrt(weight) END AS sqrt_weight
+FROM ({_bag_sql("products", "id, name, description, weight")}) b
+"""
+
 # Width of order_number ranges that split one environment's ordered scan.
 ORDER_NUMBER_BUCKET = 1_000_000
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.logical import days_to_date
+from rowtide.functions.reference_sql import image_field_sql, valid_messages_sql
 from rowtide.operators.ordered import bucket_of, last_value_through, with_previous
 from rowtide.plans.changelogs import DAY_US, HOUR_US, stock_totals
 from rowtide.session import load_table
@@ -28,6 +29,40 @@ FROM (SELECT view_id, unnest(sink_columns) AS col, generate_subscripts(sink_colu
       FROM view_specs) t
 """
 
+# Reference SQL of stock changes and their net quantity per hour.
+STOCK_CHANGES_HOURLY_SQL = f"""
+SELECT env_id, date_trunc('hour', change_time) AS window_start, count(*) AS changes,
+       CAST(sum(coalesce({image_field_sql("products_on_hand", "after", "quantity")}, 0)
+                - coalesce({image_field_sql("products_on_hand", "before", "quantity")}, 0)) AS BIGINT) AS net_quantity
+FROM ({valid_messages_sql("products_on_hand")}) e GROUP BY ALL
+"""
+
+_NEW_ORDERS = f"""
+SELECT env_id, partition, "offset", change_time, {image_field_sql("orders", "after", "purchaser")} AS purchaser,
+       {image_field_sql("orders", "after", "quantity")} AS quantity
+FROM ({valid_messages_sql("orders")}) e WHERE op = 'c'"""
+
+# Reference SQL of new orders in one-hour windows, a new one every 15 minutes.
+ORDERS_SLIDING_SQL = f"""
+SELECT env_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM (SELECT *, time_bucket(INTERVAL 15 MINUTES, change_time) - k * INTERVAL 15 MINUTES AS window_start
+      FROM ({_NEW_ORDERS}) o, range(4) r(k)) w
+GROUP BY ALL
+"""
+
+# Reference SQL of purchasers' new orders in sessions that end after 30 quiet minutes.
+BUYING_SESSIONS_SQL = f"""
+SELECT env_id, purchaser, min(change_time) AS session_start, max(change_time) + INTERVAL 30 MINUTES AS session_end,
+       count(*) AS orders
+FROM (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY env_id, purchaser ORDER BY change_time, partition, "offset") AS s
+      FROM (SELECT *, coalesce(change_time > lag(change_time) OVER (
+                                   PARTITION BY env_id, purchaser ORDER BY change_time, partition, "offset")
+                                   + INTERVAL 30 MINUTES, true) AS opens
+            FROM ({_NEW_ORDERS}) o WHERE purchaser IS NOT NULL) a) b
+GROUP BY env_id, purchaser, s
+"""
+
 
 def utc_day(ts) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.catalog import PRIMARY_KEYS, TABLES
+from rowtide.catalog import POSITION, PRIMARY_KEYS, TABLES
 from rowtide.functions import envelope as E
 from rowtide.session import load_table
 from rowtide.sources.topics import distinct_positions, read_records, route
@@ -63,8 +63,8 @@ def fail_on_invalid(events: DataFrame) -> DataFrame:
                         .otherwise(F.raise_error(msg).cast("boolean")))
 
 
-def valid_events(events: DataFrame, strict: bool = False) -> DataFrame:
-    """Valid, non-tombstone events, one per message position.
+def valid_events(events: DataFrame, strict: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """Valid, non-tombstone events, one per message position; ``columns`` limits what is kept beside it.
 
     Stored copies of a position are identical, so their decoded events are too;
     a plain distinct over the narrow decoded columns keeps one per position and
@@ -73,6 +73,8 @@ def valid_events(events: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         events = fail_on_invalid(events)
     kept = events.where(~F.col("is_tombstone") & F.col("reason").isNull())
+    if columns is not None:
+        return kept.select(*POSITION, *[c for c in columns if c not in POSITION]).distinct()
     return kept.drop("key", "value", "reason", "is_tombstone").distinct()
 
 
@@ -140,6 +142,6 @@ def decode_any(routed: DataFrame) -> DataFrame:
     )
 
 
-def valid_changes_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid events of all captured tables, one per position."""
-    return valid_events(decode_any(routed_records(spark, data_dir)))
+def valid_changes_any(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Position and ``columns`` of the valid events of all captured tables, one per position."""
+    return valid_events(decode_any(routed_records(spark, data_dir)), columns=list(columns))

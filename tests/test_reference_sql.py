@@ -35,6 +35,27 @@ CASES = [
     ("units rollup", contents_views.UNITS_ROLLUP_SQL, contents_views.units_rollup),
     ("order bands", contents_views.ORDER_BANDS_SQL, contents_views.order_bands),
     ("low stock", contents_views.LOW_STOCK_SQL, contents_views.low_stock_products),
+    ("quantity moments", contents_views.QUANTITY_MOMENTS_SQL, contents_views.quantity_moments),
+    ("order numbers", contents_views.ORDER_NUMBERS_PER_EMAIL_SQL, contents_views.order_numbers_per_email),
+    ("top purchasers", contents_views.TOP_PURCHASERS_SQL, contents_views.top_purchasers_per_product),
+    ("running units", contents_views.RUNNING_UNITS_SQL, contents_views.running_units),
+    ("outer join", contents_views.CUSTOMERS_ORDERS_OUTER_SQL, contents_views.customers_orders_outer),
+    ("customers with orders", contents_views.CUSTOMERS_WITH_ORDERS_SQL, contents_views.customers_with_orders),
+    ("oversold orders", contents_views.OVERSOLD_ORDERS_SQL, contents_views.oversold_orders),
+    ("order summary", contents_views.CUSTOMER_ORDER_SUMMARY_SQL, contents_views.customer_order_summary),
+    ("weight math", contents_views.WEIGHT_MATH_SQL, contents_views.weight_math),
+    ("environment activity", capture.ENV_ACTIVITY_SQL, capture.env_activity),
+    ("capture lag", capture.CAPTURE_LAG_SQL, capture.capture_lag),
+    ("event watermark", capture.EVENT_WATERMARK_SQL, capture.event_watermark),
+    ("late changes", capture.LATE_CHANGES_SQL, capture.late_changes_report),
+    ("heavy hitters", capture.HEAVY_HITTERS_SQL, capture.heavy_hitters),
+    ("stock changes hourly", eventtime.STOCK_CHANGES_HOURLY_SQL, eventtime.stock_changes_hourly),
+    ("sliding windows", eventtime.ORDERS_SLIDING_SQL, eventtime.orders_sliding),
+    ("buying sessions", eventtime.BUYING_SESSIONS_SQL, eventtime.buying_sessions),
+    ("customer history", changelogs.CUSTOMER_HISTORY_SQL, changelogs.customer_history),
+    ("email as of order", changelogs.ORDER_EMAIL_ASOF_SQL, changelogs.order_email_asof),
+    ("orders near stock", changelogs.ORDERS_NEAR_STOCK_SQL, changelogs.orders_near_stock),
+    ("restocks", changelogs.RESTOCKS_SQL, changelogs.restock_sequences),
 ]
 
 
@@ -43,8 +64,10 @@ def _norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=timezone.utc)
         return int(v.timestamp() * 1_000_000)
-    if isinstance(v, Decimal):
-        return float(v)
+    if isinstance(v, (Decimal, float)):
+        return float(f"{v:.9g}")
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
     return v
