@@ -191,7 +191,7 @@ def stock_with_change_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row images of any table whose retractions outnumber their insertions."""
-    ev = valid_changes_any(spark, data_dir)
+    ev = valid_changes_any(spark, data_dir, "env_id", "table_name", "op", "before_json", "after_json")
     rows = F.filter(F.array(
         F.when(F.col("op").isin("u", "d"), F.struct(F.lit(-1).cast("bigint").alias(W),
                                                     F.col("before_json").alias("image"))),

@@ -27,6 +27,13 @@ log = logging.getLogger(__name__)
 # Declared sink type names that Spark spells differently.
 SINK_TYPE_NAMES = {"VARCHAR": "string", "TEXT": "string"}
 
+# Parts of a query that begin, divide or end an ORDER BY clause, and those in which such words mean nothing.
+_CLAUSE_MARKS = re.compile(r"""
+    '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*(?!\+).*?\*/ | [(),;]
+    | \b(?P<order>order\s+by)\b
+    | (?<![.\w])(?P<end>(?:limit|offset|window)\b | (?:rows|range)(?=\s+(?:between|unbounded|current|\d)))
+""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
+
 
 def sink_type(declared: str) -> str:
     base = declared.strip().upper()
@@ -39,38 +46,39 @@ def view_specs(spark: SparkSession, data_dir: str) -> list:
 
 
 def nulls_last(sql: str) -> str:
-    """Give every ORDER BY key without an explicit null order ``NULLS LAST``.
+    """Give every ORDER BY key without an explicit null order ``NULLS LAST``, also in subqueries and windows.
 
-    Only the final top-level ORDER BY clause is edited; keys are split on
-    commas outside parentheses and quotes.
+    Comments are left out of the result.
     """
-    m = None
-    for m in re.finditer(r"\border\s+by\b", sql, flags=re.IGNORECASE):
-        pass
-    if m is None:
-        return sql
-    head, tail = sql[:m.end()], sql[m.end():]
-    stop = re.search(r"\b(limit|offset)\b", tail, flags=re.IGNORECASE)
-    clause, rest = (tail[:stop.start()], tail[stop.start():]) if stop else (tail, "")
-    keys, depth, quote, cur = [], 0, None, ""
-    for ch in clause:
-        if quote:
-            quote = None if ch == quote else quote
-        elif ch in "'\"`":
-            quote = ch
-        elif ch == "(":
-            depth += 1
-        elif ch == ")":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            keys.append(cur)
-            cur = ""
+    text, at = "", 0
+    # for each open bracket: where the current ORDER BY key begins, if there is one
+    keys: list[int | None] = [None]
+
+    def end_key() -> None:
+        nonlocal text
+        if keys[-1] is not None and not re.search(r"\bnulls\s+(first|last)\s*$", text[keys[-1]:], re.IGNORECASE):
+            text = text.rstrip() + " NULLS LAST "
+
+    for m in _CLAUSE_MARKS.finditer(sql):
+        text += sql[at:m.start()]
+        at, mark = m.end(), m.group()
+        if mark.startswith(("--", "/*")):
+            text += " "
             continue
-        cur += ch
-    keys.append(cur)
-    fixed = [k if re.search(r"\bnulls\s+(first|last)\b", k, flags=re.IGNORECASE) else k.rstrip() + " NULLS LAST "
-             for k in keys]
-    return head + ",".join(fixed) + rest
+        after_key = keys[-1] is not None and text[keys[-1]:].strip() and (m["end"] or mark in (",", ")", ";"))
+        if after_key:
+            end_key()
+            keys[-1] = None
+        if mark == "(":
+            keys.append(None)
+        elif mark == ")" and len(keys) > 1:
+            keys.pop()
+        text += mark
+        if m["order"] or (after_key and mark == ","):
+            keys[-1] = len(text)
+    text += sql[at:]
+    end_key()
+    return text
 
 
 def _register_empty(spark: SparkSession, tables) -> None:

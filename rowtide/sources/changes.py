@@ -143,5 +143,5 @@ def decode_any(routed: DataFrame) -> DataFrame:
 
 
 def valid_changes_any(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Position and ``columns`` of the valid events of all captured tables, one per position."""
-    return valid_events(decode_any(routed_records(spark, data_dir)), columns=list(columns))
+    """Position and ``columns`` (all if none are named) of all captured tables' valid events, one per position."""
+    return valid_events(decode_any(routed_records(spark, data_dir)), columns=list(columns) or None)

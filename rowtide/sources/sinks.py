@@ -42,11 +42,12 @@ def publish_results(messages: DataFrame, path: str | None = None,
                     kafka_servers: str | None = None) -> None:
     """Publish result messages: to Parquet partitioned by topic, and/or to Kafka.
 
-    Messages must carry ``topic`` and ``value``; within a batch, rows are ordered so
-    a removal precedes the creation that replaces it.
+    Messages must carry ``topic``, ``env_id`` and ``value``; within a batch, rows are ordered so
+    a removal precedes the creation that replaces it. The environment is the message key, so
+    both go to one partition.
     """
     if path is not None:
         write_by_topic(messages, path)
     if kafka_servers is not None:
-        (to_kafka_rows(messages, None, F.col("value")).write.format("kafka")
+        (to_kafka_rows(messages, F.col("env_id"), F.col("value")).write.format("kafka")
          .options(**kafka_sink_options(kafka_servers)).save())

@@ -20,6 +20,7 @@ class VersionedState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, set[int]] = {}
 
     def _fs(self, path: str):
         jvm = self.spark._jvm
@@ -64,7 +65,20 @@ class VersionedState:
         """Store ``df`` as batch ``batch_id``'s version and return it read back."""
         path = f"{self.root}/{name}/v={batch_id}"
         df.write.mode("overwrite").parquet(path)
+        self._written.setdefault(name, set()).add(batch_id)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop_outdated(self, batch_id: int) -> None:
+        """Delete versions that neither ``batch_id`` nor a retry of it reads.
+
+        Of the versions before ``batch_id`` the newest stays. Only versions that this object
+        wrote are deleted, not those of earlier runs.
+        """
+        for name, written in self._written.items():
+            for old in sorted(v for v in written if v < batch_id)[:-1]:
+                path, fs = self._fs(f"{self.root}/{name}/v={old}")
+                fs.delete(path, True)
+                written.discard(old)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

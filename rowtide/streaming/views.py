@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.catalog import POSITION, column_names, row_schema
 from rowtide.operators.changelog import W, expand, repeat_rows
@@ -35,9 +36,6 @@ from rowtide.streaming.state import VersionedState
 
 log = logging.getLogger(__name__)
 
-# How long redelivered copies of a position are remembered by the stream.
-
-
 def _pos(c: Column) -> Column:
     return F.greatest(c, F.lit(0))
 
@@ -218,13 +216,16 @@ def top_customers_state(state: VersionedState) -> DataFrame:
 Step = Callable[[VersionedState, int, dict, DataFrame], DataFrame]
 
 
-def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step, work_dir: str,
-             strict: bool = False, max_files_per_trigger: int | None = None,
-             records: DataFrame | None = None, kafka_servers: str | None = None) -> VersionedState:
-    """Run a view over its change topics until the available input is consumed.
+def start_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step, work_dir: str,
+               strict: bool = False, max_files_per_trigger: int | None = None,
+               records: DataFrame | None = None, kafka_servers: str | None = None,
+               trigger: dict | None = None) -> tuple[StreamingQuery, VersionedState]:
+    """Start a view over its change topics; returns the running query and the view's state.
 
-    ``work_dir`` holds the checkpoint, state, published messages and quarantine;
-    running again with the same folder resumes where the last run stopped.
+    ``trigger`` holds arguments of ``DataStreamWriter.trigger``, for example
+    ``{"processingTime": "10 seconds"}``. By default a view keeps running and takes input as it
+    comes. ``work_dir`` holds the checkpoint, state, published messages and quarantine; starting
+    again with the same folder resumes where the last run stopped.
     """
     connections = load_table(spark, data_dir, "connections")
     topics = connections.select("env_id", "db_name")
@@ -239,6 +240,7 @@ def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        state.drop_outdated(batch_id)
         routed = route(batch, connections)
         # Decode once per batch and keep the narrow result as this batch's input table.
         frames = []
@@ -261,9 +263,14 @@ def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step,
         if kafka_servers is not None:
             publish_results(spark.read.parquet(out).orderBy("topic", "env_id", "seq"), kafka_servers=kafka_servers)
 
-    query = (stream.writeStream.foreachBatch(each_batch)
-             .option("checkpointLocation", f"{work_dir}/checkpoint")
-             .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return (writer.trigger(**trigger) if trigger else writer).start(), state
+
+
+def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step, work_dir: str,
+             **options) -> VersionedState:
+    """Run a view until the input that is there is consumed; ``options`` are those of ``start_view``."""
+    query, state = start_view(spark, data_dir, tables, step, work_dir, trigger={"availableNow": True}, **options)
     query.awaitTermination()
     return state
 

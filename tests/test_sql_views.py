@@ -4,6 +4,7 @@ from collections import Counter
 
 from rowtide.plans import sqlviews
 from rowtide.streaming import views
+from rowtide.streaming.state import VersionedState
 
 
 def test_nulls_last_is_added_only_where_unstated():
@@ -15,6 +16,25 @@ def test_nulls_last_is_added_only_where_unstated():
     assert sqlviews.nulls_last("SELECT 1") == "SELECT 1"
 
 
+def test_nulls_last_in_windows_and_subqueries(spark):
+    spark.createDataFrame([(1, "a"), (None, "b"), (3, "c, order by")], "offset int, b string").createOrReplaceTempView("t")
+    sql = """SELECT b, rn FROM (SELECT b, row_number() OVER (PARTITION BY 1 ORDER BY t.offset /* , */) AS rn,
+             sum(1) OVER (ORDER BY offset, b ROWS BETWEEN 1 PRECEDING AND CURRENT ROW) AS s FROM t ORDER BY offset LIMIT 3)
+             WHERE b <> 'order by x' ORDER BY rn -- the last clause"""
+    assert [tuple(r) for r in spark.sql(sqlviews.nulls_last(sql)).collect()] == [("a", 1), ("c, order by", 2), ("b", 3)]
+    assert sqlviews.nulls_last(sql).count("NULLS LAST") == 5
+
+
+def test_outdated_state_goes_and_the_newest_earlier_version_stays(spark, tmp_path):
+    state = VersionedState(spark, str(tmp_path))
+    for v in (0, 1, 4):
+        state.write("rows", v, spark.range(v + 1))
+    state.drop_outdated(4)
+    assert state.versions("rows") == [1, 4]
+    VersionedState(spark, str(tmp_path)).drop_outdated(9)
+    assert state.versions("rows") == [1, 4]
+
+
 def test_every_declared_view_fits_its_sink(spark, odd):
     rows = sqlviews.sink_conform(spark, odd).collect()
     assert rows and all(r["ok"] for r in rows)
