@@ -28,7 +28,7 @@ EQUIVALENT_SPELLINGS = {
 
 def canonical(text: Column) -> Column:
     """Canonical form of a licence text: words in lower case with single spaces, without copyright lines."""
-    lowered = F.lower(F.regexp_replace(text, r"(?im)^\W*(copyright|\(c\)|©|all rights reserved).*$", ""))
+    lowered = F.lower(F.regexp_replace(text, r"(?im)^[^\w\r\n]*?(copyright|\(c\)|©|all rights reserved).*$", ""))
     words = F.concat(F.lit(" "), F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other}"), F.lit(f" {usual}"))

@@ -122,3 +122,10 @@ def test_licences_in_other_layouts(spark):
     got = sorted((r["id"], r["license_id"] or "") for r in licenses.scan_licenses(
         spark.createDataFrame(texts, "id long, text string").withColumn("digest", F.lit(1)), known).collect())
     assert got == [(1, "MIT"), (2, "MIT"), (3, ""), (4, ""), (5, ""), (6, ""), (7, "MIT"), (7, "MIT"), (8, "ISC")]
+
+
+def test_license_scan_of_very_long_blank_stretches(spark):
+    text = "ISC\n" + "\n" * 300_000 + "(c) somebody\n" + "*" * 300_000 + "end"
+    known = spark.createDataFrame([("made-up", "isc end")], "license_id string, text string")
+    found = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"), known)
+    assert [r["license_id"] for r in found.collect()] == ["made-up"]
