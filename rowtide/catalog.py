@@ -48,25 +48,44 @@ _SPARK_TYPES = {
     "BIGINT": T.LongType(),
     "STRING": T.StringType(),
     "DOUBLE": T.DoubleType(),
+    "BOOLEAN": T.BooleanType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
 }
 
+# How a source is declared: the name of a captured table above, a StructType, or (name, type) pairs.
+Source = str | T.StructType | list[tuple[str, str]]
+
 
 def spark_type(declared: str) -> T.DataType:
     """Spark type for a declared column type name."""
-    return _SPARK_TYPES[declared.upper()]
+    name = declared.upper().replace(" ", "")
+    if name.startswith("DECIMAL("):
+        precision, scale = name[len("DECIMAL("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SPARK_TYPES[name]
+
+
+def declared_fields(source: Source) -> list[tuple[str, str]]:
+    """(name, type name) pairs of a declared source."""
+    if isinstance(source, str):
+        return DECLARED_COLUMNS[source]
+    if isinstance(source, T.StructType):
+        return [(f.name, f.dataType.simpleString()) for f in source.fields]
+    return list(source)
 
 
-def row_schema(table: str, columns: list[str] | None = None) -> T.StructType:
-    """Struct type of one row image of ``table``, optionally restricted to ``columns``."""
-    fields = DECLARED_COLUMNS[table]
+def row_schema(source: Source, columns: list[str] | None = None) -> T.StructType:
+    """Struct type of one row image of ``source``, optionally restricted to ``columns``."""
+    fields = declared_fields(source)
     if columns is not None:
         by_name = dict(fields)
         fields = [(c, by_name[c]) for c in columns]
     return T.StructType([T.StructField(n, spark_type(t), True) for n, t in fields])
 
 
-def column_names(table: str) -> list[str]:
-    return [n for n, _ in DECLARED_COLUMNS[table]]
+def column_names(source: Source) -> list[str]:
+    return [n for n, _ in declared_fields(source)]
 
 
 # Kafka record columns, as Spark's Kafka source and the stored topics give them.

@@ -15,7 +15,9 @@ Validity, in the order reasons are reported:
 * ``wrong_type``: a declared field present in an image does not fit its
   declared type. INT and BIGINT need an integer literal in range (no
   fraction, no exponent, not a string), STRING a string, DOUBLE any
-  number; JSON null always fits.
+  number, BOOLEAN true or false, DATE a count of days and TIMESTAMP of
+  milliseconds since 1970 that lie in years 1 to 9999, DECIMAL the base64
+  text of an unscaled integer in range; JSON null always fits.
 """
 
 from __future__ import annotations
@@ -24,10 +26,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.catalog import DECLARED_COLUMNS, PRIMARY_KEYS, row_schema, spark_type
+from rowtide.catalog import PRIMARY_KEYS, Source, declared_fields, row_schema, spark_type
+from rowtide.functions.logical import base64_decimal, days_to_date
 
 OPS = ("r", "c", "u", "d")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+# 0001-01-01 and 9999-12-31 in days since 1970-01-01.
+DAY_MIN, DAY_MAX = -719_162, 2_932_896
+DAY_MS = 86_400_000
 CORRUPT = "_corrupt_record"
 
 REASONS = ("malformed", "unknown_op", "missing_image", "wrong_type")
@@ -87,28 +93,43 @@ def _field_fits(image: Column, name: str, declared: str) -> Column:
     field = F.variant_get(image, f"$.{name}", "variant")
     kind = _kind(field)
     declared = declared.upper()
+    number = F.try_variant_get(field, "$", "bigint")
     if declared == "INT":
-        fits = (kind == "BIGINT") & F.try_variant_get(field, "$", "bigint").between(INT_MIN, INT_MAX)
+        fits = (kind == "BIGINT") & number.between(INT_MIN, INT_MAX)
     elif declared == "BIGINT":
         fits = kind == "BIGINT"
     elif declared == "STRING":
         fits = kind == "STRING"
     elif declared == "DOUBLE":
         fits = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    elif declared == "BOOLEAN":
+        fits = kind == "BOOLEAN"
+    elif declared == "DATE":
+        fits = (kind == "BIGINT") & number.between(DAY_MIN, DAY_MAX)
+    elif declared == "TIMESTAMP":
+        fits = (kind == "BIGINT") & number.between(DAY_MIN * DAY_MS, (DAY_MAX + 1) * DAY_MS - 1)
+    elif declared.startswith("DECIMAL"):
+        fits = (kind == "STRING") & _value(image, name, spark_type(declared)).isNotNull()
     else:
         raise ValueError(f"unsupported declared type {declared}")
     return field.isNull() | (kind == "VOID") | F.coalesce(fits, F.lit(False))
 
 
-def _fields(table_or_fields) -> list[tuple[str, str]]:
-    if isinstance(table_or_fields, str):
-        return DECLARED_COLUMNS[table_or_fields]
-    return list(table_or_fields)
+def _value(image: Column, name: str, kind: T.DataType) -> Column:
+    """Typed value of a declared field from its form on the wire; null where absent or unfit."""
+    path = f"$.{name}"
+    if isinstance(kind, T.DateType):
+        return days_to_date(F.try_variant_get(image, path, "int"))
+    if isinstance(kind, T.TimestampType):
+        return F.timestamp_millis(F.try_variant_get(image, path, "bigint"))
+    if isinstance(kind, T.DecimalType):
+        return base64_decimal(F.try_variant_get(image, path, "string"), kind.precision, kind.scale)
+    return F.try_variant_get(image, path, kind.simpleString())
 
 
-def _image_fits(image: Column, table) -> Column:
+def _image_fits(image: Column, source: Source) -> Column:
     ok = F.lit(True)
-    for n, t in _fields(table):
+    for n, t in declared_fields(source):
         ok = ok & _field_fits(image, n, t)
     return ~_present(image) | (_is_object(image) & ok)
 
@@ -118,11 +139,8 @@ def malformed(e: Column, bare: bool = False) -> Column:
     return bad if bare else bad | e["payload"].isNull()
 
 
-def reject_reason(e: Column, table, bare: bool = False, ops=OPS) -> Column:
-    """First failing validity check of an envelope of ``table``; null when valid.
-
-    ``table`` is a captured table name or a list of (field, type) pairs.
-    """
+def reject_reason(e: Column, table: Source, bare: bool = False, ops=OPS) -> Column:
+    """First failing validity check of an envelope of ``table``; null when valid."""
     op = _part(e, "op", bare)
     before, after = _part(e, "before", bare), _part(e, "after", bare)
     has_before, has_after = _present(before), _present(after)
@@ -139,18 +157,11 @@ def reject_reason(e: Column, table, bare: bool = False, ops=OPS) -> Column:
     )
 
 
-def _schema(table, columns: list[str] | None = None) -> T.StructType:
-    if isinstance(table, str):
-        return row_schema(table, columns)
-    return T.StructType([T.StructField(n, spark_type(t)) for n, t in table])
-
-
-def typed_image(e: Column, which: str, table, columns: list[str] | None = None,
+def typed_image(e: Column, which: str, table: Source, columns: list[str] | None = None,
                 bare: bool = False) -> Column:
     """Typed struct of the ``before`` or ``after`` image; null when the image is absent."""
     image = _part(e, which, bare)
-    fields = [F.try_variant_get(image, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
-              for f in _schema(table, columns).fields]
+    fields = [_value(image, f.name, f.dataType).alias(f.name) for f in row_schema(table, columns).fields]
     return F.when(_present(image) & _is_object(image), F.struct(*fields))
 
 
@@ -175,6 +186,8 @@ def change_time(e: Column) -> Column:
 
 
 def key_pk(table: str, key: str | Column = "key") -> Column:
-    """Primary-key value from the record key ``{"schema":..., "payload": {<pk>: n}}``."""
+    """Primary-key value from the record key ``{"schema":..., "payload": {<pk>: n}}``; null for a table without a known key."""
+    if table not in PRIMARY_KEYS:
+        return F.lit(None).cast("bigint")
     k = F.col(key) if isinstance(key, str) else key
     return F.get_json_object(k.cast("string"), f"$.payload.{PRIMARY_KEYS[table]}").cast("bigint")

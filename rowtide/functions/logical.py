@@ -21,9 +21,11 @@ def days_to_date(days: Column) -> Column:
 def base64_decimal(encoded: Column, precision: int = 10, scale: int = 2) -> Column:
     """DECIMAL(precision, scale) from base64 of a big-endian two's-complement integer.
 
-    Handles unscaled values of up to 8 bytes (precision 18); longer or
-    undecodable input gives null.
+    Handles unscaled values of up to 8 bytes (precision 18); longer, undecodable
+    or out-of-range input gives null.
     """
+    if precision > 18:
+        raise ValueError(f"decimals of more than 18 digits are not supported: DECIMAL({precision},{scale})")
     raw = F.try_to_binary(encoded, F.lit("base64"))
     n_bytes = F.octet_length(raw)
     hexed = F.hex(raw)
@@ -32,6 +34,7 @@ def base64_decimal(encoded: Column, precision: int = 10, scale: int = 2) -> Colu
     # exact powers of two: a double would round the larger ones
     span = F.get(F.array(*[F.lit(Decimal(1 << 8 * n)).cast("decimal(38,0)") for n in range(9)]), n_bytes)
     unscaled = F.when(negative, unsigned - span).otherwise(unsigned)
-    value = unscaled * F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale + 1},{scale})")
+    # operand precisions that leave the product its whole scale
+    value = unscaled.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({max(scale, 1)},{scale})")
     ok = (n_bytes > 0) & (n_bytes <= 8)
-    return F.when(ok, value.cast(f"decimal({precision},{scale})"))
+    return F.when(ok, value.try_cast(f"decimal({precision},{scale})"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.catalog import column_names
-from rowtide.operators.changelog import as_bag, expand, materialize
+from rowtide.operators.changelog import N, W, as_bag, expand, materialize
 from rowtide.sources.changes import valid_changes
 
 
@@ -41,6 +42,18 @@ def current(spark: SparkSession, data_dir: str, table: str,
     return contents.select("env_id", *columns, "n")
 
 
+def current_with_time(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Compact current contents with ``event_time``, the latest change time of a message that inserted the row.
+
+    The time is no part of a row's identity.
+    """
+    cols = column_names(table)
+    signed = signed_rows(spark, data_dir, table, cols, ["env_id", "change_time"])
+    return (signed.groupBy("env_id", *cols)
+            .agg(F.sum(W).alias(N), F.max(F.when(F.col(W) > 0, F.col("change_time"))).alias("event_time"))
+            .where(F.col(N) > 0))
+
+
 def current_bag(spark: SparkSession, data_dir: str, table: str,
                 columns: Sequence[str] | None = None) -> DataFrame:
     """Current contents per environment as a bag of rows (repeated rows repeated)."""

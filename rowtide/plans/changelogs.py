@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from rowtide.catalog import column_names
 from rowtide.functions.reference_sql import image_field_sql, record_key_sql, signed_rows_sql, valid_messages_sql
 from rowtide.operators.changelog import W, as_bag, compact, expand, materialize, negative, net_weights
+from rowtide.operators.contents import current_with_time
 from rowtide.operators.ordered import (bucket_of, last_value_through, running_max_before,
                                        with_next)
 from rowtide.session import fresh_dir
@@ -180,13 +181,8 @@ def write_compacted(compacted: DataFrame, state_root: str, generation: int) -> s
 
 def stock_with_change_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surviving stock rows with copies and their latest insertion time (change_time_column)."""
-    ev = valid_changes(spark, data_dir, "products_on_hand")
-    s = expand(ev, STOCK, ["env_id", "change_time"])
-    agg = s.groupBy("env_id", *STOCK).agg(
-        F.sum(W).alias("copies"),
-        F.max(F.when(F.col(W) > 0, F.col("change_time"))).alias("event_time"))
-    return agg.where(F.col("copies") > 0).select(
-        "env_id", "product_id", "quantity", F.col("copies").cast("bigint"), "event_time")
+    return current_with_time(spark, data_dir, "products_on_hand").select(
+        "env_id", "product_id", "quantity", F.col("n").alias("copies"), "event_time")
 
 
 def negative_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ analysed by Spark against empty tables of the declared schemas, so a
 query that does not fit its sink is refused before it runs. Evaluation
 runs the stored SQL over each table's current contents, written once per
 table and partitioned by environment so every view reads only its own.
+
+A query may name ``event_time`` of each source table: when a row was last
+written. Like a hidden column, it is there only for queries that name it.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.catalog import column_names, row_schema
-from rowtide.operators.contents import current_bag
+from rowtide.catalog import Source, column_names, row_schema
+from rowtide.operators.changelog import as_bag
+from rowtide.operators.contents import current_with_time
 from rowtide.session import fresh_dir, load_table
 
 log = logging.getLogger(__name__)
@@ -81,15 +85,23 @@ def nulls_last(sql: str) -> str:
     return text
 
 
-def _register_empty(spark: SparkSession, tables) -> None:
-    for t in tables:
-        spark.createDataFrame([], row_schema(t)).createOrReplaceTempView(t)
+def visible_columns(query: str, source: Source) -> list[str]:
+    """Columns of a source table that a view's query sees."""
+    names = column_names(source)
+    timed = re.search(r"\bevent_time\b", query, re.IGNORECASE) and "event_time" not in names
+    return [*names, "event_time"] if timed else names
 
 
-def analyse(spark: SparkSession, spec) -> tuple[list[str], DataFrame | None, str | None]:
+def analyse(spark: SparkSession, spec, sources: dict[str, Source] | None = None) -> tuple[list[str], DataFrame | None, str | None]:
     """Result column names of a view's query over empty declared tables, plus a
-    probe DataFrame; an error message when the query does not analyse."""
-    _register_empty(spark, spec["source_tables"])
+    probe DataFrame; an error message when the query does not analyse.
+
+    ``sources`` declares tables that are not in the catalog."""
+    for t in spec["source_tables"]:
+        source = (sources or {}).get(t, t)
+        schema = T.StructType([*row_schema(source).fields, T.StructField("event_time", T.TimestampType())])
+        (spark.createDataFrame([], schema).select(*visible_columns(spec["query_sql"], source))
+         .createOrReplaceTempView(t))
     try:
         df = spark.sql(nulls_last(spec["query_sql"]))
         df.schema
@@ -116,6 +128,19 @@ def conform_error(df: DataFrame | None, sink_columns) -> str | None:
     return None
 
 
+def accepted_views(spark: SparkSession, data_dir: str) -> list:
+    """The declared views whose query analyses and fits its sink; others are reported."""
+    accepted = []
+    for spec in view_specs(spark, data_dir):
+        _, df, err = analyse(spark, spec)
+        problem = err or conform_error(df, spec["sink_columns"])
+        if problem:
+            log.warning("view %s refused: %s", spec["view_id"], problem)
+        else:
+            accepted.append(spec)
+    return accepted
+
+
 def sink_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared view: its result column names and whether they fit the sink."""
     rows = []
@@ -136,21 +161,22 @@ def write_contents(spark: SparkSession, data_dir: str, tables, root: str) -> dic
     paths = {}
     for t in sorted(tables):
         path = f"{root}/{t}"
-        current_bag(spark, data_dir, t).write.mode("overwrite").partitionBy("env_id").parquet(path)
+        as_bag(current_with_time(spark, data_dir, t)).write.mode("overwrite").partitionBy("env_id").parquet(path)
         paths[t] = path
     return paths
 
 
 def read_contents(spark: SparkSession, path: str, table: str, env_id: str) -> DataFrame:
-    schema = T.StructType([*row_schema(table).fields, T.StructField("env_id", T.StringType())])
-    return (spark.read.schema(schema).parquet(path).where(F.col("env_id") == env_id)
-            .select(*column_names(table)))
+    schema = T.StructType([*row_schema(table).fields, T.StructField("event_time", T.TimestampType()),
+                           T.StructField("env_id", T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("env_id") == env_id)
 
 
 def evaluate_view(spark: SparkSession, spec, paths: dict[str, str]) -> DataFrame:
     """One view's result over its environment's current contents, as sink-conformed JSON."""
     for t in spec["source_tables"]:
-        read_contents(spark, paths[t], t, spec["env_id"]).createOrReplaceTempView(t)
+        (read_contents(spark, paths[t], t, spec["env_id"]).select(*visible_columns(spec["query_sql"], t))
+         .createOrReplaceTempView(t))
     out = conform(spark.sql(nulls_last(spec["query_sql"])), spec["sink_columns"])
     return out.select(F.lit(spec["view_id"]).cast("bigint").alias("view_id"),
                       F.to_json(F.struct(*out.columns), {"ignoreNullFields": "false"}).alias("result"))
@@ -158,15 +184,7 @@ def evaluate_view(spark: SparkSession, spec, paths: dict[str, str]) -> DataFrame
 
 def sql_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every declared view's current result; views that do not fit their sink yield nothing."""
-    specs = view_specs(spark, data_dir)
-    ok = []
-    for spec in specs:
-        _, df, err = analyse(spark, spec)
-        problem = err or conform_error(df, spec["sink_columns"])
-        if problem:
-            log.warning("view %s refused: %s", spec["view_id"], problem)
-        else:
-            ok.append(spec)
+    ok = accepted_views(spark, data_dir)
     schema = T.StructType([T.StructField("view_id", T.LongType()), T.StructField("result", T.StringType())])
     if not ok:
         return spark.createDataFrame([], schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.catalog import POSITION, PRIMARY_KEYS, TABLES
+from rowtide.catalog import POSITION, PRIMARY_KEYS, TABLES, Source
 from rowtide.functions import envelope as E
 from rowtide.session import load_table
 from rowtide.sources.topics import distinct_positions, read_records, route
@@ -29,25 +29,27 @@ def routed_records(spark: SparkSession, data_dir: str, table: str | None = None)
 
 
 def decode(routed: DataFrame, table: str, columns: list[str] | None = None,
-           extras: dict | None = None) -> DataFrame:
+           extras: dict | None = None, source: Source | None = None) -> DataFrame:
     """Typed events of ``table``: op, before, after, change_time, pk and reason.
 
+    ``source`` declares the table's columns in place of the catalog.
     Tombstones (null values) are kept with ``is_tombstone`` set and no reason.
     ``extras`` maps column names to functions of the parsed envelope, for
     undeclared fields a job needs (read from the same single parse).
     """
     extras = extras or {}
+    source = source or table
     with_v = E.parse_once(routed)
     tomb = F.col("value").isNull()
-    reason = F.when(~tomb, E.reject_reason(F.col("_v"), table))
+    reason = F.when(~tomb, E.reject_reason(F.col("_v"), source))
     return with_v.select(
         *[c for c in EVENT_META if c in routed.columns],
         "key", "value",
         tomb.alias("is_tombstone"),
         reason.alias("reason"),
         E.op_of(F.col("_v")).alias("op"),
-        E.typed_image(F.col("_v"), "before", table, columns).alias("before"),
-        E.typed_image(F.col("_v"), "after", table, columns).alias("after"),
+        E.typed_image(F.col("_v"), "before", source, columns).alias("before"),
+        E.typed_image(F.col("_v"), "after", source, columns).alias("after"),
         E.change_time(F.col("_v")).alias("change_time"),
         E.key_pk(table).alias("pk"),
         *[fn(F.col("_v")).alias(name) for name, fn in extras.items()],

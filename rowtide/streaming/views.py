@@ -15,7 +15,6 @@ adding to it.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -24,17 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.catalog import POSITION, column_names, row_schema
+from rowtide.catalog import POSITION, Source, column_names, row_schema
 from rowtide.operators.changelog import W, expand, repeat_rows
 from rowtide.plans.changelogs import checked_int
-from rowtide.plans.sqlviews import analyse, conform, conform_error, nulls_last, view_specs
+from rowtide.plans.sqlviews import accepted_views, conform, nulls_last, visible_columns
 from rowtide.session import fresh_dir, load_table
 from rowtide.sources.changes import decode, decoded_table, fail_on_invalid, rejects, valid_events
 from rowtide.sources.sinks import publish_results, write_quarantine
 from rowtide.sources.topics import route, stream_records
 from rowtide.streaming.state import VersionedState
 
-log = logging.getLogger(__name__)
 
 def _pos(c: Column) -> Column:
     return F.greatest(c, F.lit(0))
@@ -132,22 +130,25 @@ LEADER_ROW = "struct<email:string,orderCount:bigint,orderQuantity:bigint>"
 
 
 def _merge_rows(state: VersionedState, name: str, schema: T.StructType, batch_id: int,
-                signed: DataFrame, cols: list[str]):
+                signed: DataFrame, cols: list[str], latest: str | None = None):
     """Net weights per full row after the batch; returns (old_positive, new_positive, delta)
     where delta is the change of each row's positive multiplicity.
 
     The merged weights are written once, with each touched row's previous weight in
     ``_old`` (rows netted to zero are kept for this batch only), and the new state and
-    the delta are both read from that one version.
+    the delta are both read from that one version. ``latest`` names a column of both that
+    keeps its greatest value per row, over insertions only.
     """
     keys = ["env_id", *cols]
+    kept = [latest] if latest else []
     old = state.read_before(name, batch_id, schema).where(F.col(W) != 0)
-    both = (old.select(*keys, F.col(W).alias("_old"), F.lit(0).cast("bigint").alias("_dw"))
-            .unionByName(signed.select(*keys, F.lit(0).cast("bigint").alias("_old"), F.col(W).alias("_dw"))))
-    g = both.groupBy(*keys).agg(F.sum("_old").alias("_old"), F.sum("_dw").alias("_dw")) \
-            .select(*keys, "_old", (F.col("_old") + F.col("_dw")).alias(W))
+    both = (old.select(*keys, *kept, F.col(W).alias("_old"), F.lit(0).cast("bigint").alias("_dw"))
+            .unionByName(signed.select(*keys, *[F.when(F.col(W) > 0, F.col(c)).alias(c) for c in kept],
+                                       F.lit(0).cast("bigint").alias("_old"), F.col(W).alias("_dw"))))
+    g = both.groupBy(*keys).agg(F.sum("_old").alias("_old"), F.sum("_dw").alias("_dw"), *[F.max(c).alias(c) for c in kept]) \
+            .select(*keys, *kept, "_old", (F.col("_old") + F.col("_dw")).alias(W))
     merged = state.write(name, batch_id, g)
-    new = merged.where(F.col(W) != 0).select(*keys, W)
+    new = merged.where(F.col(W) != 0).select(*keys, *kept, W)
     delta = merged.select(*keys, (_pos(F.col(W)) - _pos(F.col("_old"))).alias("d")).where(F.col("d") != 0)
     return old.where(F.col(W) > 0), new.where(F.col(W) > 0), delta
 
@@ -216,23 +217,25 @@ def top_customers_state(state: VersionedState) -> DataFrame:
 Step = Callable[[VersionedState, int, dict, DataFrame], DataFrame]
 
 
-def start_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step, work_dir: str,
+def start_view(spark: SparkSession, data_dir: str, tables: list[str] | dict[str, Source], step: Step, work_dir: str,
                strict: bool = False, max_files_per_trigger: int | None = None,
                records: DataFrame | None = None, kafka_servers: str | None = None,
                trigger: dict | None = None) -> tuple[StreamingQuery, VersionedState]:
     """Start a view over its change topics; returns the running query and the view's state.
 
+    ``tables`` names captured tables of the catalog, or maps table names to declared sources.
     ``trigger`` holds arguments of ``DataStreamWriter.trigger``, for example
     ``{"processingTime": "10 seconds"}``. By default a view keeps running and takes input as it
     comes. ``work_dir`` holds the checkpoint, state, published messages and quarantine; starting
     again with the same folder resumes where the last run stopped.
     """
+    sources = tables if isinstance(tables, dict) else {t: t for t in tables}
     connections = load_table(spark, data_dir, "connections")
     topics = connections.select("env_id", "db_name")
     stream = records if records is not None else stream_records(spark, data_dir,
                                                                 max_files_per_trigger=max_files_per_trigger)
     wanted = F.lit(False)
-    for t in tables:
+    for t in sources:
         wanted = wanted | F.col("topic").endswith("." + t)
     stream = stream.where(wanted)
     state = VersionedState(spark, f"{work_dir}/state")
@@ -244,8 +247,8 @@ def start_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step
         routed = route(batch, connections)
         # Decode once per batch and keep the narrow result as this batch's input table.
         frames = []
-        for t in tables:
-            ev = decode(routed.where(F.col("table_name") == t), t)
+        for t, source in sources.items():
+            ev = decode(routed.where(F.col("table_name") == t), t, source=source)
             if strict:
                 ev = fail_on_invalid(ev)
             ev = decoded_table(ev, f"{state.path('decoded_' + t)}/v={batch_id}")
@@ -267,7 +270,7 @@ def start_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step
     return (writer.trigger(**trigger) if trigger else writer).start(), state
 
 
-def run_view(spark: SparkSession, data_dir: str, tables: list[str], step: Step, work_dir: str,
+def run_view(spark: SparkSession, data_dir: str, tables: list[str] | dict[str, Source], step: Step, work_dir: str,
              **options) -> VersionedState:
     """Run a view until the input that is there is consumed; ``options`` are those of ``start_view``."""
     query, state = start_view(spark, data_dir, tables, step, work_dir, trigger={"availableNow": True}, **options)
@@ -315,25 +318,28 @@ def _result_messages(net: DataFrame) -> DataFrame:
     return d.unionByName(c)
 
 
-def sql_views_step(specs: list) -> Step:
+def sql_views_step(specs: list, sources: dict[str, Source] | None = None) -> Step:
     """A batch step maintaining every declared view by recompute and diff.
 
     Contents of each source table are merged incrementally; a view is re-evaluated
     only when a batch changes one of its source tables in its environment. All
-    re-evaluated views are stored and diffed together in one pass.
+    re-evaluated views are stored and diffed together in one pass. ``sources`` declares
+    tables that are not in the catalog.
     """
+    declared = sources or {}
 
     def step(state: VersionedState, batch_id: int, events: dict, topics: DataFrame) -> DataFrame:
         spark = next(iter(events.values())).sparkSession
         contents = {}
         touched = set()
         for t, ev in events.items():
-            cols = column_names(t)
-            schema = T.StructType([T.StructField("env_id", T.StringType()), *row_schema(t).fields,
-                                   T.StructField(W, T.LongType())])
-            _, new, delta = _merge_rows(state, f"rows_{t}", schema, batch_id, expand(ev, cols, ["env_id"]), cols)
-            contents[t] = new
-            touched |= {(r["env_id"], t) for r in delta.select("env_id").distinct().collect()}
+            source = declared.get(t, t)
+            cols = column_names(source)
+            schema = T.StructType([T.StructField("env_id", T.StringType()), *row_schema(source).fields,
+                                   T.StructField("event_time", T.TimestampType()), T.StructField(W, T.LongType())])
+            signed = expand(ev.withColumnRenamed("change_time", "event_time"), cols, ["env_id", "event_time"])
+            _, contents[t], _ = _merge_rows(state, f"rows_{t}", schema, batch_id, signed, cols, latest="event_time")
+            touched |= {(r["env_id"], t) for r in ev.select("env_id").distinct().collect()}
         dbs = {r["env_id"]: r["db_name"] for r in topics.collect()}
         evaluated = []
         for spec in specs:
@@ -341,7 +347,8 @@ def sql_views_step(specs: list) -> Step:
                 continue
             for t in spec["source_tables"]:
                 bag = contents[t].where(F.col("env_id") == spec["env_id"])
-                repeat_rows(bag.select(*column_names(t), W), F.col(W)).drop(W).createOrReplaceTempView(t)
+                seen = visible_columns(spec["query_sql"], declared.get(t, t))
+                repeat_rows(bag.select(*seen, W), F.col(W)).drop(W).createOrReplaceTempView(t)
             res = conform(spark.sql(nulls_last(spec["query_sql"])), spec["sink_columns"])
             topic = f"{spec['env_id']}.{dbs[spec['env_id']]}.{spec['sink_table']}"
             evaluated.append(res.select(
@@ -375,14 +382,7 @@ def sql_views_live(spark: SparkSession, data_dir: str, work_dir: str | None = No
     Views whose query does not analyse or does not fit its sink are refused before
     the stream starts.
     """
-    ok = []
-    for spec in view_specs(spark, data_dir):
-        _, df, err = analyse(spark, spec)
-        problem = err or conform_error(df, spec["sink_columns"])
-        if problem:
-            log.warning("view %s refused: %s", spec["view_id"], problem)
-        else:
-            ok.append(spec)
+    ok = accepted_views(spark, data_dir)
     work_dir = work_dir or fresh_dir(spark, "sql-views")
     tables = sorted({t for s in ok for t in s["source_tables"]})
     state = run_view(spark, data_dir, tables, sql_views_step(ok), work_dir, strict=strict)
