@@ -89,6 +89,11 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
+def _time(millis: Column) -> Column:
+    """Timestamp of milliseconds since 1970; null outside years 1 to 9999."""
+    return F.when(millis.between(DAY_MIN * DAY_MS, (DAY_MAX + 1) * DAY_MS - 1), F.timestamp_millis(millis))
+
+
 def _field_fits(image: Column, name: str, declared: str) -> Column:
     field = F.variant_get(image, f"$.{name}", "variant")
     kind = _kind(field)
@@ -107,7 +112,7 @@ def _field_fits(image: Column, name: str, declared: str) -> Column:
     elif declared == "DATE":
         fits = (kind == "BIGINT") & number.between(DAY_MIN, DAY_MAX)
     elif declared == "TIMESTAMP":
-        fits = (kind == "BIGINT") & number.between(DAY_MIN * DAY_MS, (DAY_MAX + 1) * DAY_MS - 1)
+        fits = (kind == "BIGINT") & _time(number).isNotNull()
     elif declared.startswith("DECIMAL"):
         fits = (kind == "STRING") & _value(image, name, spark_type(declared)).isNotNull()
     else:
@@ -121,7 +126,7 @@ def _value(image: Column, name: str, kind: T.DataType) -> Column:
     if isinstance(kind, T.DateType):
         return days_to_date(F.try_variant_get(image, path, "int"))
     if isinstance(kind, T.TimestampType):
-        return F.timestamp_millis(F.try_variant_get(image, path, "bigint"))
+        return _time(F.try_variant_get(image, path, "bigint"))
     if isinstance(kind, T.DecimalType):
         return base64_decimal(F.try_variant_get(image, path, "string"), kind.precision, kind.scale)
     return F.try_variant_get(image, path, kind.simpleString())
@@ -182,7 +187,7 @@ def op_of(e: Column, bare: bool = False) -> Column:
 
 def change_time(e: Column) -> Column:
     """Source-database change time ``payload.source.ts_ms`` as a timestamp."""
-    return F.timestamp_millis(F.try_variant_get(e["payload"]["source"], "$.ts_ms", "bigint"))
+    return _time(F.try_variant_get(e["payload"]["source"], "$.ts_ms", "bigint"))
 
 
 def key_pk(table: str, key: str | Column = "key") -> Column:

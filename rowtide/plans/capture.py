@@ -57,6 +57,12 @@ SELECT env_id, table_name, op, CAST(change_time AS DATE) AS day, count(*) AS cha
 FROM ({_ALL_VALID}) e GROUP BY ALL
 """
 
+# Reference SQL of valid changes per environment, table and minute of append time.
+CHANGE_RATE_SQL = f"""
+SELECT env_id, table_name, date_trunc('minute', "timestamp") AS window_start, count(*) AS changes, count(*) / 60 AS per_second
+FROM ({_ALL_VALID}) e GROUP BY ALL
+"""
+
 # Reference SQL of the delay from database change to topic arrival.
 CAPTURE_LAG_SQL = f"""
 SELECT topic, count(*) AS messages, quantile_disc(d, 0.5) AS p50_ms, quantile_disc(d, 0.95) AS p95_ms, max(d) AS max_ms
@@ -224,6 +230,15 @@ def env_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("changes")))
 
 
+def change_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid captured changes per environment, table and minute of append time, and per second of it."""
+    ev = valid_changes_any(spark, data_dir, "env_id", "table_name", "timestamp")
+    return (ev.groupBy("env_id", "table_name", F.window("timestamp", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("changes"))
+            .select("env_id", "table_name", F.col("w.start").alias("window_start"), "changes",
+                    (F.col("changes") / 60).alias("per_second")))
+
+
 def _nearest_rank(hist: DataFrame, group: list[str], value: str, count: str,
                   quantiles: dict[str, int]) -> DataFrame:
     """Exact nearest-rank percentiles from a histogram (group, value, count).

@@ -45,6 +45,7 @@ CASES = [
     ("order summary", contents_views.CUSTOMER_ORDER_SUMMARY_SQL, contents_views.customer_order_summary),
     ("weight math", contents_views.WEIGHT_MATH_SQL, contents_views.weight_math),
     ("environment activity", capture.ENV_ACTIVITY_SQL, capture.env_activity),
+    ("change rate", capture.CHANGE_RATE_SQL, capture.change_rate),
     ("capture lag", capture.CAPTURE_LAG_SQL, capture.capture_lag),
     ("event watermark", capture.EVENT_WATERMARK_SQL, capture.event_watermark),
     ("late changes", capture.LATE_CHANGES_SQL, capture.late_changes_report),
