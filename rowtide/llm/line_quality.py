@@ -2,10 +2,11 @@
 
 Lines are normalised (letters in lower case, digits alike, white space and punctuation
 dropped) and hashed. A line is boilerplate when more than ``max_documents`` distinct
-documents of one host carry it. Copies and near copies of one document are not distinct
-documents: they agree in most parts of a sketch, the least and greatest values of their 5-word
-shingles under several hashes, so distinct parts are counted, not ids. Boilerplate lines are
-taken out, and a document of which too little is left is rejected.
+documents of one host carry it. Copies and near copies count as one document: they agree in
+many parts of a sketch, the least and greatest values of their 5-word shingles under several
+hashes. A line therefore needs that many documents of which no two are near copies; how many
+further copies carry it makes no difference. Boilerplate lines are taken out, and a document of
+which too little is left is rejected.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import tokens
-from rowtide.llm.storage import same, stored
+from rowtide.llm.storage import stored
 from rowtide.session import load_table
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 SKETCH_WORDS = 5
-SKETCH_HASHES = 4
-# Copies of one document share over this part of their sketches.
-MIN_DISTINCT = 0.35
+SKETCH_HASHES = 16
+# Near copies agree in at least this part of their sketches.
+MIN_AGREEMENT = 0.5
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CONTINUATION = (np.arange(256) & 0xC0) == 0x80
@@ -60,15 +61,20 @@ def _lines(texts: tokens.Texts, words: tokens.Words) -> tuple[np.ndarray, ...]:
 
 
 def _sketches(words: tokens.Words, hashes: np.ndarray) -> np.ndarray:
-    """Per text, the least and greatest shingle under each hash; zeros for texts without a shingle."""
+    """Per text, a byte each of the least and greatest shingle under each hash; a shorter text is one shingle."""
     at, found = tokens.windows(words, hashes, SKETCH_WORDS)
     owner = words.text_index()[at]
     first = np.flatnonzero(np.diff(owner, prepend=-1))
-    out = np.zeros((len(words.of) - 1, 2 * SKETCH_HASHES), np.uint64)
-    for k in range(SKETCH_HASHES if len(at) else 0):
-        out[owner[first], 2 * k] = np.minimum.reduceat(found, first)
-        out[owner[first], 2 * k + 1] = np.maximum.reduceat(found, first)
-        found = tokens.scrambled(found + np.uint64(1))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
+    whole = total[words.of[1:]] - total[words.of[:-1]]
+    out = np.zeros((len(whole), 2 * SKETCH_HASHES), np.uint8)
+    for k in range(SKETCH_HASHES):
+        whole = tokens.scrambled(whole + np.uint64(1))
+        out[:, 2 * k] = out[:, 2 * k + 1] = whole.astype(np.uint8)
+        if len(at):
+            out[owner[first], 2 * k] = np.minimum.reduceat(found, first).astype(np.uint8)
+            out[owner[first], 2 * k + 1] = np.maximum.reduceat(found, first).astype(np.uint8)
+            found = tokens.scrambled(found + np.uint64(1))
     return out.view(np.int64)
 
 
@@ -125,6 +131,35 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         measure, f"doc_id {kind}, host string, {fields}, sketch array<long>, lines array<long>, line_words array<long>")
 
 
+def distinct_holders(held: DataFrame, most: int) -> DataFrame:
+    """Of each run of rows with the same ``line`` in ``held`` (line, sketch), up to ``most`` that are no near copies."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        line, chosen = None, []
+        for batch in batches:
+            lines = batch.column("line").to_numpy()
+            if not len(lines):
+                continue
+            sketches = batch.column("sketch").flatten().to_numpy().view(np.uint8).reshape(len(lines), -1)
+            bounds = np.concatenate([[0], np.flatnonzero(lines[1:] != lines[:-1]) + 1, [len(lines)]])
+            taken = np.zeros(len(lines), bool)
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                if lines[start] != line:
+                    line, chosen = lines[start], []
+                if len(chosen) == most:
+                    continue
+                rest = np.arange(start, end)
+                for one in chosen:
+                    rest = rest[(sketches[rest] == one).mean(axis=1) < MIN_AGREEMENT]
+                while len(rest) and len(chosen) < most:
+                    taken[rest[0]] = True
+                    chosen.append(sketches[rest[0]].copy())
+                    rest = rest[(sketches[rest] == chosen[-1]).mean(axis=1) < MIN_AGREEMENT]
+            yield batch.select(["line", "sketch"]).filter(pa.array(taken))
+
+    return held.select("line", "sketch").mapInArrow(choose, "line long, sketch array<long>")
+
+
 def judge_lines(docs: DataFrame, max_documents: int = 20, min_left: float = 0.1) -> DataFrame:
     """Measures and verdict of every row of ``docs`` (doc_id, host, text).
 
@@ -137,23 +172,18 @@ def judge_lines(docs: DataFrame, max_documents: int = 20, min_left: float = 0.1)
     """
     measured = stored(measure_texts(docs).withColumn("row", F.monotonically_increasing_id()), "line-measures")
     lines = measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
-
-    def among(df: DataFrame, wanted: DataFrame) -> DataFrame:
-        wanted = wanted.select(F.col("host").alias("_host"), F.col("line").alias("_line"))
-        return df.join(wanted, same(df["host"], wanted["_host"]) & (df["line"] == wanted["_line"]), "left_semi")
-
-    common = stored(lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
-                    .select("host", "line"), "common-lines")
-    held = stored(among(lines, common), "common-line-holders")
-    # distinct documents of a line: its distinct sketch values, averaged over the parts of the sketch
-    values = held.join(measured.select("row", "sketch"), "row").select("host", "line", F.posexplode("sketch"))
-    distinct = F.count(F.lit(1)) / (2 * SKETCH_HASHES)
-    boilerplate = stored(values.groupBy("host", "line", "pos", "col").agg(F.count(F.lit(1)).alias("n"))
-                         .groupBy("host", "line").agg(distinct.alias("distinct"), (F.sum("n") / (2 * SKETCH_HASHES)).alias("n"))
-                         .where((F.col("distinct") > F.greatest(F.lit(max_documents), MIN_DISTINCT * F.col("n"))))
-                         .select("host", "line"), "boilerplate-lines")
-    removed = among(held, boilerplate).groupBy("row").agg(F.sum("words").alias("n_boilerplate"))
+        "row", F.xxhash64("host", "l.lines").alias("line"), F.col("l.line_words").alias("words"))
+    common = stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
+                    .select("line"), "common-lines")
+    held = stored(lines.join(common, "line", "left_semi"), "common-line-holders")
+    # a very common line spreads over many ranges; each leaves few holders, which are then compared with each other
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = held.join(measured.select("row", "sketch"), "row").select("line", "sketch").repartitionByRange(n, "line", "sketch")
+    some = distinct_holders(ranges.sortWithinPartitions("line", "sketch"), max_documents + 1)
+    distinct = distinct_holders(some.repartition("line").sortWithinPartitions("line", "sketch"), max_documents + 1)
+    boilerplate = stored(distinct.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
+                         .select("line"), "boilerplate-lines")
+    removed = held.join(boilerplate, "line", "left_semi").groupBy("row").agg(F.sum("words").alias("n_boilerplate"))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     return (measured.drop("sketch", "lines", "line_words").join(removed, "row", "left")

@@ -74,6 +74,28 @@ def test_boilerplate_lines_count_distinct_documents_per_host(spark):
     assert all(got[k]["kept"] and got[k]["n_boilerplate"] == 0 for k in got if k >= 1200)
 
 
+def test_boilerplate_is_found_however_many_pages_carry_it(spark):
+    rng = np.random.default_rng(4)
+    words = np.array(["".join(w) for w in rng.choice(list("abcdefghij"), (50_000, 6))])
+
+    def prose(n):
+        return " ".join(rng.choice(words, n))
+
+    links = np.array([prose(6) for _ in range(60)])
+    rows = [(k, "links", "\n".join([*rng.permutation(links)[:6], prose(2)])) for k in range(40_000)]
+    menu = prose(30)
+    rows += [(50_000 + k, "menu", f"{menu}\n{prose(120)}") for k in range(100)]
+    rows += [(60_000 + k, "menu", rows[-1][2]) for k in range(3_000)]  # copies of one of the pages
+    article = prose(150).split()
+    for k in range(3_000):  # near copies: some words of one article replaced
+        edited = np.array(article)
+        edited[rng.choice(150, 3, replace=False)] = rng.choice(words, 3)
+        rows.append((70_000 + k, "edited", "\n".join(" ".join(edited[i:i + 10]) for i in range(0, 150, 10))))
+    judged = line_quality.judge_lines(spark.createDataFrame(rows, "doc_id long, host string, text string"))
+    got = {tuple(r)[:3] for r in judged.select("host", "kept", "n_boilerplate").distinct().collect()}
+    assert got == {("links", False, 36), ("menu", True, 30), ("edited", True, 0)}
+
+
 def test_repeats_are_removed(texts, docs):
     got = {r["doc_id"]: r for r in substrings.remove_repeats(docs.withColumn("row_note", F.lit("x"))).collect()}
     for (i, text), (n, removed, kept) in zip(sorted(texts), brute.repeated_words(texts)):
