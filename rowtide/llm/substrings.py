@@ -109,16 +109,17 @@ def windows_around(docs: DataFrame) -> DataFrame:
 def starting_again(found: DataFrame) -> DataFrame:
     """``row`` and ``start`` of the windows whose hash also occurs at an earlier place.
 
-    Windows are dealt out by ranges of hash and place and sorted, so a window repeats an earlier one
-    if its neighbour has the same hash, and one very common passage spreads over many tasks. Only a
-    range's first window has its neighbour elsewhere: the last hashes of earlier ranges settle it.
+    Windows are dealt out by ranges of hash and place and sorted, so one very common passage spreads
+    over many tasks. A window repeats an earlier one unless it is at the first place of its hash,
+    where equal rows have one window each. Only the place that a range begins with may have an earlier
+    one elsewhere: the places where the last hashes of earlier ranges begin settle it.
     """
     n = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["hash", "doc_id", "start", "row"]
     ordered = found.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last = TaskContext.get().partitionId(), None
+        part, last = TaskContext.get().partitionId(), None  # last: hash, and the row and start it begins with
 
         def rows(kind: int, row: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(row), kind, np.int32)), pa.array(row), pa.array(start),
@@ -131,17 +132,22 @@ def starting_again(found: DataFrame) -> DataFrame:
                 continue
             if last is None:
                 yield rows(_FIRST, row[:1], start[:1], hashes[:1])
-            again = np.concatenate([[last is not None and hashes[0] == last], hashes[1:] == hashes[:-1]])
+                last = hashes[0], row[0], start[0]
+            begins = np.flatnonzero(np.concatenate([[hashes[0] != last[0]], hashes[1:] != hashes[:-1]]))
+            of = np.searchsorted(begins, np.arange(len(hashes)), "right")
+            first_row, first_start = np.append(last[1], row[begins])[of], np.append(last[2], start[begins])[of]
+            again = (row != first_row) | (start != first_start)
             yield rows(_AGAIN, row[again], start[again], hashes[again])
-            last = hashes[-1]
+            last = hashes[-1], first_row[-1], first_start[-1]
         if last is not None:
-            yield rows(_LAST, np.zeros(1, np.int64), np.zeros(1, np.int32), np.array([last]))
+            yield rows(_LAST, *(np.array([x]) for x in (last[1], last[2], last[0])))
 
     told = stored(ordered.mapInArrow(compare, "kind int, row long, start int, hash long, part int"), "compared-windows")
     first, last = told.where(F.col("kind") == _FIRST), told.where(F.col("kind") == _LAST)
-    last = last.groupBy("hash").agg(F.min("part").alias("from"))
+    last = last.groupBy("hash").agg(F.min(F.struct("part", "row", "start")).alias("from"))
+    elsewhere = (F.col("from.row") != F.col("row")) | (F.col("from.start") != F.col("start"))
     return told.where(F.col("kind") == _AGAIN).select("row", "start").union(
-        first.join(last, "hash").where(F.col("from") < F.col("part")).select("row", "start"))
+        first.join(last, "hash").where((F.col("from.part") < F.col("part")) & elsewhere).select("row", "start"))
 
 
 def without(docs: DataFrame) -> DataFrame:

@@ -105,6 +105,19 @@ def test_repeats_are_removed(texts, docs):
             assert got[i]["kept_text"] == (text or "")
 
 
+@pytest.mark.parametrize("ranges", ["4", "60"])
+def test_equal_rows_count_as_one_document(spark, ranges):
+    text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(1, text)] * 3 + [(2, text)] * 2 + [(None, other)] * 2 + [(3, f"{other} {other}")] * 2 + [(4, f"new {text}")]
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    try:
+        got = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"], r["kept_text"].strip()) for r in got) == [
+        (0, 40, 0, other)] * 2 + [(1, 40, 0, text)] * 3 + [(2, 40, 40, "")] * 2 + [(3, 80, 80, "")] * 2 + [(4, 41, 40, "new")]
+
+
 def test_difference_cover_aligns_any_two_positions():
     cover = set(substrings.COVER)
     for i in range(substrings.PERIOD):
