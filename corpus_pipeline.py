@@ -19,14 +19,19 @@ SHARE = 1.5
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     judged = line_quality.judge_lines(docs.withColumnRenamed("source", "host"))
-    return select_rows(docs, stored(judged.where("NOT kept").select("doc_id"), "rejected"), "left_anti")
+    rejected = judged.where("NOT kept").select("doc_id", F.col("host").alias("source"), "text_hash")
+    return select_rows(docs, stored(rejected, "rejected"), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, that of the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return select_rows(docs, stored(others, "near-copies"), "left_anti")
+    groups = stored(simhash.near_duplicates(docs).select("doc_id", "text_hash", "leads"), "near-copies")
+    kept = select_rows(docs, groups.where("NOT leads").drop("leads"), "left_anti")
+    # rows with the same id and text lead their group together; one of them stays
+    repeated = stored(groups.where("leads").groupBy("doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").drop("n"), "repeated-rows")
+    return select_rows(kept, repeated, "left_anti").unionByName(
+        select_rows(kept, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a window of a benchmark item."""
     found = decontamination.find_contamination(docs, load_table(spark, sf_dir, "benchmark"))
-    return select_rows(docs, stored(found.select("doc_id"), "leaking"), "left_anti")
+    return select_rows(docs, stored(found.select("doc_id", "text_hash"), "leaking"), "left_anti")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

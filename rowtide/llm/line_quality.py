@@ -109,7 +109,7 @@ def _measure(texts: tokens.Texts) -> tuple[dict[str, np.ndarray], np.ndarray, np
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Measures of every row of ``docs`` (doc_id, host, text) and its distinct normalised lines."""
+    """Measures and text hash of every row of ``docs`` (doc_id, host, text) and its distinct normalised lines."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,18 +117,18 @@ def measure_texts(docs: DataFrame) -> DataFrame:
                 values, sketch, of, keys, total = _measure(texts)
                 bounds = pa.array(np.searchsorted(of, np.arange(len(texts) + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(texts.first, len(texts)) for c in ("doc_id", "host")]
+                    [batch.column(c).slice(texts.first, len(texts)) for c in ("doc_id", "host", "text_hash")]
                     + [pa.array(values[m], pa.int64()) for m in MEASURES]
                     + [pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * sketch.shape[1], pa.int32()),
                                                 pa.array(sketch.ravel())),
                        pa.ListArray.from_arrays(bounds, pa.array(keys, pa.int64())),
                        pa.ListArray.from_arrays(bounds, pa.array(total, pa.int64()))],
-                    ["doc_id", "host", *MEASURES, "sketch", "lines", "line_words"])
+                    ["doc_id", "host", "text_hash", *MEASURES, "sketch", "lines", "line_words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     fields = ", ".join(f"{m} long" for m in MEASURES)
-    return docs.select("doc_id", "host", "text").mapInArrow(
-        measure, f"doc_id {kind}, host string, {fields}, sketch array<long>, lines array<long>, line_words array<long>")
+    return docs.select("doc_id", "host", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        measure, f"doc_id {kind}, host string, text_hash long, {fields}, sketch array<long>, lines array<long>, line_words array<long>")
 
 
 def distinct_holders(held: DataFrame, most: int) -> DataFrame:
@@ -161,7 +161,7 @@ def distinct_holders(held: DataFrame, most: int) -> DataFrame:
 
 
 def judge_lines(docs: DataFrame, max_documents: int = 20, min_left: float = 0.1) -> DataFrame:
-    """Measures and verdict of every row of ``docs`` (doc_id, host, text).
+    """Measures, text hash and verdict of every row of ``docs`` (doc_id, host, text).
 
     ``base_failed`` marks texts of fewer than 20 words or with over 30 % of their words in
     8-word windows that recur in the text. ``n_boilerplate`` counts words in lines that over
@@ -196,4 +196,4 @@ def judge_lines(docs: DataFrame, max_documents: int = 20, min_left: float = 0.1)
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document, its source taken as the host."""
     docs = load_table(spark, data_dir, "documents").withColumnRenamed("source", "host")
-    return judge_lines(docs).drop("host")
+    return judge_lines(docs).drop("host", "text_hash")

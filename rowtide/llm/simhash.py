@@ -70,16 +70,18 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row of ``docs``; null text has no words."""
+    """``doc_id``, ``text_hash`` and ``bits`` (the fingerprint as a signed long) of every row of ``docs``; null text has no words."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column("text").cast(pa.large_binary())
             found = np.fromiter((fingerprint(t.as_py() or b"", shingle_words) for t in text), np.uint64, len(text))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))],
+                                             ["doc_id", "text_hash", "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(prints, f"doc_id {kind}, bits long")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        prints, f"doc_id {kind}, text_hash long, bits long")
 
 
 def spanning_links(bits: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.ndarray]:
@@ -140,18 +142,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     ``component_id`` is the smallest doc_id that a chain of fingerprints at most four bits apart
     reaches. Texts without words have fingerprint zero and are linked like any other; repeated
     rows share a group. Rows with a null doc_id are grouped but never name a group that has another id.
+    ``leads`` marks the one text (``doc_id`` and ``text_hash``) of each group that stands for it.
     """
     rows = stored(with_fingerprints(docs, shingle_words), "simhash")
-    prints = stored(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-simhash")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    prints = stored(rows.groupBy("bits").agg(F.min(place).alias("first")), "distinct-simhash")
     groups = connected_components(near_links(prints))
     named = (prints.join(groups, prints["bits"] == groups["node"], "left")
-             .select("bits", "first_id", F.coalesce("component", "bits").alias("component")))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = named.join(smallest, "component").select(F.col("bits").alias("_bits"), "component_id")
+             .select("bits", "first", F.coalesce("component", "bits").alias("component")))
+    smallest = named.groupBy("component").agg(F.min("first").alias("leader"))
+    names = named.join(smallest, "component").select(F.col("bits").alias("_bits"), "leader")
     return (rows.join(names, same(rows["bits"], names["_bits"]))
-            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", "text_hash", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+                    F.col("leader.doc_id").alias("component_id"), same(place, F.col("leader")).alias("leads")))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document by the SimHash of its 4-word shingles."""
-    return near_duplicates(load_table(spark, data_dir, "documents"))
+    return near_duplicates(load_table(spark, data_dir, "documents")).drop("text_hash", "leads")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,11 @@ def same(left: Column, right: Column) -> Column:
 
 
 def select_rows(docs: DataFrame, chosen: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is (``left_anti``: is not) among ``chosen``; null matches null."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen_id")).distinct()
-    return docs.join(ids, same(docs["doc_id"], ids["_chosen_id"]), how)
+    """Rows of ``docs`` that agree (``left_anti``: do not agree) with a row of ``chosen`` in all its columns.
+
+    Its ``text_hash`` is compared with the hash of the row's text, so different texts under one
+    ``doc_id`` are told apart. Null matches null.
+    """
+    keys = chosen.distinct().withColumnsRenamed({c: f"_{c}" for c in chosen.columns})
+    match = [same(F.xxhash64(docs["text"]) if c == "text_hash" else docs[c], keys[f"_{c}"]) for c in chosen.columns]
+    return docs.join(keys, reduce(and_, match), how)
