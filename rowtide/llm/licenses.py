@@ -1,7 +1,7 @@
 """Licence scan: texts that are a known licence as a whole.
 
 A text is reduced to a canonical form, in which case, punctuation, line breaks, copyright
-lines and equivalent spellings make no difference, and its digest is looked up among those of
+notices, the title and equivalent spellings make no difference, and its digest is looked up among those of
 the known licences.
 """
 
@@ -26,9 +26,18 @@ EQUIVALENT_SPELLINGS = {
 }
 
 
+# A line that begins with a copyright notice. Sentences go on about the copyright notice, holder or
+# owner, also where a line break falls before these words.
+NOTICE = (r"(?im)^[^\w\r\n]*?(copyright(?!\W++(?:notice|holder|owner|law|licen[sc]e|statement|and|or)s?\b)"
+          r"|\(c\)|©|all rights reserved).*$")
+# A first line that ends with the word license, as in "The MIT License (MIT)".
+TITLE = (r"(?im)\A[^\p{L}\p{N}]*+[^\r\n]{0,60}?\b(?:licen[sc]e|clause bsd)[ \t]*+(?:\([^()\r\n]{1,20}\))?"
+         r"[^\p{L}\p{N}\r\n]*+$")
+
+
 def canonical(text: Column) -> Column:
-    """Canonical form of a licence text: words in lower case with single spaces, without copyright lines."""
-    lowered = F.lower(F.regexp_replace(text, r"(?im)^[^\w\r\n]*?(copyright|\(c\)|©|all rights reserved).*$", ""))
+    """Canonical form of a licence text: words in lower case with single spaces, without copyright notices and title."""
+    lowered = F.lower(F.regexp_replace(F.regexp_replace(text, NOTICE, ""), TITLE, ""))
     words = F.concat(F.lit(" "), F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for other, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {other}"), F.lit(f" {usual}"))

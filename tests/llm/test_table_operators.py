@@ -1,6 +1,7 @@
 """Mixing, chat formatting, URL rules and licence scans on rows made up for the test."""
 
 import math
+import textwrap
 from collections import defaultdict
 
 import pytest
@@ -124,6 +125,20 @@ def test_licences_in_other_layouts(spark):
     assert got == [(1, "MIT"), (2, "MIT"), (3, ""), (4, ""), (5, ""), (6, ""), (7, "MIT"), (7, "MIT"), (8, "ISC")]
 
 
+def test_licences_with_other_titles_and_line_breaks(spark):
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC Licence", "0BSD": "Zero-Clause BSD", "BSD-2-Clause": "# BSD-2-Clause License",
+              "BSD-3-Clause": 'The "New" BSD License:'}
+    texts = []
+    for name, text in licenses.KNOWN_LICENSES.items():
+        title, _, *body = text.split("\n\n")
+        for width in range(16, 110):
+            wrapped = "\n\n".join(textwrap.fill(x, width) for x in body)
+            for top in ("", f"{title}\n", f"{titles[name]}\n\nCopyright The Authors\n\n", f"Copyright (c) 2020 A. B.\n\n{title}\n\n"):
+                texts.append((name, top + wrapped))
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "name string, text string"), licenses.known_licenses(spark))
+    assert {(r["name"], r["license_id"]) for r in found.collect()} == {(name, name) for name in titles}
+
+
 def test_license_scan_of_very_long_blank_stretches(spark):
     text = "ISC\n" + "\n" * 300_000 + "(c) somebody\n" + "*" * 300_000 + "end"
     known = spark.createDataFrame([("made-up", "isc end")], "license_id string, text string")
