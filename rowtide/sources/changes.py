@@ -144,6 +144,12 @@ def decode_any(routed: DataFrame) -> DataFrame:
     )
 
 
+def keyless_rejected(events: DataFrame) -> DataFrame:
+    """Events of ``decode_any`` in which a valid change without a primary key is rejected as ``missing_key``."""
+    keyless = ~F.col("is_tombstone") & F.col("row_pk").isNull()
+    return events.withColumn("reason", F.coalesce("reason", F.when(keyless, F.lit("missing_key"))))
+
+
 def valid_changes_any(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Position and ``columns`` (all if none are named) of all captured tables' valid events, one per position."""
     return valid_events(decode_any(routed_records(spark, data_dir)), columns=list(columns) or None)

@@ -15,7 +15,8 @@ from rowtide.catalog import POSITION
 from rowtide.functions import envelope as E
 from rowtide.plans.changelogs import MIRROR_STATE, merge_mirror, mirror_rows
 from rowtide.session import fresh_dir, load_table, path_exists
-from rowtide.sources.changes import decode_any, valid_events
+from rowtide.sources.changes import decode_any, decoded_table, keyless_rejected, rejects, valid_events
+from rowtide.sources.sinks import write_quarantine
 from rowtide.sources.topics import TOPIC_RECORD_SCHEMA, route, stream_records
 from rowtide.streaming.state import VersionedState
 
@@ -94,16 +95,18 @@ def mirror_stream(spark: SparkSession, data_dir: str, work_dir: str) -> Versione
     """Keep a keyed replica of every captured table by merging each batch's changes.
 
     The state keeps each key's last change (deletes included), so merging is
-    order-independent and re-applying a batch changes nothing.
+    order-independent and re-applying a batch changes nothing. Invalid messages, and changes
+    without a primary key, go to ``work_dir``/quarantine with their reason.
     """
     connections = load_table(spark, data_dir, "connections")
     state = VersionedState(spark, f"{work_dir}/state")
     stream = stream_records(spark, data_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ev = valid_events(decode_any(route(batch, connections))).where(F.col("row_pk").isNotNull())
+        ev = decoded_table(keyless_rejected(decode_any(route(batch, connections))), fresh_dir(spark, "mirror-changes"))
+        write_quarantine(rejects(ev), f"{work_dir}/quarantine/batch={batch_id}", mode="overwrite")
         old = state.read_before("replica", batch_id, MIRROR_STATE)
-        state.write("replica", batch_id, merge_mirror(old, ev))
+        state.write("replica", batch_id, merge_mirror(old, valid_events(ev)))
 
     q = (stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{work_dir}/checkpoint")
          .trigger(availableNow=True).start())
