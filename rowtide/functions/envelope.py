@@ -34,7 +34,6 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 # 0001-01-01 and 9999-12-31 in days since 1970-01-01.
 DAY_MIN, DAY_MAX = -719_162, 2_932_896
 DAY_MS = 86_400_000
-CORRUPT = "_corrupt_record"
 
 REASONS = ("malformed", "unknown_op", "missing_image", "wrong_type")
 
@@ -48,16 +47,26 @@ WRAPPED = "payload struct<op string, before variant, after variant, source varia
 BARE = "op string, before variant, after variant"
 
 
-def envelope(value: str | Column = "value", bare: bool = False) -> Column:
-    """Envelope struct of a message value (see ``WRAPPED`` and ``BARE``) as field ``m``.
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text)
 
-    The value is parsed as a member of an object, so text after its end is a syntax error too;
-    errors fill the ``CORRUPT`` field.
+
+def envelope(value: Column, bare: bool = False) -> Column:
+    """A message value parsed as the only member of a list, followed by a list with the value's seal.
+
+    Text after the value's end would break the lists or add to them; see ``sealed_value``.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(F.concat(F.lit('{"m":'), v.cast("string"), F.lit("}")),
-                       f"m struct<{BARE if bare else WRAPPED}>, {CORRUPT} string",
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **STRICT_JSON})
+    text = value.cast("string")
+    return F.from_json(F.concat(F.lit("[["), text, F.lit('],[{"seal":'), _seal(text).cast("string"), F.lit("}]]")),
+                       f"array<array<struct<{BARE if bare else WRAPPED}, seal bigint>>>", {"mode": "PERMISSIVE", **STRICT_JSON})
+
+
+def sealed_value(parsed: Column, value: Column) -> Column:
+    """The envelope struct in a parsed value; null unless the value is one JSON object and nothing else."""
+    first = F.get(parsed, F.lit(0))
+    seal = F.get(F.get(parsed, F.lit(1)), F.lit(0))["seal"]
+    whole = (F.size(parsed) == 2) & (F.size(first) == 1) & (seal == _seal(value.cast("string")))
+    return F.when(whole, F.get(first, F.lit(0)))
 
 
 def parse_once(df, value: str = "value", bare: bool = False, name: str = "_v"):
@@ -67,8 +76,8 @@ def parse_once(df, value: str = "value", bare: bool = False, name: str = "_v"):
     from it cannot be pushed below a generator's output, so the optimizer never
     copies the parse into a pushed-down predicate.
     """
-    parsed = df.select("*", F.inline(F.array(F.struct(envelope(value, bare).alias(name)))))
-    return parsed.withColumn(name, F.when(F.col(name)[CORRUPT].isNull(), F.col(name)["m"]))
+    parsed = df.select("*", F.inline(F.array(F.struct(envelope(F.col(value), bare).alias(name)))))
+    return parsed.withColumn(name, sealed_value(F.col(name), F.col(value)))
 
 
 def _part(e: Column, name: str, bare: bool) -> Column:
@@ -191,8 +200,8 @@ def change_time(e: Column) -> Column:
 
 
 def key_pk(table: str, key: str | Column = "key") -> Column:
-    """Primary-key value from the record key ``{"schema":..., "payload": {<pk>: n}}``; null for a table without a known key."""
+    """Primary-key value from the record key ``{"schema":..., "payload": {<pk>: n}}``; null where it is no whole number, and for a table without a known key."""
     if table not in PRIMARY_KEYS:
         return F.lit(None).cast("bigint")
     k = F.col(key) if isinstance(key, str) else key
-    return F.get_json_object(k.cast("string"), f"$.payload.{PRIMARY_KEYS[table]}").cast("bigint")
+    return F.get_json_object(k.cast("string"), f"$.payload.{PRIMARY_KEYS[table]}").try_cast("bigint")

@@ -22,8 +22,14 @@ def _records(spark, values, table="orders"):
 
 ORDER = {"order_number": 1, "purchaser": 2, "quantity": 3, "product_id": 4}
 
+# Text that would close or go on with whatever a message is wrapped in; made up for the test.
+TRAILERS = [b',"x":{}', b"}", b"]", b"}} more", b"],[{}", b"]] more", b',{}', b'],[{"seal":0}]] more', b" {}", b"x"]
+
 # Made-up change messages for the test, one per decoder case.
 CASES = [
+    *[(_msg({"op": "c", "after": ORDER}) + text, "malformed") for text in TRAILERS],
+    (b" " + _msg({"op": "c", "after": ORDER}) + b" \n", None),
+    (b"", "malformed"),
     (b'{"schema":{},"payload":{"op":"c","after":', "malformed"),
     (b"[1,2,3]", "malformed"),
     (b'{"payload":7}', "malformed"),
@@ -68,6 +74,14 @@ def test_field_names_are_case_sensitive(spark):
     assert row["after"]["order_number"] == 5
 
 
+def test_keys_that_hold_no_whole_number(spark):
+    keys = [b'{"payload":{"order_number":"seven"}}', b'{"payload":{"order_number":1.5}}', b"no json", b'{"payload":{"order_number":8}}', None]
+    records = _records(spark, [_msg({"op": "c", "after": ORDER})] * len(keys)).drop("key")
+    given = spark.createDataFrame(list(enumerate(keys)), "offset long, key binary")
+    events = valid_events(decode(records.join(given, "offset"), "orders")).orderBy("offset").collect()
+    assert [(r["pk"], r["after"]["order_number"]) for r in events] == [(None, 1), (None, 1), (None, 1), (8, 1), (None, 1)]
+
+
 def test_tombstones_are_skipped_not_rejected(spark):
     ev = decode(_records(spark, [None]), "orders")
     row = ev.collect()[0]
