@@ -29,6 +29,8 @@ SKETCH_WORDS = 5
 SKETCH_HASHES = 16
 # Near copies agree in at least this part of their sketches.
 MIN_AGREEMENT = 0.5
+# Shares in which the holders of one line are first compared.
+LINE_SHARES = 1024
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CONTINUATION = (np.arange(256) & 0xC0) == 0x80
@@ -132,19 +134,22 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def distinct_holders(held: DataFrame, most: int) -> DataFrame:
-    """Of each run of rows with the same ``line`` in ``held`` (line, sketch), up to ``most`` that are no near copies."""
+    """Of each run of rows with the same ``line`` and ``share`` in ``held``, up to ``most`` that are no near copies.
+
+    Earlier rows of a run go first, so the choice depends on the rows and their order alone.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         line, chosen = None, []
         for batch in batches:
-            lines = batch.column("line").to_numpy()
+            lines = np.stack([batch.column(c).to_numpy() for c in ("line", "share")], 1)
             if not len(lines):
                 continue
             sketches = batch.column("sketch").flatten().to_numpy().view(np.uint8).reshape(len(lines), -1)
-            bounds = np.concatenate([[0], np.flatnonzero(lines[1:] != lines[:-1]) + 1, [len(lines)]])
+            bounds = np.concatenate([[0], np.flatnonzero((lines[1:] != lines[:-1]).any(1)) + 1, [len(lines)]])
             taken = np.zeros(len(lines), bool)
             for start, end in zip(bounds[:-1], bounds[1:]):
-                if lines[start] != line:
+                if line is None or (lines[start] != line).any():
                     line, chosen = lines[start], []
                 if len(chosen) == most:
                     continue
@@ -157,7 +162,8 @@ def distinct_holders(held: DataFrame, most: int) -> DataFrame:
                     rest = rest[(sketches[rest] == chosen[-1]).mean(axis=1) < MIN_AGREEMENT]
             yield batch.select(["line", "sketch"]).filter(pa.array(taken))
 
-    return held.select("line", "sketch").mapInArrow(choose, "line long, sketch array<long>")
+    runs = held.select("line", "share", "sketch").repartition("line", "share").sortWithinPartitions("line", "share", "sketch")
+    return runs.mapInArrow(choose, "line long, sketch array<long>")
 
 
 def judge_lines(docs: DataFrame, max_documents: int = 20, min_left: float = 0.1) -> DataFrame:
@@ -176,11 +182,11 @@ def judge_lines(docs: DataFrame, max_documents: int = 20, min_left: float = 0.1)
     common = stored(lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
                     .select("line"), "common-lines")
     held = stored(lines.join(common, "line", "left_semi"), "common-line-holders")
-    # a very common line spreads over many ranges; each leaves few holders, which are then compared with each other
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = held.join(measured.select("row", "sketch"), "row").select("line", "sketch").repartitionByRange(n, "line", "sketch")
-    some = distinct_holders(ranges.sortWithinPartitions("line", "sketch"), max_documents + 1)
-    distinct = distinct_holders(some.repartition("line").sortWithinPartitions("line", "sketch"), max_documents + 1)
+    # a very common line is dealt out in shares; each leaves few holders, which are then compared with each other
+    holders = held.join(measured.select("row", "sketch"), "row").select("line", "sketch").distinct()
+    share = F.pmod(F.xxhash64("sketch"), F.lit(LINE_SHARES))
+    some = distinct_holders(holders.withColumn("share", share), max_documents + 1)
+    distinct = distinct_holders(some.withColumn("share", F.lit(0).cast("long")), max_documents + 1)
     boilerplate = stored(distinct.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
                          .select("line"), "boilerplate-lines")
     removed = held.join(boilerplate, "line", "left_semi").groupBy("row").agg(F.sum("words").alias("n_boilerplate"))

@@ -96,6 +96,26 @@ def test_boilerplate_is_found_however_many_pages_carry_it(spark):
     assert got == {("links", False, 36), ("menu", True, 30), ("edited", True, 0)}
 
 
+def test_verdicts_do_not_depend_on_the_number_of_partitions(spark):
+    """Pages so alike that it depends on their order how many of them are no near copies."""
+    rng = np.random.default_rng(6)
+    words = np.array(["".join(w) for w in rng.choice(list("abcdefghij"), (9_000, 6))])
+    rows = []
+    for host in range(60):
+        template = [" ".join(rng.choice(words, 12)) for _ in range(7)]
+        rows += [(100 * host + k, f"h{host}", "\n".join([*template, " ".join(rng.choice(words, 60 + host))])) for k in range(45)]
+    pages = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    found = []
+    for n in ("1", "5", "64"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            found.append(sorted(tuple(r) for r in line_quality.judge_lines(pages).select("doc_id", "kept", "n_boilerplate").collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert len({n for _, _, n in found[0]}) > 1
+    assert found[0] == found[1] == found[2]
+
+
 def test_repeats_are_removed(texts, docs):
     got = {r["doc_id"]: r for r in substrings.remove_repeats(docs.withColumn("row_note", F.lit("x"))).collect()}
     for (i, text), (n, removed, kept) in zip(sorted(texts), brute.repeated_words(texts)):
