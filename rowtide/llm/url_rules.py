@@ -85,6 +85,8 @@ def _sweep(batches: Iterator[pd.DataFrame], default: str) -> Iterator[pd.DataFra
             if stack[-1][1].get(path, ("", ""))[1] != "block":
                 stack[-1][1][path] = (rule, action)
             found.append(None)
+        if not any(found):
+            continue
         rows = rows[["page_id", "host", "path"]].assign(found=found)[[f is not None for f in found]]
         yield rows.drop(columns="found").assign(rule=[f[0] for f in rows["found"]], verdict=[f[1] for f in rows["found"]])
 

@@ -114,6 +114,14 @@ def test_url_rules(spark, ranges):
         assert got[i] == (host, path, *fitting_rule(host, path, rules)), url
 
 
+def test_many_rules_and_few_or_no_pages(spark):
+    rules = spark.range(25_000).select(F.concat(F.lit("h"), "id", F.lit(".net")).alias("host"), F.lit("/").alias("path"), F.lit("block").alias("action"))
+    pages = spark.createDataFrame([(1, "http://h7.net/x"), (2, "http://a.b/")], "page_id long, url string")
+    assert sorted(tuple(r) for r in url_rules.judge_urls(pages, rules).collect()) == [
+        (1, "h7.net", "/x", "h7.net/", "block"), (2, "a.b", "/", None, "allow")]
+    assert url_rules.judge_urls(pages.limit(0), rules).collect() == []
+
+
 def test_licences_in_other_layouts(spark):
     known = licenses.known_licenses(spark)
     mit = licenses.KNOWN_LICENSES["MIT"]
