@@ -4,8 +4,8 @@ A view is a row of ``view_specs``: its environment, source tables, a
 ``SELECT`` over those tables and the sink's column list. Queries are
 analysed by Spark against empty tables of the declared schemas, so a
 query that does not fit its sink is refused before it runs. Evaluation
-runs the stored SQL over each table's current contents, written once per
-table and partitioned by environment so every view reads only its own.
+runs the stored SQL over each table's current contents. Views of several
+environments with the same query are evaluated in one plan.
 
 A query may name ``event_time`` of each source table: when a row was last
 written. Like a hidden column, it is there only for queries that name it.
@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,9 @@ from rowtide.session import fresh_dir, load_table
 
 log = logging.getLogger(__name__)
 
+# Column that says which point (environment, or environment and batch) a source row belongs to.
+AT = "_at"
+
 # Declared sink type names that Spark spells differently.
 SINK_TYPE_NAMES = {"VARCHAR": "string", "TEXT": "string"}
 
@@ -92,28 +98,79 @@ def visible_columns(query: str, source: Source) -> list[str]:
     return [*names, "event_time"] if timed else names
 
 
+def query_over(spark: SparkSession, query: str, tables: dict[str, DataFrame], points: DataFrame | None = None) -> DataFrame:
+    """Result of a view's query over ``tables``, which only this query sees under their names.
+
+    With ``points``, the result of each point over the rows that have its ``_at``, after the point's columns.
+    """
+    names = {t: f"table_{uuid.uuid4().hex}" for t in tables}
+    of_points = f"points_{uuid.uuid4().hex}"
+    own = "" if points is None else f" WHERE `{AT}` = {of_points}.`{AT}`"
+    bodies = [f"`{t}` AS (SELECT {', '.join(f'`{c}`' for c in df.columns if c != AT)} FROM {names[t]}{own})" for t, df in tables.items()]
+    sql = f"WITH {', '.join(bodies)} SELECT * FROM ({nulls_last(query)}\n)"
+    if points is not None:
+        sql = f"SELECT {of_points}.*, result.* FROM {of_points} JOIN LATERAL ({sql}) result"
+        points.createOrReplaceTempView(of_points)
+    for t, df in tables.items():
+        df.createOrReplaceTempView(names[t])
+    try:
+        return spark.sql(sql)
+    finally:
+        for name in [*names.values(), of_points]:
+            spark.catalog.dropTempView(name)
+
+
+def results_at(spark: SparkSession, query: str, tables: dict[str, DataFrame], points: DataFrame, sink_columns) -> DataFrame:
+    """Each point's columns and the rows (``result``, JSON of the sink's columns) that the query gives over its tables.
+
+    Spark turns the query into one plan for all points. Where it cannot, as for full outer joins, the
+    query runs once for each ``_at``.
+    """
+    names = points.columns
+
+    def rows(df: DataFrame, kept: list[str]) -> DataFrame:
+        placed = conform(df, sink_columns, kept)
+        return placed.select(*kept, F.to_json(F.struct(*placed.columns[len(kept):]), {"ignoreNullFields": "false"}).alias("result"))
+
+    try:
+        found = query_over(spark, query, tables, points)
+        found._jdf.queryExecution().optimizedPlan()
+        return rows(found, names)
+    except (AnalysisException, Py4JJavaError):
+        log.info("a view's query cannot run for all points at once: %s", query)
+    parts = [points.limit(0).withColumn("result", F.lit(""))]
+    for point in points.select(AT).distinct().collect():
+        at = F.col(AT) == point[0]
+        own = query_over(spark, query, {t: df.where(at).drop(AT) for t, df in tables.items()})
+        parts.append(points.where(at).join(F.broadcast(rows(own, []).withColumn(AT, F.lit(point[0]))), AT).select(*names, "result"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def analyse(spark: SparkSession, spec, sources: dict[str, Source] | None = None) -> tuple[list[str], DataFrame | None, str | None]:
     """Result column names of a view's query over empty declared tables, plus a
     probe DataFrame; an error message when the query does not analyse.
 
     ``sources`` declares tables that are not in the catalog."""
+    tables = {}
     for t in spec["source_tables"]:
         source = (sources or {}).get(t, t)
         schema = T.StructType([*row_schema(source).fields, T.StructField("event_time", T.TimestampType())])
-        (spark.createDataFrame([], schema).select(*visible_columns(spec["query_sql"], source))
-         .createOrReplaceTempView(t))
+        tables[t] = spark.createDataFrame([], schema).select(*visible_columns(spec["query_sql"], source))
     try:
-        df = spark.sql(nulls_last(spec["query_sql"]))
-        df.schema
+        df = query_over(spark, spec["query_sql"], tables)
+        return df.columns, df, None
     except Exception as err:
         return [], None, str(err).splitlines()[0]
-    return df.columns, df, None
 
 
-def conform(df: DataFrame, sink_columns) -> DataFrame:
-    """The result's columns by position, cast to the sink's types and named as the sink."""
-    placed = df.toDF(*[f"_{i}" for i in range(len(df.columns))])
-    return placed.select(*[F.col(f"_{i}").cast(sink_type(s["type"])).alias(s["name"]) for i, s in enumerate(sink_columns)])
+def conform(df: DataFrame, sink_columns, kept: list[str] | None = None) -> DataFrame:
+    """The result's columns by position, cast to the sink's types and named as the sink.
+
+    ``kept`` names columns before those of the result that stay as they are.
+    """
+    kept = kept or []
+    placed = df.toDF(*kept, *[f"_{i}" for i in range(len(df.columns) - len(kept))])
+    return placed.select(*kept, *[F.col(f"_{i}").cast(sink_type(s["type"])).alias(s["name"]) for i, s in enumerate(sink_columns)])
 
 
 def conform_error(df: DataFrame | None, sink_columns) -> str | None:
@@ -156,38 +213,28 @@ def sink_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def write_contents(spark: SparkSession, data_dir: str, tables, root: str) -> dict[str, str]:
-    """Write each table's current contents once, partitioned by environment."""
-    paths = {}
-    for t in sorted(tables):
-        path = f"{root}/{t}"
-        as_bag(current_with_time(spark, data_dir, t)).write.mode("overwrite").partitionBy("env_id").parquet(path)
-        paths[t] = path
-    return paths
-
-
-def read_contents(spark: SparkSession, path: str, table: str, env_id: str) -> DataFrame:
-    schema = T.StructType([*row_schema(table).fields, T.StructField("event_time", T.TimestampType()),
-                           T.StructField("env_id", T.StringType())])
-    return spark.read.schema(schema).parquet(path).where(F.col("env_id") == env_id)
-
-
-def evaluate_view(spark: SparkSession, spec, paths: dict[str, str]) -> DataFrame:
-    """One view's result over its environment's current contents, as sink-conformed JSON."""
-    for t in spec["source_tables"]:
-        (read_contents(spark, paths[t], t, spec["env_id"]).select(*visible_columns(spec["query_sql"], t))
-         .createOrReplaceTempView(t))
-    out = conform(spark.sql(nulls_last(spec["query_sql"])), spec["sink_columns"])
-    return out.select(F.lit(spec["view_id"]).cast("bigint").alias("view_id"),
-                      F.to_json(F.struct(*out.columns), {"ignoreNullFields": "false"}).alias("result"))
+def view_groups(specs: list) -> list[list]:
+    """The views in groups that differ only in their environment, so that one plan serves each group."""
+    groups: dict[tuple, list] = {}
+    for spec in specs:
+        groups.setdefault((spec["query_sql"], tuple(spec["source_tables"]), str(spec["sink_columns"])), []).append(spec)
+    return list(groups.values())
 
 
 def sql_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every declared view's current result; views that do not fit their sink yield nothing."""
     ok = accepted_views(spark, data_dir)
-    schema = T.StructType([T.StructField("view_id", T.LongType()), T.StructField("result", T.StringType())])
-    if not ok:
-        return spark.createDataFrame([], schema)
     root = work_dir or fresh_dir(spark, "view-contents")
-    paths = write_contents(spark, data_dir, {t for s in ok for t in s["source_tables"]}, root)
-    return reduce(DataFrame.unionByName, [evaluate_view(spark, s, paths) for s in ok])
+    contents = {}
+    for t in sorted({t for s in ok for t in s["source_tables"]}):
+        rows = as_bag(current_with_time(spark, data_dir, t))
+        rows.write.mode("overwrite").parquet(f"{root}/{t}")
+        contents[t] = spark.read.schema(rows.schema).parquet(f"{root}/{t}")
+    results = [spark.createDataFrame([], "view_id long, result string")]
+    for group in view_groups(ok):
+        points = spark.createDataFrame([(s["view_id"], s["env_id"]) for s in group], f"view_id long, {AT} string")
+        query = group[0]["query_sql"]
+        tables = {t: contents[t].where(F.col("env_id").isin([s["env_id"] for s in group]))
+                  .select(F.col("env_id").alias(AT), *visible_columns(query, t)) for t in group[0]["source_tables"]}
+        results.append(results_at(spark, query, tables, points, group[0]["sink_columns"]).select("view_id", "result"))
+    return reduce(DataFrame.unionByName, results)

@@ -56,9 +56,9 @@ def declared_view(spark: SparkSession, data_dir: str, name: str, query: str, sou
     envs = load_table(spark, data_dir, "connections").select("env_id").orderBy("env_id").collect()
     specs = [{**view, "view_id": i, "env_id": r["env_id"]} for i, r in enumerate(envs)]
     state = run_view(spark, data_dir, sources, sql_views_step(specs, sources),
-                     work_dir or fresh_dir(spark, name.replace("_", "-")), **options)
+                     work_dir or fresh_dir(spark, name.replace("_", "-")), at_start=True, **options)
     schema = ", ".join(f"`{n}` {sink_type(t)}" for n, t in columns)
-    rows = state.read_latest("results", RESULTS).select("env_id", F.from_json("result", schema).alias("row"), "n")
+    rows = state.read_parts("results", None, RESULTS).select("env_id", F.from_json("result", schema).alias("row"), "n")
     return repeat_rows(rows, F.col("n")).select("env_id", "row.*")
 
 

@@ -1,4 +1,4 @@
-"""Versioned Parquet state for micro-batch views.
+"""Versioned Parquet state for micro-batch views, and the positions that a job has read.
 
 Each batch writes its new state under ``<root>/<name>/v=<batch_id>`` and
 reads the newest complete version of an earlier batch. A retried batch
@@ -6,13 +6,36 @@ overwrites its own version, so replays after a failure neither lose nor
 double-count changes; writing the state also cuts the plan lineage at
 every batch. Paths go through Hadoop's FileSystem, so the store works on
 any shared file system the cluster names.
+
+A large table is kept in parts. A batch reads and writes only the parts that it touches; the other
+parts stay where an earlier batch wrote them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowtide.catalog import POSITION
+from rowtide.session import join_small
+
+PART = "_part"
+# Parts of a table that is dealt out by the hash of a key.
+HASH_PARTS = 16
+
+
+def part_of(*columns: str | Column) -> Column:
+    """Number of the part that holds a key."""
+    return F.pmod(F.xxhash64(*columns), F.lit(HASH_PARTS))
+
+
+def touched_parts(*tables: DataFrame) -> list[int]:
+    """Numbers of the parts that rows of ``tables`` (each with a ``PART`` column) belong to."""
+    return sorted({r[0] for t in tables for r in t.select(PART).distinct().collect()})
+
 
 class VersionedState:
     """State tables of one view, one Parquet folder per table and batch."""
@@ -21,6 +44,7 @@ class VersionedState:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: dict[str, set[int]] = {}
+        self._parts: dict[tuple[str, int], list[int]] = {}
 
     def _fs(self, path: str):
         jvm = self.spark._jvm
@@ -61,20 +85,65 @@ class VersionedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/v={vs[-1]}")
 
-    def write(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
-        """Store ``df`` as batch ``batch_id``'s version and return it read back."""
+    def write(self, name: str, batch_id: int, df: DataFrame, keep: bool = False) -> DataFrame:
+        """Store ``df`` as batch ``batch_id``'s version and return it read back; with ``keep`` it never counts as outdated."""
         path = f"{self.root}/{name}/v={batch_id}"
         df.write.mode("overwrite").parquet(path)
-        self._written.setdefault(name, set()).add(batch_id)
+        if not keep:
+            self._written.setdefault(name, set()).add(batch_id)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _newest_parts(self, name: str, batch_id: int | None) -> dict[int, int]:
+        """The newest version of each part, of those that batches before ``batch_id`` wrote (all if None)."""
+        newest = {}
+        for v in self.versions(name):
+            if batch_id is not None and v >= batch_id:
+                break
+            if (name, v) not in self._parts:
+                base, fs = self._fs(f"{self.root}/{name}/v={v}")
+                names = [status.getPath().getName() for status in fs.listStatus(base)]
+                self._parts[name, v] = [int(n.removeprefix(f"{PART}=")) for n in names if n.startswith(f"{PART}=")]
+            newest |= dict.fromkeys(self._parts[name, v], v)
+        return newest
+
+    def parts(self, name: str, batch_id: int | None) -> set[int]:
+        """Numbers of the parts that batches before ``batch_id`` wrote (all batches if None)."""
+        return set(self._newest_parts(name, batch_id))
+
+    def read_parts(self, name: str, batch_id: int | None, schema: T.StructType, parts: Collection[int] | None = None) -> DataFrame:
+        """Rows of the named parts (all if None) as they were before ``batch_id`` (as they are now if None)."""
+        paths = [f"{self.root}/{name}/v={v}/{PART}={part}" for part, v in self._newest_parts(name, batch_id).items()
+                 if parts is None or part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def write_parts(self, name: str, batch_id: int, df: DataFrame, parts: Collection[int]) -> DataFrame:
+        """Replace ``parts`` by the rows of ``df``, which has a ``PART`` column; returns the rows read back."""
+        path = f"{self.root}/{name}/v={batch_id}"
+        self._parts.pop((name, batch_id), None)
+        df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(path)
+        for part in parts:
+            # a part left without rows is empty from now on
+            folder, fs = self._fs(f"{path}/{PART}={part}")
+            fs.mkdirs(folder)
+        self._written.setdefault(name, set()).add(batch_id)
+        schema = T.StructType([f for f in df.schema.fields if f.name != PART])
+        return self.read_parts(name, batch_id + 1, schema, parts)
+
     def drop_outdated(self, batch_id: int) -> None:
         """Delete versions that neither ``batch_id`` nor a retry of it reads.
 
-        Of the versions before ``batch_id`` the newest stays. Only versions that this object
-        wrote are deleted, not those of earlier runs.
+        Of the versions before ``batch_id`` the newest stays, of a table in parts the newest of each
+        part. Only versions that this object wrote are deleted, not those of earlier runs.
         """
         for name, written in self._written.items():
+            newest = self._newest_parts(name, batch_id)
+            if newest:
+                for old in [v for v in written if v < batch_id]:
+                    for part in [p for p in self._parts[name, old] if newest[p] > old]:
+                        path, fs = self._fs(f"{self.root}/{name}/v={old}/{PART}={part}")
+                        fs.delete(path, True)
+                        self._parts[name, old].remove(part)
+                continue
             for old in sorted(v for v in written if v < batch_id)[:-1]:
                 path, fs = self._fs(f"{self.root}/{name}/v={old}")
                 fs.delete(path, True)
@@ -82,3 +151,38 @@ class VersionedState:
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
+
+
+# Positions read so far, one bit each; a bitmap covers a block of 32,768 offsets.
+SEEN = "seen"
+SEEN_BLOCKS = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+                            T.StructField("block", T.LongType()), T.StructField("bits", T.BinaryType())])
+# Blocks of one part; a stream that moves on leaves the parts of earlier offsets alone.
+BLOCKS_IN_PART = 32
+
+
+def _blocks(positions: DataFrame) -> DataFrame:
+    block = F.bitmap_bucket_number(F.col("offset") + 1)
+    return positions.withColumns({"block": block, PART: F.floor(block / BLOCKS_IN_PART)})
+
+
+def unseen(state: VersionedState, batch_id: int, records: DataFrame) -> DataFrame:
+    """Records whose position no batch before ``batch_id`` remembered."""
+    placed = _blocks(records)
+    if not state.parts(SEEN, batch_id):
+        return records
+    seen = state.read_parts(SEEN, batch_id, SEEN_BLOCKS, touched_parts(placed))
+    place = F.bitmap_bit_position(F.col("offset") + 1)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    known = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return join_small(placed, seen, ["topic", "partition", "block"], "left").where(~known).select(*records.columns)
+
+
+def remember(state: VersionedState, batch_id: int, positions: DataFrame) -> None:
+    """Add positions (topic, partition, offset) to those that later batches leave out."""
+    placed = _blocks(positions.select(*POSITION))
+    key = [PART, "topic", "partition", "block"]
+    new = placed.groupBy(*key).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("offset") + 1)).alias("bits"))
+    parts = touched_parts(placed)
+    old = state.read_parts(SEEN, batch_id, SEEN_BLOCKS, parts).withColumn(PART, F.floor(F.col("block") / BLOCKS_IN_PART))
+    state.write_parts(SEEN, batch_id, old.unionByName(new).groupBy(*key).agg(F.bitmap_or_agg("bits").alias("bits")), parts)
