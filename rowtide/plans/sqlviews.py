@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 # Column that says which point (environment, or environment and batch) a source row belongs to.
 AT = "_at"
 
+_tried: dict[tuple, bool] = {}
+
 # Declared sink type names that Spark spells differently.
 SINK_TYPE_NAMES = {"VARCHAR": "string", "TEXT": "string"}
 
@@ -120,6 +122,22 @@ def query_over(spark: SparkSession, query: str, tables: dict[str, DataFrame], po
             spark.catalog.dropTempView(name)
 
 
+def _serves_all_points(spark: SparkSession, query: str, tables: dict[str, DataFrame], points: DataFrame) -> bool:
+    """Whether Spark can run the query for all points in one plan, tried once for each query on rows of nulls."""
+    key = (query, *[f"{t} {df.schema.simpleString()}" for t, df in tables.items()])
+    if key not in _tried:
+        def one_row(df: DataFrame) -> DataFrame:
+            return spark.createDataFrame([(None,) * len(df.columns)], T.StructType([T.StructField(f.name, f.dataType) for f in df.schema]))
+
+        try:
+            query_over(spark, query, {t: one_row(df) for t, df in tables.items()}, one_row(points)).collect()
+            _tried[key] = True
+        except (AnalysisException, Py4JJavaError):
+            log.info("a view's query runs for each point alone: %s", query)
+            _tried[key] = False
+    return _tried[key]
+
+
 def results_at(spark: SparkSession, query: str, tables: dict[str, DataFrame], points: DataFrame, sink_columns) -> DataFrame:
     """Each point's columns and the rows (``result``, JSON of the sink's columns) that the query gives over its tables.
 
@@ -132,12 +150,8 @@ def results_at(spark: SparkSession, query: str, tables: dict[str, DataFrame], po
         placed = conform(df, sink_columns, kept)
         return placed.select(*kept, F.to_json(F.struct(*placed.columns[len(kept):]), {"ignoreNullFields": "false"}).alias("result"))
 
-    try:
-        found = query_over(spark, query, tables, points)
-        found._jdf.queryExecution().optimizedPlan()
-        return rows(found, names)
-    except (AnalysisException, Py4JJavaError):
-        log.info("a view's query cannot run for all points at once: %s", query)
+    if _serves_all_points(spark, query, tables, points):
+        return rows(query_over(spark, query, tables, points), names)
     parts = [points.limit(0).withColumn("result", F.lit(""))]
     for point in points.select(AT).distinct().collect():
         at = F.col(AT) == point[0]
@@ -185,40 +199,39 @@ def conform_error(df: DataFrame | None, sink_columns) -> str | None:
     return None
 
 
+def view_groups(specs: list) -> list[list]:
+    """The views in groups that differ only in their environment, so that one plan serves each group."""
+    groups: dict[tuple, list] = {}
+    for spec in specs:
+        groups.setdefault((spec["query_sql"], tuple(spec["source_tables"]), str(spec["sink_columns"])), []).append(spec)
+    return list(groups.values())
+
+
+def check_views(spark: SparkSession, data_dir: str) -> list[tuple]:
+    """Each declared view with its result's column names and what keeps it from running (None if nothing), which is reported."""
+    checked = []
+    for group in view_groups(view_specs(spark, data_dir)):
+        columns, df, error = analyse(spark, group[0])
+        problem = error or conform_error(df, group[0]["sink_columns"])
+        for spec in group:
+            if problem:
+                log.warning("view %s refused: %s", spec["view_id"], problem)
+            checked.append((spec, columns, problem))
+    return sorted(checked, key=lambda c: c[0]["view_id"])
+
+
 def accepted_views(spark: SparkSession, data_dir: str) -> list:
     """The declared views whose query analyses and fits its sink; others are reported."""
-    accepted = []
-    for spec in view_specs(spark, data_dir):
-        _, df, err = analyse(spark, spec)
-        problem = err or conform_error(df, spec["sink_columns"])
-        if problem:
-            log.warning("view %s refused: %s", spec["view_id"], problem)
-        else:
-            accepted.append(spec)
-    return accepted
+    return [spec for spec, _, problem in check_views(spark, data_dir) if problem is None]
 
 
 def sink_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared view: its result column names and whether they fit the sink."""
-    rows = []
-    for spec in view_specs(spark, data_dir):
-        cols, df, err = analyse(spark, spec)
-        problem = err or conform_error(df, spec["sink_columns"])
-        if problem:
-            log.warning("view %s refused: %s", spec["view_id"], problem)
-        rows.append((spec["view_id"], cols, problem is None))
     schema = T.StructType([T.StructField("view_id", T.LongType()),
                            T.StructField("query_columns", T.ArrayType(T.StringType())),
                            T.StructField("ok", T.BooleanType())])
-    return spark.createDataFrame(rows, schema)
-
-
-def view_groups(specs: list) -> list[list]:
-    """The views in groups that differ only in their environment, so that one plan serves each group."""
-    groups: dict[tuple, list] = {}
-    for spec in specs:
-        groups.setdefault((spec["query_sql"], tuple(spec["source_tables"]), str(spec["sink_columns"])), []).append(spec)
-    return list(groups.values())
+    return spark.createDataFrame([(spec["view_id"], columns, problem is None)
+                                  for spec, columns, problem in check_views(spark, data_dir)], schema)
 
 
 def sql_views(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

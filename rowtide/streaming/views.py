@@ -268,17 +268,23 @@ def start_view(spark: SparkSession, data_dir: str, tables: list[str] | dict[str,
         if not batch.isEmpty():
             apply(batch, batch_id)
 
-    if at_start and not path_exists(spark, f"{work_dir}/out/batch={START}/_SUCCESS"):
+    if at_start and not path_exists(spark, f"{work_dir}/out"):
         apply(spark.createDataFrame([], TOPIC_RECORD_SCHEMA), START)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{work_dir}/checkpoint")
     return (writer.trigger(**trigger) if trigger else writer).start(), state
 
 
 def run_view(spark: SparkSession, data_dir: str, tables: list[str] | dict[str, Source], step: Step, work_dir: str,
-             **options) -> VersionedState:
-    """Run a view until the input that is there is consumed; ``options`` are those of ``start_view``."""
+             at_start: bool = False, **options) -> VersionedState:
+    """Run a view until the input that is there is consumed; ``options`` are those of ``start_view``.
+
+    The step over no input, which ``at_start`` asks for, is only run if there is none.
+    """
     query, state = start_view(spark, data_dir, tables, step, work_dir, trigger={"availableNow": True}, **options)
     query.awaitTermination()
+    if at_start and not path_exists(spark, f"{work_dir}/out"):
+        query, state = start_view(spark, data_dir, tables, step, work_dir, trigger={"availableNow": True}, at_start=True, **options)
+        query.awaitTermination()
     return state
 
 
