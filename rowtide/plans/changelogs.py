@@ -438,7 +438,7 @@ def stock_totals_hourly(spark: SparkSession, data_dir: str,
     s = s.withColumn("_h", F.floor(F.unix_micros("change_time") / HOUR_US).cast("bigint") + 1)
     end_h = int(through.timestamp() * 1_000_000) // HOUR_US
     deltas = _contribution_deltas(s, "_h")
-    first = s.groupBy("env_id").agg(F.min("_h").alias("_h0"))
+    first = s.groupBy("env_id").agg(F.min("_h").alias("_h0")).where(F.col("_h0") <= end_h)
     calendar = first.select("env_id", F.explode(F.sequence(F.col("_h0"), F.lit(end_h).cast("bigint"))).alias("_h"))
     j = calendar.join(deltas, ["env_id", "_h"], "left")
     w = Window.partitionBy("env_id").orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)

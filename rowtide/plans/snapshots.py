@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.changelog import repeat_rows
-from rowtide.session import fresh_dir, load_table, path_exists
+from rowtide.session import fresh_dir, join_small, load_table, path_exists
 
 READ_KEYS = ["env_id", "snapshot_id"]
 
@@ -161,6 +161,8 @@ def snapshot_capture(spark: SparkSession, data_dir: str, out_path: str | None =
     Messages go to ``<env>.<db>.products_on_hand`` keyed by product_id. The last
     captured read per environment is remembered in ``state_path``; a restart only
     publishes reads taken after it (the remembered read is kept as the diff base).
+    Each read has a folder of its own per topic, which a run that was stopped before it could
+    remember the read replaces.
     """
     reads = snapshot_reads(spark, data_dir)
     events = capture_events(reads)
@@ -173,11 +175,12 @@ def snapshot_capture(spark: SparkSession, data_dir: str, out_path: str | None =
         pending = events.join(marks, "env_id", "left").where(
             F.col("_done").isNull() | (F.col("change_time") > F.col("_done"))).drop("_done")
     dbs = load_table(spark, data_dir, "connections").select("env_id", "db_name")
-    msgs = pending.join(F.broadcast(dbs), "env_id", "inner").select(
+    msgs = join_small(pending, dbs, "env_id").select(
         F.concat_ws(".", "env_id", "db_name", F.lit("products_on_hand")).alias("topic"),
         _wrapped_key().alias("key"), _wrapped_value(F.col("db_name")).alias("value"),
         "change_time", "snapshot_id")
-    msgs.write.mode("append").partitionBy("topic").parquet(out_path)
+    (msgs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic", "snapshot_id").parquet(out_path))
     latest = reads.groupBy("env_id").agg(F.max("taken_at").alias("taken_at"))
     latest.write.mode("append").parquet(state_path)
     return events.select("env_id", "snapshot_id", "change_time", "product_id", "op",

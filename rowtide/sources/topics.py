@@ -87,8 +87,12 @@ def kafka_stream_options(bootstrap_servers: str, topic_pattern: str,
     }
 
 
-def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic_pattern: str) -> DataFrame:
-    """Streaming read of change topics from Kafka, projected to the stored record columns."""
-    opts = kafka_stream_options(bootstrap_servers, topic_pattern)
+def stream_kafka(spark: SparkSession, bootstrap_servers: str, topic_pattern: str,
+                 starting_offsets: str = "earliest") -> DataFrame:
+    """Streaming read of change topics from Kafka, projected to the stored record columns.
+
+    ``starting_offsets`` may be the JSON of a consumer group's positions (``capture.starting_offsets_json``).
+    """
+    opts = kafka_stream_options(bootstrap_servers, topic_pattern, starting_offsets)
     return (spark.readStream.format("kafka").options(**opts).load()
             .select(*TOPIC_RECORD_SCHEMA.fieldNames()))

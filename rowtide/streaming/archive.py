@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowtide.catalog import POSITION
 from rowtide.functions import envelope as E
@@ -18,26 +19,30 @@ from rowtide.session import fresh_dir, load_table, path_exists
 from rowtide.sources.changes import decode_any, decoded_table, keyless_rejected, rejects, valid_events
 from rowtide.sources.sinks import write_quarantine
 from rowtide.sources.topics import TOPIC_RECORD_SCHEMA, route, stream_records
-from rowtide.streaming.state import VersionedState
+from rowtide.streaming.state import VersionedState, remember, unseen
 
 
 FOLLOWED = "messages"
+ARCHIVED = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+                         T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+                         T.StructField("op", T.StringType()), T.StructField("value", T.StringType())])
 
 
 def follow_topic(spark: SparkSession, data_dir: str, topic: str, out_path: str,
                  checkpoint: str, source: str = "source_records") -> None:
     """Append every message of ``topic`` once, from its earliest offset on.
 
-    A position delivered again is dropped however late its copy comes: each batch leaves out
-    what earlier batches wrote. A retried batch overwrites its own folder.
+    A position delivered again is dropped however late its copy comes. A retried batch overwrites
+    its own folder.
     """
     state = VersionedState(spark, out_path)
     columns = ["partition", "offset", "key", "value", "timestamp"]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*columns).dropDuplicates(["partition", "offset"])
-        seen = state.read_all_before(FOLLOWED, batch_id, rows.schema).select("partition", "offset")
-        state.write(FOLLOWED, batch_id, rows.join(seen, ["partition", "offset"], "left_anti"))
+        state.drop_outdated(batch_id)
+        rows = unseen(state, batch_id, batch).select(*columns).dropDuplicates(["partition", "offset"])
+        state.write(FOLLOWED, batch_id, rows, keep=True)
+        remember(state, batch_id, batch)
 
     q = (stream_records(spark, data_dir, source).where(F.col("topic") == topic)
          .writeStream.foreachBatch(each_batch)
@@ -60,7 +65,7 @@ def archive_results(spark: SparkSession, data_dir: str, archive_path: str, check
     """Append result messages to an archive partitioned by topic, each position once.
 
     Every batch is anti-joined with the archive's existing positions of the same
-    topics, so re-running over the same input (even from a fresh checkpoint)
+    topics and offsets, so re-running over the same input (even from a fresh checkpoint)
     adds nothing.
     """
     stream = stream_records(spark, data_dir, source)
@@ -72,8 +77,10 @@ def archive_results(spark: SparkSession, data_dir: str, archive_path: str, check
                             F.when(~E.malformed(F.col("_v"), bare=True), F.col("_v.op")).alias("op"),
                             F.col("value").cast("string").alias("value"))
         if path_exists(spark, archive_path):
-            topics = [r["topic"] for r in rows.select("topic").distinct().collect()]
-            existing = (spark.read.parquet(archive_path).where(F.col("topic").isin(topics))
+            topics = rows.groupBy("topic").agg(F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+            first, last = min((r["first"] for r in topics), default=0), max((r["last"] for r in topics), default=-1)
+            existing = (spark.read.schema(ARCHIVED).parquet(archive_path)
+                        .where(F.col("topic").isin([r["topic"] for r in topics]) & F.col("offset").between(first, last))
                         .select(*POSITION))
             out = out.join(existing, POSITION, "left_anti")
         out.write.mode("append").partitionBy("topic").parquet(archive_path)
@@ -87,8 +94,9 @@ def result_archive(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Archive every result message once, partitioned by topic; the archive's contents."""
     work_dir = work_dir or fresh_dir(spark, "result-archive")
     archive_results(spark, data_dir, f"{work_dir}/archive", f"{work_dir}/checkpoint")
-    return spark.read.parquet(f"{work_dir}/archive").select(
-        "topic", "partition", "offset", "timestamp", "op", "value")
+    if not path_exists(spark, f"{work_dir}/archive"):
+        return spark.createDataFrame([], ARCHIVED)
+    return spark.read.schema(ARCHIVED).parquet(f"{work_dir}/archive")
 
 
 def mirror_stream(spark: SparkSession, data_dir: str, work_dir: str) -> VersionedState:

@@ -359,7 +359,7 @@ def changes_step(changes: Callable[[dict[str, DataFrame]], DataFrame], keys: dic
         found = changes(spans).where(F.col("_b") > BASE)
         row = [c for c in found.columns if c not in ("env_id", "_b", W)]
         found = state.write("changes", batch_id, found.select("env_id", interval_start(first, hours), *row, F.col(W).cast("long")), keep=True)
-        return _result_messages(found.join(topics, "env_id").select(
+        return result_row_messages(found.join(topics, "env_id").select(
             F.concat_ws(".", "env_id", "db_name", F.lit(name)).alias("topic"), "env_id", "batch_start",
             F.to_json(F.struct(*row), {"ignoreNullFields": "false"}).alias("result"), W))
 
@@ -387,7 +387,7 @@ RESULTS = T.StructType([T.StructField("view_id", T.LongType()), T.StructField("t
 VIEW_CHANGES = T.StructType([*RESULTS.fields[:4], T.StructField("batch_start", T.TimestampType()), T.StructField(W, T.LongType())])
 
 
-def _result_messages(net: DataFrame) -> DataFrame:
+def result_row_messages(net: DataFrame) -> DataFrame:
     """d/c messages from net result changes (rows as JSON objects, ``w`` signed copies), in order of ``batch_start``."""
     created = F.col(W) > 0
     order = F.coalesce(F.unix_micros("batch_start"), F.lit(0)) * 2 + created.cast("long")
@@ -443,7 +443,7 @@ def sql_views_step(specs: list, sources: dict[str, Source] | None = None, hours:
         last = moments.groupBy("view_id").agg(F.max("_b").alias("_b"))
         state.write_parts("results", batch_id, fresh.join(last, ["view_id", "_b"]).select(*RESULTS.names, F.col("view_id").alias(PART)), touched)
         start = interval_start(first, hours) if hours else F.lit(None).cast("timestamp").alias("batch_start")
-        return _result_messages(state.write("changes", batch_id, changes.select("view_id", "topic", "env_id", "result", start, W), keep=True))
+        return result_row_messages(state.write("changes", batch_id, changes.select("view_id", "topic", "env_id", "result", start, W), keep=True))
 
     return step
 

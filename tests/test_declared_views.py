@@ -143,3 +143,16 @@ def test_audit_finds_missing_and_surplus_rows_of_a_view(spark, tmp_path):
     got = {(r["view_id"], json.loads(r["result"])["n"], r["expected"], r["published"])
            for r in view_checks.view_audit(spark, str(tmp_path)).collect()}
     assert got == {(0, 1, 1, 2), (0, 3, 1, 0)}
+
+    # a removal that was sent twice leaves a row below zero, which the repair makes up for too
+    extra = [{**rows[3], "offset": 10 + i} for i in range(2)]
+    pq.write_table(pa.Table.from_pylist(rows + extra), tmp_path / "view_records.parquet")
+    repaired = view_checks.view_repair(spark, str(tmp_path), str(tmp_path / "repair"))
+    assert {(r["view_id"], json.loads(r["result"])["n"], r["op"], r["copies"]) for r in repaired.collect()} == {
+        (0, 1, "d", 1), (0, 3, "c", 1), (0, 9, "c", 2)}
+    sent = spark.read.parquet(str(tmp_path / "repair" / "messages")).orderBy("topic", "seq").collect()
+    assert [r["op"] for r in sent] == ["d", "c", "c", "c"]
+    more = [{**rows[0], "topic": r["topic"], "offset": 100 + i, "value": r["value"].encode()} for i, r in enumerate(sent)]
+    pq.write_table(pa.Table.from_pylist(rows + extra + more), tmp_path / "view_records.parquet")
+    assert view_checks.view_audit(spark, str(tmp_path)).collect() == []
+    assert view_checks.view_repair(spark, str(tmp_path)).collect() == []
