@@ -7,11 +7,16 @@ which they change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.operators.changelog import W
-from rowtide.operators.timelines import best_at, changes_between, copy_changes, running_totals
+from rowtide.operators.ordered import bucket_of
+from rowtide.operators.timelines import (BASE, best_at, changes_between, copy_changes, joined_pieces, latest_facts,
+                                          row_maxima, running_totals)
+from rowtide.plans.changelogs import HOUR_US, KEY_SCAN_BUCKET_US
 
 Spans = dict[str, DataFrame]
 
@@ -100,3 +105,44 @@ def sales_to_date_changes(spans: Spans) -> DataFrame:
     return (totals.withColumn("row", row).withColumn("before", before).where(~F.col("row").eqNullSafe(F.col("before")))
             .select("env_id", "order_date", "_b", F.explode(ends).alias("_e")).where(F.col("_e.row").isNotNull())
             .select("env_id", "_b", "order_date", "_e.row.units_to_date", F.col(f"_e.{W}").cast("long").alias(W)))
+
+
+def order_email_changes(orders: DataFrame, versions: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """Changes of the customer email valid at each order change's time.
+
+    Takes messages, not spans, with the batch ``_b`` that brought them. ``store`` keeps intermediate tables.
+    """
+    fact = F.struct("change_time", "partition", "offset", "_b", "email", "live").alias("fact")
+    known = latest_facts(orders.withColumn("_key", F.col("purchaser").cast("long")),
+                         versions.select("env_id", F.col("id").alias("_key"), "change_time", "_b", fact), ["env_id", "_key"], "change_time",
+                         bucket_of("change_time", KEY_SCAN_BUCKET_US, "timestamp"), store)
+    matched = F.coalesce("fact.live", F.lit(False))
+    rows = known.withColumns({"matched": matched, "email": F.when(matched, F.col("fact.email")), W: F.lit(1)})
+    return copy_changes(rows, ["env_id", "partition", "offset", "order_number", "purchaser", "email", "matched"]).withColumnRenamed("d", W)
+
+
+def counted_order_moves(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each order's latest state, and changes ``d`` of the number of orders per purchaser and time ``t``.
+
+    ``changes`` has the ``last`` change of an order and the time it was ``created``, by the batch ``_b`` that
+    brought them. An order without a purchaser or a creation counts nowhere.
+    """
+    spans = row_maxima(changes, ["env_id", "order_number"], ["last", "created"])
+    counted = spans.where(F.col("last.purchaser").isNotNull() & F.col("created").isNotNull()).select(
+        "env_id", "last.purchaser", F.col("created").alias("t"), "_b", "_until", F.lit(1).alias(W))
+    latest = spans.where(F.col("_until").isNull()).drop("_b", "_until")
+    return latest, copy_changes(counted, ["env_id", "purchaser", "t"]).where(F.col("_b") > BASE)
+
+
+def session_changes(times: DataFrame, gap_minutes: int) -> DataFrame:
+    """Changes of buying sessions, from spans of the number ``d`` of orders per purchaser and time ``t``.
+
+    Orders are joined within each hour first, so a purchaser with very many orders is spread over tasks.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    orders = times.where(F.col("d") > 0).select("env_id", "purchaser", bucket_of("t", HOUR_US, "timestamp").alias("_hour"),
+                                                F.col("t").alias("start"), F.col("t").alias("last"), F.col("d").alias("n"), "_b", "_until")
+    sessions = joined_pieces(joined_pieces(orders, ["env_id", "purchaser", "_hour"], gap), ["env_id", "purchaser"], gap)
+    rows = sessions.select("env_id", "purchaser", F.col("start").alias("session_start"), (F.col("last") + gap).alias("session_end"),
+                           F.col("n").alias("orders"), "_b", "_until", F.lit(1).alias(W))
+    return copy_changes(rows, ["env_id", "purchaser", "session_start", "session_end", "orders"]).withColumnRenamed("d", W)

@@ -346,6 +346,16 @@ def interval_start(first: int, hours: int) -> Column:
     return F.timestamp_micros((F.col("_b") + first) * (hours * HOUR_US)).alias("batch_start")
 
 
+def interval_changes(state: VersionedState, batch_id: int, changes: DataFrame, first: int, hours: int, name: str, topics: DataFrame) -> DataFrame:
+    """Keep a batch's signed changes of result rows for ``published_changes``, and return their messages."""
+    row = [c for c in changes.columns if c not in ("env_id", "_b", W)]
+    found = state.write("changes", batch_id, changes.where(F.col("_b") > BASE).select(
+        "env_id", interval_start(first, hours), *row, F.col(W).cast("long")), keep=True)
+    return result_row_messages(found.join(topics, "env_id").select(
+        F.concat_ws(".", "env_id", "db_name", F.lit(name)).alias("topic"), "env_id", "batch_start",
+        F.to_json(F.struct(*row), {"ignoreNullFields": "false"}).alias("result"), W))
+
+
 def changes_step(changes: Callable[[dict[str, DataFrame]], DataFrame], keys: dict[str, str], name: str,
                  sources: dict[str, Source] | None = None, hours: int = 6) -> Step:
     """A batch step that publishes what ``changes`` gives for the touched source rows, interval by interval.
@@ -356,12 +366,7 @@ def changes_step(changes: Callable[[dict[str, DataFrame]], DataFrame], keys: dic
         declared = {t: (sources or {}).get(t, t) for t in events}
         part = {t: part_of("env_id") if k == "env_id" else part_of("env_id", F.col(k).cast("long")) for t, k in keys.items()}
         spans, _, first = interval_spans(state, batch_id, events, declared, part, hours)
-        found = changes(spans).where(F.col("_b") > BASE)
-        row = [c for c in found.columns if c not in ("env_id", "_b", W)]
-        found = state.write("changes", batch_id, found.select("env_id", interval_start(first, hours), *row, F.col(W).cast("long")), keep=True)
-        return result_row_messages(found.join(topics, "env_id").select(
-            F.concat_ws(".", "env_id", "db_name", F.lit(name)).alias("topic"), "env_id", "batch_start",
-            F.to_json(F.struct(*row), {"ignoreNullFields": "false"}).alias("result"), W))
+        return interval_changes(state, batch_id, changes(spans), first, hours, name, topics)
 
     return step
 

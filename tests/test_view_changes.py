@@ -18,12 +18,11 @@ from tests import reference_decoder as ref
 SIX_HOURS = 6 * 3600 * 1_000_000
 
 
-@pytest.fixture(scope="module")
-def cut_log(odd, tmp_path_factory):
-    root = tmp_path_factory.mktemp("log")
+def cut_into_files(source, root):
+    """A copy of a log in three files, cut by append time."""
     for name in ("connections", "view_specs"):
-        pq.write_table(pq.read_table(f"{odd}/{name}.parquet"), root / f"{name}.parquet")
-    log = pq.read_table(f"{odd}/source_records.parquet").sort_by("timestamp")
+        pq.write_table(pq.read_table(f"{source}/{name}.parquet"), root / f"{name}.parquet")
+    log = pq.read_table(f"{source}/source_records.parquet").sort_by("timestamp")
     times = log["timestamp"]
     cuts = [times[0].as_py(), times[len(log) // 3].as_py(), times[len(log) * 3 // 4].as_py(), times[-1].as_py() + timedelta(1)]
     for k in range(3):
@@ -33,6 +32,11 @@ def cut_log(odd, tmp_path_factory):
     return root
 
 
+@pytest.fixture(scope="module")
+def cut_log(odd, tmp_path_factory):
+    return cut_into_files(odd, tmp_path_factory.mktemp("log"))
+
+
 def batches(data_dir, tables):
     """(interval, environment, tables with messages, contents by table) after each interval with messages of an environment."""
     events, weights = defaultdict(list), defaultdict(Counter)
@@ -68,7 +72,7 @@ def run(spark, cut_log, tmp_path, view):
             assert view(spark, str(data), work).count()
         (data / path.name).symlink_to(path)
     rows = view(spark, str(data), work, max_files_per_trigger=1).collect()
-    return Counter((r["env_id"], int(r["batch_start"].timestamp() * 1_000_000), r["op"], *r[3:]) for r in rows)
+    return Counter((r["env_id"], int(r["batch_start"].timestamp() * 1_000_000), *r[2:]) for r in rows)
 
 
 def stock_range(contents):
