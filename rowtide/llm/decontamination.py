@@ -113,7 +113,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
 
 
 def judge_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with ``n_hit``, ``items`` and ``contaminated``; each row stays."""
+    """``docs`` (doc_id, text, ...) with ``n_hit``, ``items`` and ``contaminated``; each row stays.
+
+    Columns of ``docs`` with these names are replaced.
+    """
+    docs = docs.drop("n_hit", "items", "contaminated")
     found = stored(find_contamination(docs, items, window), "contamination").withColumnsRenamed(
         {"doc_id": "_id", "text_hash": "_hash"})
     return (docs.join(found, same(docs["doc_id"], found["_id"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left")

@@ -141,8 +141,10 @@ def predict_languages(docs: DataFrame, labelled: DataFrame, rows_per_language: i
     ``rows_per_language`` texts of at most ``max_chars`` characters per language; whole
     texts of any length are scored. ``score`` is the language's posterior probability.
     A text that is null or has no letter is ``und`` with score 0, as is every text when
-    nothing is labelled. Repeated rows stay, each with the same result.
+    nothing is labelled. Repeated rows stay, each with the same result. Columns of ``docs`` named
+    like the added ones are replaced.
     """
+    docs = docs.drop("lang_pred", "score")
     trees = build_trees(sample_texts(labelled, rows_per_language, max_chars))
     shared = docs.sparkSession.sparkContext.broadcast(trees)
     kept = [c for c in docs.columns if c not in ("text", "_lettered")]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.session import fresh_dir
@@ -14,14 +17,38 @@ from rowtide.session import fresh_dir
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+# Paths that were written within the innermost ``working_tables`` block.
+_working: ContextVar[list[str] | None] = ContextVar("working", default=None)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes within this block at its end.
+
+    Whatever is built from them must be written by then, outside of them or with ``keep``.
+    """
+    paths: list[str] = []
+    token = _working.set(paths)
+    try:
+        yield
+    finally:
+        _working.reset(token)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and return the written table.
 
     Later steps start from files that survive a lost executor, and the shuffle
-    files behind ``df`` are released when the write ends.
+    files behind ``df`` are released when the write ends. With ``keep`` the table outlives
+    the ``working_tables`` block that it is written in.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
+    if not keep and (working := _working.get()) is not None:
+        working.append(path)
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:

@@ -151,16 +151,16 @@ def starting_again(found: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame) -> DataFrame:
-    """Cut the windows that begin at ``starts`` out of each text.
+    """Cut the windows that begin at ``_starts`` out of each text.
 
     Adds ``n_words``, ``n_removed`` and ``kept_text``: an untouched text as it was, otherwise the
     kept words, each with the white space that followed it.
     """
-    kept = [c for c in docs.columns if c not in ("text", "starts")]
+    kept = [c for c in docs.columns if c not in ("text", "_starts")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts = batch.column("starts")
+            starts = batch.column("_starts")
             flat, bounds = starts.flatten().to_numpy(), np.concatenate(
                 [[0], np.cumsum(starts.value_lengths().fill_null(0).to_numpy())])
             for texts in tokens.text_chunks(batch.column("text")):
@@ -195,13 +195,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Earlier means in a row of smaller doc_id, or before in the same row; null ids come first, and
     equal rows count as one document. Windows are judged on the texts as given. Words are runs of
     anything but ASCII white space, compared unchanged; a null text has none and its ``kept_text``
-    is empty. Other columns stay as they are.
+    is empty. Other columns stay as they are, but for those named like the added ``n_words``,
+    ``n_removed`` and ``kept_text``, which are replaced.
     """
-    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    places = stored(recurring(anchors(docs)), "recurring-anchors").groupBy("row").agg(F.collect_set("place").alias("places"))
-    found = windows_around(docs.select("doc_id", "row", "text").join(places, "row"))
-    starts = starting_again(found).groupBy("row").agg(F.collect_set("start").alias("starts"))
-    return without(docs.join(starts, "row", "left").drop("row"))
+    row = F.xxhash64("doc_id", "text")
+    texts = docs.select("doc_id", row.alias("row"), "text")
+    places = stored(recurring(anchors(texts)), "recurring-anchors").groupBy("row").agg(F.collect_set("place").alias("places"))
+    found = windows_around(texts.join(places, "row"))
+    starts = starting_again(found).groupBy(F.col("row").alias("_row")).agg(F.collect_set("start").alias("_starts"))
+    kept = docs.drop("n_words", "n_removed", "kept_text").withColumn("_row", row)
+    return without(kept.join(starts, "_row", "left").drop("_row"))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
