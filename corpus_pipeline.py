@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.llm import decontamination, line_quality, mixing, simhash, substrings
-from rowtide.llm.storage import select_rows, stored
+from rowtide.llm.storage import select_rows, stored, working_tables
 from rowtide.session import load_table
 
 SHARE = 1.5
@@ -64,8 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir``.
+
+    A stage's working tables are deleted once its result is written.
+    """
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with working_tables(spark):
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"), keep=True)
     return docs
