@@ -101,7 +101,25 @@ def test_changes_of_each_interval(spark, log, tmp_path, view, tables, result):
     assert got == changes(whole, tables, result) and got
 
 
-def test_windows_are_published_once(spark, odd, tmp_path, tmp_path_factory):
+@pytest.fixture
+def turned_log(odd, tmp_path_factory):
+    """The log with made-up offsets and append times that put the latest changes first, so most orders come too late."""
+    root = tmp_path_factory.mktemp("turned")
+    for name in ("connections", "view_specs"):
+        pq.write_table(pq.read_table(f"{odd}/{name}.parquet"), root / f"{name}.parquet")
+    records = pq.read_table(f"{odd}/source_records.parquet")
+    offsets = [10_000_000 - offset for offset in records["offset"].to_pylist()]
+    for name, values in (("offset", offsets), ("timestamp", [offset * 1_000_000 for offset in offsets])):
+        place = records.schema.get_field_index(name)
+        records = records.set_column(place, name, pa.array(values, pa.int64()).cast(records.schema.field(name).type))
+    pq.write_table(records, root / "source_records.parquet")
+    return str(root)
+
+
+@pytest.mark.parametrize("source", ["odd", "turned_log"])
+def test_windows_are_published_once(spark, request, source, tmp_path, tmp_path_factory):
+    odd = request.getfixturevalue(source)
+
     def run_windows(*args, **options):
         return order_views.closed_order_windows(*args, **options).withColumnRenamed("window_start", "batch_start").select(
             "env_id", "batch_start", "orders", "units", "dropped")
@@ -128,4 +146,7 @@ def test_windows_are_published_once(spark, odd, tmp_path, tmp_path_factory):
     assert set(got) == expected and set(got.values()) == {1}
     sent = views.published(spark, str(tmp_path / "work")).collect()
     assert {r["op"] for r in sent} == {"c"} and len({(r["topic"], json.loads(r["value"])["after"]["window_start"]) for r in sent}) == len(sent)
-    assert len(sent) >= len([row for row in expected if row[2]])
+    if source == "odd":
+        assert len(sent) >= len([row for row in expected if row[2]])
+    else:
+        assert sum(row[4] for row in expected)
