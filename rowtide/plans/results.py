@@ -116,7 +116,8 @@ def probe_latency(spark: SparkSession, data_dir: str, within_s: int = 60) -> Dat
     """Delay from each benchmark probe update to the first result publishing its value.
 
     Results are matched on the exact published message; the time-range join is
-    bucketed by the window width so no single value forms one huge join key.
+    bucketed by the window width so no single value forms one huge join key. Both
+    sides grow with the log, so neither is ever broadcast.
     """
     probes = (valid_changes(spark, data_dir, "products_on_hand")
               .where((F.col("topic") == PROBE_TOPIC) & (F.col("op") == "u")
@@ -134,7 +135,7 @@ def probe_latency(spark: SparkSession, data_dir: str, within_s: int = 60) -> Dat
                 & (F.col("_rt") <= F.col("change_time") + F.expr(f"INTERVAL {within_s} SECONDS")))
     cond = [keyed["_msg"] == results["_msg"], keyed["_b"] == results["_b"], in_range]
     # A left join keeps unmatched probes, so the probes are decoded only once.
-    out = (keyed.join(results, cond, "left")
+    out = (keyed.join(results.hint("merge"), cond, "left")
            .groupBy("partition", "offset", "change_time", "target")
            .agg(F.min("_rt").alias("result_time")))
     latency = F.floor((F.unix_micros("result_time") - F.unix_micros("change_time")) / 1000).cast("bigint")
