@@ -2,10 +2,10 @@
 
 import pytest
 
-from rowtide.plans import results
+from rowtide.plans import changelogs, results
 
 
-@pytest.mark.parametrize("job, condition", [(results.probe_latency, "_rt")])
+@pytest.mark.parametrize("job, condition", [(changelogs.orders_near_stock, "stock_time"), (results.probe_latency, "_rt")])
 def test_both_sides_are_shuffled(spark, sf001, job, condition):
     plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and condition in line]
