@@ -22,7 +22,7 @@ def signed_rows(spark: SparkSession, data_dir: str, table: str,
                 keep: Sequence[str] = ("env_id",)) -> DataFrame:
     """Signed rows (``w`` = +1 / -1) of ``table``'s declared columns, per message."""
     cols = list(columns) if columns is not None else column_names(table)
-    events = valid_changes(spark, data_dir, table)
+    events = valid_changes(spark, data_dir, table, keep=["op", "before", "after", *keep])
     return expand(events, cols, keep)
 
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.catalog import TOPIC_RECORD_SCHEMA
+from rowtide.functions import envelope
 from rowtide.functions.logical import base64_decimal
 from rowtide.sources.changes import decode, fail_on_invalid, valid_events
+from rowtide.sources.topics import route
 from tests import reference_decoder as ref
 
 
@@ -113,3 +115,24 @@ def test_rejects_match_brute_force(spark, request, which):
             if why:
                 expected[pos] = why
     assert got == expected
+
+
+def test_whole_numbers_are_read_without_the_envelope_and_only_needed_columns(spark):
+    records = _records(spark, [_msg({"op": "c", "after": ORDER, "source": {"ts_ms": 5}})] * 2)
+    events = decode(records, "orders", keep=["op", "after"])
+    assert events.columns[-3:] == ["reason", "op", "after"]
+    value = records.select(envelope.plain_change(F.col("value"), "orders").alias("p")).first()["p"]
+    assert value["after"]["order_number"] == 1 and value["source"]["ts_ms"] == 5
+
+
+def test_strings_of_a_valid_change_stay_as_they_are(spark):
+    images = [{"id": 1, "first_name": "Ann", "last_name": "", "email": None}, {"id": 1, "first_name": 5}, {"id": 1, "first_name": {"a": "b"}}]
+    events = decode(_records(spark, [_msg({"op": "c", "after": i}) for i in images], "customers"), "customers").orderBy("offset").collect()
+    assert [e["reason"] for e in events] == [None, "wrong_type", "wrong_type"]
+    assert events[0]["after"].asDict() == images[0]
+
+
+def test_only_topics_of_three_parts_are_routed(spark):
+    connections = spark.createDataFrame([("a", "b", ["c", "d.e", None]), ("a.b", "c", ["d"])], "env_id string, db_name string, tables array<string>")
+    records = spark.createDataFrame([(None, None, t, 0, 0, None) for t in ("a.b.c", "a.b.d.e", "a.b.c.d", "a.b", None)], TOPIC_RECORD_SCHEMA)
+    assert [(r["env_id"], r["db_name"], r["table_name"], r["topic"]) for r in route(records, connections).collect()] == [("a", "b", "c", "a.b.c")]
