@@ -22,7 +22,7 @@ from rowtide.functions.reference_sql import checked_messages_sql, record_key_sql
 from rowtide.operators.changelog import latest_per_key
 from rowtide.operators.ordered import bucket_of, running_max_before, running_sum_through
 from rowtide.session import fresh_dir, load_table
-from rowtide.sources.changes import (EVENT_META, decode, decoded_table, fail_on_invalid, rejects,
+from rowtide.sources.changes import (EVENT_META, change_records, decode, decoded_table, fail_on_invalid, rejects,
                                      routed_records, valid_changes_any, valid_events)
 from rowtide.sources.sinks import read_by_topic, write_by_topic, write_quarantine
 from rowtide.sources.topics import distinct_positions
@@ -116,7 +116,7 @@ def change_decode(spark: SparkSession, data_dir: str, table: str = "orders",
 
     A strict run fails on the first invalid message instead.
     """
-    events = decode(routed_records(spark, data_dir, table), table)
+    events = decode(change_records(spark, data_dir, table), table)
     if strict:
         events = fail_on_invalid(events)
     events = decoded_table(events, fresh_dir(spark, f"decoded-{table}"))
@@ -133,7 +133,7 @@ def decode_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | No
     """
     # one plan for each table: the checks of all tables in one expression are too long to be compiled
     ev = reduce(DataFrame.unionByName, [
-        decode(routed_records(spark, data_dir, t), t).select(*EVENT_META, "key", "value", "is_tombstone", "reason")
+        decode(change_records(spark, data_dir, t), t).select(*EVENT_META, "key", "value", "is_tombstone", "reason")
         for t in TABLES])
     path = quarantine_path or fresh_dir(spark, "quarantine")
     write_quarantine(rejects(ev), path)

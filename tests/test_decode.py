@@ -1,4 +1,5 @@
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from rowtide.catalog import TOPIC_RECORD_SCHEMA
 from rowtide.functions import envelope
 from rowtide.functions.logical import base64_decimal
-from rowtide.sources.changes import decode, fail_on_invalid, valid_events
+from rowtide.sources.changes import OPENING, change_records, decode, fail_on_invalid, valid_events
 from rowtide.sources.topics import route
 from tests import reference_decoder as ref
 
@@ -136,3 +137,30 @@ def test_only_topics_of_three_parts_are_routed(spark):
     connections = spark.createDataFrame([("a", "b", ["c", "d.e", None]), ("a.b", "c", ["d"])], "env_id string, db_name string, tables array<string>")
     records = spark.createDataFrame([(None, None, t, 0, 0, None) for t in ("a.b.c", "a.b.d.e", "a.b.c.d", "a.b", None)], TOPIC_RECORD_SCHEMA)
     assert [(r["env_id"], r["db_name"], r["table_name"], r["topic"]) for r in route(records, connections).collect()] == [("a", "b", "c", "a.b.c")]
+
+
+def test_schema_that_a_topic_repeats_is_not_parsed_again(spark, tmp_path):
+    # made-up messages as a connector writes them, the first without spaces
+    def compact(payload, schema='{"type":"struct"}'):
+        return f'{{"schema":{schema},"payload":{json.dumps(payload)}}}'.encode()
+
+    valid = compact({"op": "c", "after": ORDER})
+    values = [valid, valid + b"}", valid + b",{}", valid[:-1], valid.replace(b',"payload"', b';"payload"'), b'{"schema":{"type":"struct"},}',
+              compact({"op": "c", "after": {**ORDER, "purchaser": "2"}}), compact({"op": "c", "after": ORDER}, '{"type":"map"}'),
+              compact({"op": "c", "after": ORDER}, "{"), None]
+    records = spark.createDataFrame([(None, v, "shop.inventory.orders", 0, i, datetime(2026, 1, 1)) for i, v in enumerate(values)], TOPIC_RECORD_SCHEMA)
+    records.write.parquet(f"{tmp_path}/source_records.parquet")
+    spark.createDataFrame([("shop", "inventory", ["orders"])], "env_id string, db_name string, tables array<string>") \
+        .write.parquet(f"{tmp_path}/connections.parquet")
+    found = change_records(spark, str(tmp_path), "orders")
+    assert {bytes(r[OPENING]) for r in found.collect()} == {b'{"schema":{"type":"struct"},'}
+    body = found.select("offset", envelope.without_schema(F.col("value"), F.col(OPENING)).cast("string").alias("body")).where("offset = 0")
+    assert json.loads(body.first()["body"]) == {"payload": {"op": "c", "after": ORDER}}
+    reasons = {r["offset"]: r["reason"] for r in decode(found, "orders").collect()}
+    assert reasons == {i: v and ref.reason(v, "orders") for i, v in enumerate(values)}
+
+
+def test_opening_is_taken_only_from_valid_json():
+    values = [b'{"schema":1,"payload":{}}', b'{"schema":"a,"payload":{}}', b'{"schema":{,"payload":{}}', b'{"schema":NaN,"payload":{}}',
+              b'{"schema":{"a":1,"payload":2},"payload":{}}', b'{"payload":{}}', b""]
+    assert [envelope.schema_opening(v) for v in values] == [b'{"schema":1,', *[None] * 6]
