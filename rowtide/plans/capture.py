@@ -21,7 +21,7 @@ from rowtide.functions.logical import base64_decimal, days_to_date
 from rowtide.functions.reference_sql import checked_messages_sql, record_key_sql, valid_messages_sql
 from rowtide.operators.changelog import latest_per_key
 from rowtide.operators.ordered import bucket_of, running_max_before, running_sum_through
-from rowtide.session import fresh_dir, load_table
+from rowtide.session import fresh_dir, load_table, stored_once
 from rowtide.sources.changes import (EVENT_META, change_records, decode, decoded_table, fail_on_invalid, rejects,
                                      routed_records, valid_changes_any, valid_events)
 from rowtide.sources.sinks import read_by_topic, write_by_topic, write_quarantine
@@ -277,7 +277,7 @@ def event_watermark(spark: SparkSession, data_dir: str,
 def late_changes_report(spark: SparkSession, data_dir: str,
                         delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Messages older than their partition's watermark on arrival (offset order)."""
-    ev = valid_changes_any(spark, data_dir, "change_time")
+    ev = stored_once(valid_changes_any(spark, data_dir, "change_time"), "change-times")
     with_max = running_max_before(ev, ["topic", "partition"], ["offset"], "change_time",
                                   bucket_of("offset", OFFSET_BUCKET), "_max_before")
     wm = F.col("_max_before") - F.expr(f"INTERVAL {delay_ms} MILLISECONDS")
