@@ -5,7 +5,7 @@ import pytest
 from rowtide.plans import capture, changelogs
 
 
-@pytest.mark.parametrize("job", [capture.late_changes_report, changelogs.stock_totals_between])
-def test_result_comes_from_stored_events(spark, data_root, job):
-    files = job(spark, str(data_root / "sf0.001")).inputFiles()
+@pytest.mark.parametrize("job", [capture.late_changes_report, changelogs.stock_totals_between, changelogs.late_stock_changes])
+def test_result_comes_from_stored_events(spark, sf001, job):
+    files = job(spark, sf001).inputFiles()
     assert files and not any("source_records" in f for f in files)
