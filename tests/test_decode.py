@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rowtide.catalog import TOPIC_RECORD_SCHEMA
 from rowtide.functions import envelope
 from rowtide.functions.logical import base64_decimal
-from rowtide.sources.changes import OPENING, change_records, decode, fail_on_invalid, valid_events
+from rowtide.sources.changes import OPENING, change_records, decode, decode_any, fail_on_invalid, json_images, valid_events
 from rowtide.sources.topics import route
 from tests import reference_decoder as ref
 
@@ -164,3 +164,26 @@ def test_opening_is_taken_only_from_valid_json():
     values = [b'{"schema":1,"payload":{}}', b'{"schema":"a,"payload":{}}', b'{"schema":{,"payload":{}}', b'{"schema":NaN,"payload":{}}',
               b'{"schema":{"a":1,"payload":2},"payload":{}}', b'{"payload":{}}', b""]
     assert [envelope.schema_opening(v) for v in values] == [b'{"schema":1,', *[None] * 6]
+
+
+def test_weights_are_read_without_the_envelope(spark):
+    # made-up products; text is no number, even if it reads like one
+    weights = {"1.5": None, "3": None, "2e1": None, "null": None, '"1.5"': "wrong_type", '"NaN"': "wrong_type", "true": "wrong_type"}
+    values = [f'{{"payload":{{"op":"c","after":{{"id":1,"weight":{w}}}}}}}'.encode() for w in weights]
+    records = _records(spark, values, "products")
+    at_once = records.select("offset", envelope.plain_change(F.col("value"), "products").isNotNull().alias("ok")).orderBy("offset").collect()
+    assert [r["ok"] for r in at_once] == [why is None for why in weights.values()]
+    events = decode(records, "products").orderBy("offset").collect()
+    assert [e["reason"] for e in events] == list(weights.values())
+    assert [e["after"]["weight"] for e in events[:4]] == [1.5, 3.0, 20.0, None]
+
+
+@pytest.mark.parametrize("table", ["orders", "products"])
+def test_images_as_json_are_those_of_reading_all_tables_at_once(spark, table):
+    # made-up rows of both tables
+    rows = [ORDER, {**ORDER, "order_number": None}] if table == "orders" else [{"id": 1, "name": "aü\"", "weight": 3}, {"id": 2, "weight": 0.5}]
+    payloads = [p for r in rows for p in ({"op": "c", "after": r}, {"op": "u", "before": r, "after": rows[0]}, {"op": "d", "before": r}, {"op": "c"})]
+    records = _records(spark, [_msg(p) for p in payloads], table)
+    columns = ["offset", "reason", "op", "row_pk", "before_json", "after_json"]
+    found, expected = (df.select(*columns).orderBy("offset").collect() for df in (json_images(records, table), decode_any(records)))
+    assert found == expected and sum(r["reason"] is None for r in found) == 6
