@@ -25,7 +25,7 @@ from rowtide.session import fresh_dir, load_table, stored_once
 from rowtide.sources.changes import (EVENT_META, change_records, decode, decoded_table, fail_on_invalid, rejects,
                                      routed_records, valid_changes_any, valid_events)
 from rowtide.sources.sinks import read_by_topic, write_by_topic, write_quarantine
-from rowtide.sources.topics import distinct_positions
+from rowtide.sources.topics import distinct_positions, each_position_once
 
 # Reference SQL of the messages that fail their table's declared schema.
 DECODE_REJECTS_SQL = "\nUNION ALL\n".join(
@@ -103,7 +103,7 @@ def change_route(spark: SparkSession, data_dir: str, out_path: str | None = None
 
     Routed messages are written partitioned by topic; the result is read back from there.
     """
-    routed = distinct_positions(routed_records(spark, data_dir))
+    routed = each_position_once(routed_records(spark, data_dir))
     path = out_path or fresh_dir(spark, "routed")
     write_by_topic(routed, path)
     return read_by_topic(spark, path, routed.schema).select(
