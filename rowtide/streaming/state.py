@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.catalog import POSITION
-from rowtide.session import join_small
+from rowtide.sources.topics import marked, offset_bits, offset_block
 
 PART = "_part"
 # Parts of a table that is dealt out by the hash of a key.
@@ -161,28 +160,25 @@ SEEN_BLOCKS = T.StructType([T.StructField("topic", T.StringType()), T.StructFiel
 BLOCKS_IN_PART = 32
 
 
-def _blocks(positions: DataFrame) -> DataFrame:
-    block = F.bitmap_bucket_number(F.col("offset") + 1)
-    return positions.withColumns({"block": block, PART: F.floor(block / BLOCKS_IN_PART)})
+def _part(block: Column) -> Column:
+    return F.floor(block / BLOCKS_IN_PART)
 
 
 def unseen(state: VersionedState, batch_id: int, records: DataFrame) -> DataFrame:
     """Records whose position no batch before ``batch_id`` remembered."""
-    placed = _blocks(records)
     if not state.parts(SEEN, batch_id):
         return records
-    seen = state.read_parts(SEEN, batch_id, SEEN_BLOCKS, touched_parts(placed))
-    place = F.bitmap_bit_position(F.col("offset") + 1)
-    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    known = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
-    return join_small(placed, seen, ["topic", "partition", "block"], "left").where(~known).select(*records.columns)
+    parts = touched_parts(records.select(_part(offset_block(F.col("offset"))).alias(PART)))
+    seen = state.read_parts(SEEN, batch_id, SEEN_BLOCKS, parts)
+    return marked(records, seen, "_seen").where(~F.col("_seen")).drop("_seen")
 
 
 def remember(state: VersionedState, batch_id: int, positions: DataFrame) -> None:
     """Add positions (topic, partition, offset) to those that later batches leave out."""
-    placed = _blocks(positions.select(*POSITION))
-    key = [PART, "topic", "partition", "block"]
-    new = placed.groupBy(*key).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("offset") + 1)).alias("bits"))
-    parts = touched_parts(placed)
-    old = state.read_parts(SEEN, batch_id, SEEN_BLOCKS, parts).withColumn(PART, F.floor(F.col("block") / BLOCKS_IN_PART))
-    state.write_parts(SEEN, batch_id, old.unionByName(new).groupBy(*key).agg(F.bitmap_or_agg("bits").alias("bits")), parts)
+    key = ["topic", "partition", "block"]
+    new = positions.groupBy("topic", "partition", offset_block(F.col("offset")).alias("block")).agg(offset_bits(F.col("offset")).alias("bits"))
+    # a batch is read whole each time that it is used, its bitmaps are small
+    new = state.write("read", batch_id, new.withColumn(PART, _part(F.col("block"))))
+    parts = touched_parts(new)
+    old = state.read_parts(SEEN, batch_id, SEEN_BLOCKS, parts).withColumn(PART, _part(F.col("block")))
+    state.write_parts(SEEN, batch_id, old.unionByName(new).groupBy(PART, *key).agg(F.bitmap_or_agg("bits").alias("bits")), parts)
