@@ -18,7 +18,7 @@ from rowtide.plans.changelogs import MIRROR_STATE, merge_mirror, mirror_rows
 from rowtide.session import fresh_dir, load_table, path_exists
 from rowtide.sources.changes import decode_any, decoded_table, keyless_rejected, rejects, valid_events
 from rowtide.sources.sinks import write_quarantine
-from rowtide.sources.topics import TOPIC_RECORD_SCHEMA, route, stream_records
+from rowtide.sources.topics import TOPIC_RECORD_SCHEMA, each_position_once, route, stream_records
 from rowtide.streaming.state import VersionedState, remember, unseen
 
 
@@ -40,7 +40,7 @@ def follow_topic(spark: SparkSession, data_dir: str, topic: str, out_path: str,
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         state.drop_outdated(batch_id)
-        rows = unseen(state, batch_id, batch).select(*columns).dropDuplicates(["partition", "offset"])
+        rows = each_position_once(unseen(state, batch_id, batch)).select(*columns)
         state.write(FOLLOWED, batch_id, rows, keep=True)
         remember(state, batch_id, batch)
 
