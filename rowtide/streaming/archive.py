@@ -8,15 +8,17 @@ after the last committed batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.catalog import POSITION
+from rowtide.catalog import POSITION, TABLES
 from rowtide.functions import envelope as E
 from rowtide.plans.changelogs import MIRROR_STATE, merge_mirror, mirror_rows
 from rowtide.session import fresh_dir, load_table, path_exists
-from rowtide.sources.changes import decode_any, decoded_table, keyless_rejected, rejects, valid_events
+from rowtide.sources.changes import decoded_table, json_images, keyless_rejected, rejects, valid_events
 from rowtide.sources.sinks import write_quarantine
 from rowtide.sources.topics import TOPIC_RECORD_SCHEMA, each_position_once, route, stream_records
 from rowtide.streaming.state import VersionedState, remember, unseen
@@ -111,7 +113,9 @@ def mirror_stream(spark: SparkSession, data_dir: str, work_dir: str) -> Versione
     stream = stream_records(spark, data_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ev = decoded_table(keyless_rejected(decode_any(route(batch, connections))), fresh_dir(spark, "mirror-changes"))
+        routed = route(batch, connections)
+        ev = reduce(DataFrame.unionByName, [json_images(routed.where(F.col("table_name") == t), t) for t in TABLES])
+        ev = decoded_table(keyless_rejected(ev), fresh_dir(spark, "mirror-changes"))
         write_quarantine(rejects(ev), f"{work_dir}/quarantine/batch={batch_id}", mode="overwrite")
         old = state.read_before("replica", batch_id, MIRROR_STATE)
         state.write("replica", batch_id, merge_mirror(old, valid_events(ev)))
